@@ -1,0 +1,75 @@
+"""Lookups that survive a hot key.
+
+A few business keys can carry a large share of the change feed (a reseller
+customer, a best-selling product). A plain shuffle join sends every row of
+such a key to one task. Here the hot keys are found first with a partially
+aggregated count; their dimension rows, whose number is bounded by the
+number of hot keys, are broadcast and joined map-side, while all other keys
+take an ordinary shuffle join.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starload.functions.columns import null_safe_key_match
+
+# At most this many keys are treated as hot; the broadcast side is bounded by it.
+MAX_HOT_KEYS = 1000
+# Keys with fewer rows than this are never hot: one task handles them easily.
+MIN_HOT_ROWS = 1_000_000
+
+
+def hot_keys(df: DataFrame, keys: list[str], max_hot: int = MAX_HOT_KEYS,
+             min_rows: int = MIN_HOT_ROWS) -> DataFrame | None:
+    """Keys holding at least max(total / max_hot, min_rows) rows, or None.
+
+    The threshold guarantees at most ``max_hot`` keys qualify. The count is
+    aggregated map-side first, so even a key with a third of all rows adds
+    one row per map task to the shuffle.
+    """
+    total = df.count()
+    threshold = max(math.ceil(total / max_hot), min_rows)
+    if total < threshold:
+        return None
+    counts = df.groupBy(*keys).count()
+    hot = counts.filter(F.col("count") >= threshold).select(*keys)
+    if not hot.take(1):
+        return None
+    return hot
+
+
+def skew_safe_left_lookup(left: DataFrame, right: DataFrame, left_keys: list[str],
+                          right_keys: list[str], hot: DataFrame | None) -> DataFrame:
+    """``left`` left-joined to ``right`` on a null-safe key, hot keys broadcast.
+
+    ``hot`` holds the hot key values under the left key names (see
+    :func:`hot_keys`). Without hot keys this is a single shuffle join.
+    """
+    def cond(l_df: DataFrame, r_df: DataFrame) -> Column:
+        return null_safe_key_match([l_df[k] for k in left_keys], [r_df[k] for k in right_keys])
+
+    if hot is None:
+        return left.join(right, cond(left, right), "left")
+    flagged = hot.withColumn("_hot", F.lit(True))
+    renamed = flagged.select(*[F.col(lk).alias(f"_h_{i}") for i, lk in enumerate(left_keys)], "_hot")
+    tagged = left.join(
+        F.broadcast(renamed),
+        null_safe_key_match([left[k] for k in left_keys],
+                            [renamed[f"_h_{i}"] for i in range(len(left_keys))]),
+        "left",
+    ).drop(*[f"_h_{i}" for i in range(len(left_keys))])
+    hot_right = right.join(
+        F.broadcast(renamed),
+        null_safe_key_match([right[k] for k in right_keys],
+                            [renamed[f"_h_{i}"] for i in range(len(left_keys))]),
+        "left_semi",
+    )
+    hot_left = tagged.filter(F.col("_hot").isNotNull()).drop("_hot")
+    cold_left = tagged.filter(F.col("_hot").isNull()).drop("_hot")
+    hot_part = hot_left.join(F.broadcast(hot_right), cond(hot_left, hot_right), "left")
+    cold_part = cold_left.join(right, cond(cold_left, right), "left")
+    return hot_part.unionByName(cold_part)
