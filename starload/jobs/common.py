@@ -12,13 +12,6 @@ from starload.plans.warehouse import Commit, Warehouse
 from starload.session import scratch_path
 from starload.sources import tables
 
-SQL_DIR = Path(__file__).parent / "sql"
-
-
-def reference_sql(name: str) -> str:
-    """SQL stating what the job of the same name returns, for DuckDB over the input tables."""
-    return (SQL_DIR / f"{name}.sql").read_text()
-
 
 def feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.order_changes(spark, base_dir)
