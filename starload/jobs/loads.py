@@ -117,17 +117,19 @@ def load_then_check_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
 def retry_failed_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fail the incremental load part-way, run it again, return the appended audit.
 
-    The failed attempt has written its dimensions and fact but no commit, so
-    readers keep seeing the previous state and the rerun starts clean.
+    The load is split into four commits and the second fails after writing
+    its dimensions and fact but before its commit, so readers keep seeing
+    the state after the first; the rerun resumes with the first batch not
+    marked done.
     """
     wh = Warehouse.create(spark, scratch_path(spark, "retry"), warehouse(spark, base_dir))
     start = wh.head()
     changes = feed(spark, base_dir)
     try:
-        wh.load(changes, batches_per_commit=1, fail_after="fact", fail_in_commit=1)
+        wh.load(changes, commits=4, fail_after="fact", fail_in_commit=1)
     except InjectedFailure:
         pass
-    wh.load(changes, batches_per_commit=1)
+    wh.load(changes, commits=4)
     return wh.audit_since(start)
 
 

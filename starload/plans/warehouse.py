@@ -190,6 +190,7 @@ class Warehouse:
     # ------------------------------------------------------------------- load
     def load(self, feed: DataFrame, *, upto_batch: int | None = None,
              reapply_last: bool = False, batches_per_commit: int | None = None,
+             commits: int | None = None,
              fail_after: str | None = None, fail_in_commit: int = 0,
              load_time: dt.datetime | None = None) -> LoadReport:
         """Apply the feed's accepted, not yet applied batches in batch order.
@@ -197,7 +198,8 @@ class Warehouse:
         Invalid batches are rejected whole (see ``validate_batches``).
         ``upto_batch`` applies only batches up to that id; ``reapply_last``
         applies the last accepted batch again even though it is done;
-        ``batches_per_commit`` splits the work into several commits.
+        ``batches_per_commit`` (or ``commits``, a number of roughly equal
+        commits) splits the work into several commits, applied in order.
         ``fail_after`` names a step (one of ``FAIL_POINTS``) after which the
         ``fail_in_commit``-th commit of this call raises, leaving its partial
         output unreachable.
@@ -224,7 +226,7 @@ class Warehouse:
         n = ranked.count()
         if n == 0:
             return LoadReport(commits=[], batches=0)
-        size = batches_per_commit or n
+        size = batches_per_commit or (-(-n // commits) if commits else n)
         chunks = (n + size - 1) // size
         ranked = ranked.withColumn("_chunk", ((F.col("_rank") - 1) / F.lit(size)).cast("bigint"))
         report = LoadReport(commits=[], batches=n)
