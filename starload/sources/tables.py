@@ -27,6 +27,14 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(base_dir: str, name: str) -> str:
+    """A glob matching exactly the table's file or folder.
+
+    File streams read folders or globs, not a single file path.
+    """
+    return f"{base_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one of the named input tables below ``base_dir``."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
