@@ -26,6 +26,11 @@ def warehouse(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     return tables.warehouse_tables(spark, base_dir)
 
 
+def adopt_existing(spark: SparkSession, base_dir: str, name: str) -> Warehouse:
+    """A warehouse in a fresh folder whose starting state is the existing tables."""
+    return Warehouse.adopt(spark, scratch_path(spark, name), tables.warehouse_paths(base_dir))
+
+
 @dataclass
 class Run:
     """A finished load: the warehouse and the commit it started from."""
@@ -48,7 +53,7 @@ def incremental_run(spark: SparkSession, base_dir: str, reuse: bool = True) -> R
     key = _run_key(spark, base_dir, "incremental")
     if reuse and key in _RUNS:
         return _RUNS[key]
-    wh = Warehouse.create(spark, scratch_path(spark, "incremental"), warehouse(spark, base_dir))
+    wh = adopt_existing(spark, base_dir, "incremental")
     start = wh.head()
     wh.load(feed(spark, base_dir))
     run = Run(wh, start)

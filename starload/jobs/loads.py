@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.jobs.common import fact_columns, feed, incremental_run, initial_run, warehouse
+from starload.jobs.common import (
+    adopt_existing, fact_columns, feed, incremental_run, initial_run)
 from starload.operators import audit as A
 from starload.operators import batches as B
 from starload.operators import checks as V
 from starload.operators import reports as R
-from starload.plans.warehouse import InjectedFailure, Warehouse
-from starload.session import scratch_path
+from starload.plans.warehouse import InjectedFailure
 
 
 # ----------------------------------------------------------- empty warehouse
@@ -122,7 +122,7 @@ def retry_failed_load(spark: SparkSession, base_dir: str) -> DataFrame:
     the state after the first; the rerun resumes with the first batch not
     marked done.
     """
-    wh = Warehouse.create(spark, scratch_path(spark, "retry"), warehouse(spark, base_dir))
+    wh = adopt_existing(spark, base_dir, "retry")
     start = wh.head()
     changes = feed(spark, base_dir)
     try:
@@ -135,7 +135,7 @@ def retry_failed_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def reload_last_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Apply the last accepted batch again after the incremental load: no audit rows."""
-    wh = Warehouse.create(spark, scratch_path(spark, "reload"), warehouse(spark, base_dir))
+    wh = adopt_existing(spark, base_dir, "reload")
     changes = feed(spark, base_dir)
     wh.load(changes)
     before = wh.head()
@@ -154,6 +154,6 @@ def fact_as_of_batch(spark: SparkSession, base_dir: str, as_of_batch: int | None
     """The order fact as it stood after ``as_of_batch`` (default: the middle batch)."""
     if as_of_batch is None:
         as_of_batch = middle_batch(spark, base_dir)
-    wh = Warehouse.create(spark, scratch_path(spark, "as-of"), warehouse(spark, base_dir))
+    wh = adopt_existing(spark, base_dir, "as-of")
     wh.load(feed(spark, base_dir), upto_batch=as_of_batch)
     return fact_columns(wh.table("fact"))

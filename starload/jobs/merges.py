@@ -36,8 +36,8 @@ def _write_merge(spark: SparkSession, name: str, change: D.DimensionChange, sche
     """Persist a merged dimension and its audit rows; return the written dimension."""
     root = scratch_path(spark, name)
     change.dimension.select(*[f.name for f in schema.fields]).write.parquet(f"{root}/dimension")
-    stamped = stamp_audit(change.changes.withColumn("batch_id", F.lit(0).cast("bigint")),
-                          audit_base, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    stamped, _ = stamp_audit(change.changes.withColumn("batch_id", F.lit(0).cast("bigint")),
+                             audit_base, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     stamped.write.parquet(f"{root}/audit")
     if change.plan is not None:
         change.plan.unpersist()
@@ -144,8 +144,9 @@ def upsert_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     change = FT.upsert_fact(wh["fact"], resolved)
     root = scratch_path(spark, "upsert-fact")
     change.fact.write.parquet(f"{root}/fact")
-    stamp_audit(change.changes, max_value(wh["audit"], "audit_seq"),
-                dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).write.parquet(f"{root}/audit")
+    stamped, _ = stamp_audit(change.changes, max_value(wh["audit"], "audit_seq"),
+                             dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    stamped.write.parquet(f"{root}/audit")
     change.plan.unpersist()
     return fact_columns(spark.read.schema(model.FACT_ORDER).parquet(f"{root}/fact"))
 

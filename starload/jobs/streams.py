@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
-from starload.jobs.common import Run, fact_columns, warehouse
+from starload.jobs.common import Run, fact_columns
 from starload.plans.warehouse import Warehouse
 from starload.session import scratch_path
 from starload.sources import tables
@@ -19,7 +19,7 @@ def _stream_run(spark: SparkSession, base_dir: str) -> Run:
     key = (spark.sparkContext.applicationId, base_dir)
     if key not in _STREAM_RUNS:
         root = scratch_path(spark, "stream")
-        wh = Warehouse.create(spark, f"{root}/warehouse", warehouse(spark, base_dir))
+        wh = Warehouse.adopt(spark, f"{root}/warehouse", tables.warehouse_paths(base_dir))
         start = wh.head()
         run_change_stream(spark, tables.table_glob(base_dir, "order_changes"), wh,
                           f"{root}/checkpoint")
@@ -46,7 +46,7 @@ def resume_stream_after_stop(spark: SparkSession, base_dir: str) -> DataFrame:
     its checkpoint and the warehouse applies each batch exactly once.
     """
     root = scratch_path(spark, "resume")
-    wh = Warehouse.create(spark, f"{root}/warehouse", warehouse(spark, base_dir))
+    wh = Warehouse.adopt(spark, f"{root}/warehouse", tables.warehouse_paths(base_dir))
     source = tables.table_glob(base_dir, "order_changes")
     try:
         run_change_stream(spark, source, wh, f"{root}/checkpoint", fail_in_epoch=0)

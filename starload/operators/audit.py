@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starload import model
 from starload.functions.columns import payload_tag, payload_value
-from starload.operators.keys import assign_keys
+from starload.operators.keys import rank_rows
 
 # Order of the load steps inside one batch.
 STEP_ORDER = {model.CUSTOMER_TABLE: 1, model.DATE_TABLE: 2, model.PRODUCT_TABLE: 3,
@@ -23,12 +23,13 @@ STEP_ORDER = {model.CUSTOMER_TABLE: 1, model.DATE_TABLE: 2, model.PRODUCT_TABLE:
 
 
 def stamp_audit(changes: DataFrame, seq_base: int, load_time: dt.datetime,
-                partitions: int | None = None) -> DataFrame:
+                partitions: int | None = None) -> tuple[DataFrame, int]:
     """Give change rows their sequence numbers and the load time.
 
     ``changes`` has batch_id, change_type, table_name, row_key, row_data and
     optionally ``_order`` (the order number for facts). Numbers follow
-    (batch, load step, key), starting after ``seq_base``.
+    (batch, load step, key), starting after ``seq_base``. Returns the rows
+    and the largest number given.
     """
     if "_order" not in changes.columns:
         changes = changes.withColumn("_order", F.lit(None).cast("bigint"))
@@ -37,11 +38,12 @@ def stamp_audit(changes: DataFrame, seq_base: int, load_time: dt.datetime,
     ordered = changes.withColumn("_step", step)
     order = [F.col("batch_id").asc_nulls_first(), F.col("_step").asc(),
              F.coalesce(F.col("row_key"), F.col("_order")).asc_nulls_first()]
-    keyed = assign_keys(ordered, order, "audit_seq", seq_base, partitions)
-    return keyed.select(
+    keyed, added = rank_rows(ordered, order, "audit_seq", seq_base, partitions)
+    stamped = keyed.select(
         "audit_seq",
         F.lit(load_time).cast("timestamp_ntz").alias("audit_time"),
         "change_type", "table_name", "row_key", "row_data")
+    return stamped, seq_base + added
 
 
 def parse_payloads(audit: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from starload import model
 from starload.functions.columns import (
     any_differs, date_parts, fold_text, null_safe_key_match, xml_payload)
 from starload.model import DimensionSpec
-from starload.operators.keys import assign_keys
+from starload.operators.keys import assign_keys, rank_rows
 
 
 @dataclass
@@ -38,6 +38,7 @@ class DimensionChange:
     changes: DataFrame
     classified: DataFrame | None = None
     plan: DataFrame | None = None
+    key_max: int | None = None
 
 
 def _is_text(spec: DimensionSpec, c: str) -> bool:
@@ -192,8 +193,8 @@ def evolve_dimension(dim: DataFrame, feed: DataFrame, spec: DimensionSpec, key_b
         .select(*spec.version_key, "batch_id")
     order = [F.col("batch_id").asc_nulls_first()] + \
         [F.col(c).asc_nulls_first() for c in spec.version_key]
-    keyed = assign_keys(new_versions, order, "_new_key", key_base, partitions) \
-        .select(*[F.col(c).alias(f"_n_{c}") for c in spec.version_key], "_new_key")
+    keyed, added = rank_rows(new_versions, order, "_new_key", key_base, partitions)
+    keyed = keyed.select(*[F.col(c).alias(f"_n_{c}") for c in spec.version_key], "_new_key")
     needs_key = chain.filter(F.col("_stored_key").isNull())
     has_key = chain.filter(F.col("_stored_key").isNotNull()) \
         .withColumn("_new_key", F.lit(None).cast("bigint"))
@@ -208,7 +209,7 @@ def evolve_dimension(dim: DataFrame, feed: DataFrame, spec: DimensionSpec, key_b
         *[key.alias(c) if c == spec.key else F.col(c) for c in spec.columns])
     changes = _audit_rows(resolved.filter(F.col("action").isin("insert", "update")), spec,
                           key, F.col("action"), F.col("batch_id"))
-    return DimensionChange(dimension=final, changes=changes, plan=chain)
+    return DimensionChange(dimension=final, changes=changes, plan=chain, key_max=key_base + added)
 
 
 def evolve_dates(dim_date: DataFrame, staged: DataFrame, key_base: int,
@@ -223,8 +224,8 @@ def evolve_dates(dim_date: DataFrame, staged: DataFrame, key_base: int,
             .agg(F.min("batch_id").alias("batch_id")))
     known = dim_date.filter(F.col("date").isNotNull()).select("date").distinct()
     new = seen.join(F.broadcast(known), "date", "left_anti")
-    keyed = assign_keys(new, [F.col("batch_id").asc_nulls_first(), F.col("date").asc()],
-                        "date_key", key_base, partitions)
+    keyed, added = rank_rows(new, [F.col("batch_id").asc_nulls_first(), F.col("date").asc()],
+                             "date_key", key_base, partitions)
     parts = date_parts("date")
     rows = keyed.select("date_key", "date", *[v.alias(k) for k, v in parts.items()], "batch_id")
     dimension = dim_date.unionByName(rows.drop("batch_id"))
@@ -232,7 +233,7 @@ def evolve_dates(dim_date: DataFrame, staged: DataFrame, key_base: int,
         "batch_id", F.lit(model.TYPE2_LABEL).alias("change_type"),
         F.lit(model.DATE_TABLE).alias("table_name"), F.col("date_key").alias("row_key"),
         xml_payload(model.DATE_TAG, F.col("date")).alias("row_data"))
-    return DimensionChange(dimension=dimension, changes=changes)
+    return DimensionChange(dimension=dimension, changes=changes, key_max=key_base + added)
 
 
 def merge_dates(dim_date: DataFrame, staged: DataFrame, batch_id: int | None = None) -> DimensionChange:

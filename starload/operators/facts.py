@@ -23,7 +23,8 @@ FACT_VALUES = ["customer_key", "date_key", "datetime_utc", "product_key", "amoun
 
 
 def _lookup_member(rows: DataFrame, dim: DataFrame, row_keys: list[str], dim_keys: list[str],
-                   key_col: str, out_col: str, detect_hot: bool) -> DataFrame:
+                   key_col: str, out_col: str, detect_hot: bool,
+                   total: int | None = None) -> DataFrame:
     """Add ``out_col`` = the dimension key whose version key equals the row's.
 
     Rows without a business key (the first of ``row_keys``) skip the join and
@@ -34,7 +35,7 @@ def _lookup_member(rows: DataFrame, dim: DataFrame, row_keys: list[str], dim_key
     with_id = rows.filter(F.col(row_keys[0]).isNotNull())
     without = rows.filter(F.col(row_keys[0]).isNull()).withColumn(
         out_col, F.lit(model.UNKNOWN_KEY).cast("bigint"))
-    hot = hot_keys(with_id.select(*row_keys), row_keys) if detect_hot else None
+    hot = hot_keys(with_id.select(*row_keys), row_keys, total=total) if detect_hot else None
     joined = skew_safe_left_lookup(with_id, renamed, row_keys, [f"_d_{c}" for c in dim_keys], hot)
     joined = joined.drop(*[f"_d_{c}" for c in dim_keys]).withColumn(out_col, coalesce_zero_key(out_col))
     return joined.unionByName(without)
@@ -50,12 +51,13 @@ def date_keys(dim_date: DataFrame) -> DataFrame:
 
 
 def resolve_keys(staged: DataFrame, customers: DataFrame, dates: DataFrame, products: DataFrame,
-                 detect_hot: bool = True) -> DataFrame:
+                 detect_hot: bool = True, total: int | None = None) -> DataFrame:
     """Swap natural keys for surrogate keys, defaulting to the unknown member.
 
     ``staged`` carries the change columns plus ``staged_time`` and
     ``order_date``. The result keeps ``batch_id`` (when present) and
-    ``order_number`` and adds the five fact values.
+    ``order_number`` and adds the five fact values. ``total`` is the row
+    count of ``staged`` when known; it bounds the hot-key search.
     """
     keep = [c for c in ["batch_id"] if c in staged.columns] + [
         "order_number", "customer_id", "customer_address_line1", "customer_postal_code",
@@ -64,9 +66,9 @@ def resolve_keys(staged: DataFrame, customers: DataFrame, dates: DataFrame, prod
     rows = _lookup_member(rows, customers,
                           ["customer_id", "customer_address_line1", "customer_postal_code"],
                           ["customer_id", "address_line1", "postal_code"],
-                          "customer_key", "customer_key", detect_hot)
+                          "customer_key", "customer_key", detect_hot, total)
     rows = _lookup_member(rows, products, ["product_id", "product_price"],
-                          ["product_id", "price"], "product_key", "product_key", detect_hot)
+                          ["product_id", "price"], "product_key", "product_key", detect_hot, total)
     rows = rows.join(F.broadcast(date_keys(dates)),
                      rows["order_date"] == F.col("date"), "left").drop("date")
     lead = [c for c in ["batch_id"] if c in staged.columns]

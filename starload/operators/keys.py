@@ -25,7 +25,7 @@ from starload.session import checkpoint_root
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
-def max_value(df: DataFrame, column: str, default: int = 0) -> int:
+def max_value(df: DataFrame, column: str, default: int | None = 0) -> int | None:
     """Largest value of an integer column, ``default`` for an empty table."""
     row = df.agg(F.max(column).alias("m")).collect()[0]
     return default if row["m"] is None else int(row["m"])
@@ -39,6 +39,12 @@ def assign_keys(df: DataFrame, order: list[Column], key_col: str, base: int | Co
     the order get distinct keys in an unspecified order, so callers rank by a
     unique key. The result is reproducible for any input partitioning.
     """
+    return rank_rows(df, order, key_col, base, partitions)[0]
+
+
+def rank_rows(df: DataFrame, order: list[Column], key_col: str, base: int | Column = 0,
+              partitions: int | None = None) -> tuple[DataFrame, int]:
+    """:func:`assign_keys`, also returning how many rows were ranked."""
     spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -62,11 +68,12 @@ def assign_keys(df: DataFrame, order: list[Column], key_col: str, base: int | Co
     offset_df = spark.createDataFrame(offsets, offset_schema)
     position = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), _POSITION_BITS)
     base_col = base if isinstance(base, Column) else F.lit(int(base))
-    return (
+    keyed = (
         laid_out.join(F.broadcast(offset_df), "_pid")
         .withColumn(key_col, (base_col + F.col("_offset") + position + F.lit(1)).cast("bigint"))
         .drop("_pid", "_mid", "_offset")
     )
+    return keyed, running
 
 
 def unknown_member(spark, schema: T.StructType, key_col: str) -> DataFrame:

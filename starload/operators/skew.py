@@ -24,14 +24,16 @@ MIN_HOT_ROWS = 1_000_000
 
 
 def hot_keys(df: DataFrame, keys: list[str], max_hot: int = MAX_HOT_KEYS,
-             min_rows: int = MIN_HOT_ROWS) -> DataFrame | None:
+             min_rows: int = MIN_HOT_ROWS, total: int | None = None) -> DataFrame | None:
     """Keys holding at least max(total / max_hot, min_rows) rows, or None.
 
     The threshold guarantees at most ``max_hot`` keys qualify. The count is
     aggregated map-side first, so even a key with a third of all rows adds
-    one row per map task to the shuffle.
+    one row per map task to the shuffle. ``total``, the row count when the
+    caller knows it, saves a pass over the data.
     """
-    total = df.count()
+    if total is None:
+        total = df.count()
     threshold = max(math.ceil(total / max_hot), min_rows)
     if total < threshold:
         return None

@@ -36,17 +36,9 @@ from starload.operators import batches as B
 from starload.operators.audit import stamp_audit
 from starload.operators.dimensions import evolve_dates, evolve_dimension
 from starload.operators.facts import evolve_fact, resolve_keys
-from starload.operators.keys import assign_keys, max_value, unknown_member
+from starload.operators.keys import max_value, rank_rows, unknown_member
 from starload.session import checkpoint_root
 
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType(), False),
-    T.StructField("attempt", T.StringType(), False),
-    T.StructField("batch_id", T.LongType(), True),
-    T.StructField("audit_seq_max", T.LongType(), True),
-    T.StructField("committed_at", T.TimestampNTZType(), True),
-])
-
 TABLE_SCHEMAS = {
     "customer": model.DIM_CUSTOMER,
     "product": model.DIM_PRODUCT,
@@ -54,6 +46,19 @@ TABLE_SCHEMAS = {
     "fact": model.FACT_ORDER,
     "audit": model.CHANGE_AUDIT,
 }
+TABLES = tuple(TABLE_SCHEMAS)
+KEYS = {"customer": "customer_key", "product": "product_key", "date": "date_key"}
+
+# A commit names the folder of every table of its version, the largest
+# surrogate keys and audit number so far, and one row per applied batch.
+COMMIT_SCHEMA = T.StructType(
+    [T.StructField("version", T.LongType(), False),
+     T.StructField("attempt", T.StringType(), False),
+     T.StructField("batch_id", T.LongType(), True),
+     T.StructField("committed_at", T.TimestampNTZType(), True)]
+    + [T.StructField(f"{t}_path", T.StringType(), False) for t in TABLES]
+    + [T.StructField(f"{t}_key_max", T.LongType(), False) for t in KEYS]
+    + [T.StructField("audit_seq_max", T.LongType(), False)])
 
 # Load steps after which a test may inject a failure.
 FAIL_POINTS = ("dimensions", "fact", "audit")
@@ -69,10 +74,19 @@ class OutOfOrderBatch(RuntimeError):
 
 @dataclass(frozen=True)
 class Commit:
+    """One committed version: where its tables live and its key counters."""
+
     version: int
     attempt: str
+    paths: dict
+    key_max: dict
     audit_seq_max: int
 
+    @classmethod
+    def from_row(cls, r) -> "Commit":
+        return cls(int(r["version"]), r["attempt"], {t: r[f"{t}_path"] for t in TABLES},
+                   {t: int(r[f"{t}_key_max"]) for t in KEYS}, int(r["audit_seq_max"]))
+
 
 @dataclass
 class LoadReport:
@@ -111,50 +125,45 @@ class Warehouse:
         return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits/*")
 
     def _commit(self, version: int, attempt: str, batch_ids: DataFrame | None,
-                audit_seq_max: int) -> Commit:
+                paths: dict, key_max: dict, audit_seq_max: int) -> Commit:
         now = _utc_now()
+        fixed = ([F.lit(version).cast("bigint").alias("version"), F.lit(attempt).alias("attempt")],
+                 [F.lit(now).cast("timestamp_ntz").alias("committed_at")]
+                 + [F.lit(paths[t]).alias(f"{t}_path") for t in TABLES]
+                 + [F.lit(int(key_max[t])).cast("bigint").alias(f"{t}_key_max") for t in KEYS]
+                 + [F.lit(int(audit_seq_max)).cast("bigint").alias("audit_seq_max")])
         if batch_ids is None:
-            rows = self.spark.createDataFrame([(version, attempt, None, audit_seq_max, now)],
-                                              COMMIT_SCHEMA)
-        else:
-            rows = batch_ids.select(
-                F.lit(version).cast("bigint").alias("version"), F.lit(attempt).alias("attempt"),
-                F.col("batch_id").cast("bigint"),
-                F.lit(audit_seq_max).cast("bigint").alias("audit_seq_max"),
-                F.lit(now).cast("timestamp_ntz").alias("committed_at"))
+            batch_ids = self.spark.createDataFrame([(None,)], "batch_id bigint")
+        rows = batch_ids.select(*fixed[0], F.col("batch_id").cast("bigint"), *fixed[1])
         # A single file, so the commit appears at once.
         rows.coalesce(1).write.mode("errorifexists").parquet(
             f"{self.root}/_commits/{version:012d}-{attempt}")
-        return Commit(version, attempt, audit_seq_max)
+        return Commit(version, attempt, dict(paths), dict(key_max), int(audit_seq_max))
 
     # ------------------------------------------------------------------ state
     def head(self) -> Commit:
         """The latest commit: the state every reader sees."""
-        row = (self.commits().groupBy("version", "attempt")
-               .agg(F.max("audit_seq_max").alias("m"))
-               .orderBy(F.col("version").desc()).limit(1).collect())
-        if not row:
+        rows = self.commits().orderBy(F.col("version").desc()).limit(1).collect()
+        if not rows:
             raise RuntimeError(f"no committed warehouse below {self.root}")
-        r = row[0]
-        return Commit(int(r["version"]), r["attempt"], int(r["m"] or 0))
+        return Commit.from_row(rows[0])
 
     def table(self, name: str, at: Commit | None = None) -> DataFrame:
         """A table as of the latest commit (or ``at``). The audit is the whole log."""
         at = at or self.head()
         if name != "audit":
-            return self._read(name, at.version, at.attempt)
-        versions = (self.commits().filter(F.col("version") <= at.version)
-                    .select("version", "attempt").distinct().collect())
-        paths = [self._path("audit", int(r["version"]), r["attempt"]) for r in versions]
-        return self.spark.read.schema(model.CHANGE_AUDIT).parquet(*paths)
+            return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(at.paths[name])
+        return self._audit_between(-1, at.version)
 
     def audit_since(self, after: Commit) -> DataFrame:
         """Audit rows appended by commits after ``after``."""
-        head = self.head()
-        versions = (self.commits().filter((F.col("version") > after.version)
-                                          & (F.col("version") <= head.version))
-                    .select("version", "attempt").distinct().collect())
-        paths = [self._path("audit", int(r["version"]), r["attempt"]) for r in versions]
+        return self._audit_between(after.version, self.head().version)
+
+    def _audit_between(self, after: int, upto: int) -> DataFrame:
+        # One path per commit: the list grows with the number of loads, not the data.
+        paths = [r["audit_path"] for r in
+                 self.commits().filter((F.col("version") > after) & (F.col("version") <= upto))
+                 .select("version", "audit_path").distinct().collect()]
         if not paths:
             return self.spark.createDataFrame([], model.CHANGE_AUDIT)
         return self.spark.read.schema(model.CHANGE_AUDIT).parquet(*paths)
@@ -164,27 +173,37 @@ class Warehouse:
 
     # ------------------------------------------------------------------ setup
     @classmethod
-    def create(cls, spark: SparkSession, root: str,
-               tables: dict[str, DataFrame] | None = None) -> "Warehouse":
-        """Start a warehouse: empty with unknown members, or from existing tables.
-
-        ``tables`` maps customer, product, date, fact and audit to the
-        existing warehouse; they become version 0 as they are.
-        """
+    def create(cls, spark: SparkSession, root: str) -> "Warehouse":
+        """A new, empty warehouse: each dimension holds only its unknown member."""
         wh = cls(spark, root)
         attempt = uuid.uuid4().hex[:12]
-        if tables is None:
-            tables = {
-                "customer": unknown_member(spark, model.DIM_CUSTOMER, "customer_key"),
-                "product": unknown_member(spark, model.DIM_PRODUCT, "product_key"),
-                "date": unknown_member(spark, model.DIM_DATE, "date_key"),
-                "fact": spark.createDataFrame([], model.FACT_ORDER),
-                "audit": spark.createDataFrame([], model.CHANGE_AUDIT),
-            }
-        for name in TABLE_SCHEMAS:
+        tables = {
+            "customer": unknown_member(spark, model.DIM_CUSTOMER, "customer_key"),
+            "product": unknown_member(spark, model.DIM_PRODUCT, "product_key"),
+            "date": unknown_member(spark, model.DIM_DATE, "date_key"),
+            "fact": spark.createDataFrame([], model.FACT_ORDER),
+            "audit": spark.createDataFrame([], model.CHANGE_AUDIT),
+        }
+        for name in TABLES:
             wh._write(tables[name], name, 0, attempt)
-        seq = max_value(wh._read("audit", 0, attempt), "audit_seq")
-        wh._commit(0, attempt, None, seq)
+        paths = {t: wh._path(t, 0, attempt) for t in TABLES}
+        wh._commit(0, attempt, None, paths, {t: model.UNKNOWN_KEY for t in KEYS}, 0)
+        return wh
+
+    @classmethod
+    def adopt(cls, spark: SparkSession, root: str, paths: dict[str, str]) -> "Warehouse":
+        """A warehouse whose version 0 is an existing set of tables, read in place.
+
+        ``paths`` maps customer, product, date, fact and audit to Parquet
+        paths. Nothing is copied: later versions are written below ``root``
+        and the existing tables are only read. One aggregation per table
+        finds the largest keys and audit number.
+        """
+        wh = cls(spark, root)
+        frames = {t: spark.read.schema(TABLE_SCHEMAS[t]).parquet(p) for t, p in paths.items()}
+        key_max = {t: max_value(frames[t], KEYS[t], default=model.UNKNOWN_KEY) for t in KEYS}
+        seq = max_value(frames["audit"], "audit_seq")
+        wh._commit(0, uuid.uuid4().hex[:12], None, dict(paths), key_max, seq)
         return wh
 
     # ------------------------------------------------------------------- load
@@ -217,13 +236,12 @@ class Warehouse:
         else:
             done = self.done_batches()
             pending = accepted.join(done, "batch_id", "left_anti")
-            stats = pending.agg(F.min("batch_id").alias("lo")).collect()[0]
-            highest_done = max_value(done, "batch_id", default=-(2 ** 62))
-            if stats["lo"] is not None and stats["lo"] < highest_done:
+            lowest = max_value(pending.select((-F.col("batch_id")).alias("m")), "m", default=None)
+            highest_done = max_value(done, "batch_id", default=None)
+            if lowest is not None and highest_done is not None and -lowest < highest_done:
                 raise OutOfOrderBatch(
-                    f"batch {stats['lo']} arrived after batch {highest_done} was applied")
-        ranked = assign_keys(pending, [F.col("batch_id").asc()], "_rank")
-        n = ranked.count()
+                    f"batch {-lowest} arrived after batch {highest_done} was applied")
+        ranked, n = rank_rows(pending, [F.col("batch_id").asc()], "_rank")
         if n == 0:
             return LoadReport(commits=[], batches=0)
         size = batches_per_commit or (-(-n // commits) if commits else n)
@@ -241,35 +259,37 @@ class Warehouse:
         head = self.head()
         version, attempt = head.version + 1, uuid.uuid4().hex[:12]
         rows = B.stage_times(feed.join(batch_ids, "batch_id", "left_semi")).checkpoint(eager=True)
+        total = rows.count()
 
-        customers = self.table("customer", head)
-        cust = evolve_dimension(customers, rows, model.CUSTOMER, max_value(customers, "customer_key"))
+        cust = evolve_dimension(self.table("customer", head), rows, model.CUSTOMER,
+                                head.key_max["customer"])
         new_customers = self._write(cust.dimension, "customer", version, attempt)
-        dates = self.table("date", head)
-        dat = evolve_dates(dates, rows, max_value(dates, "date_key"))
+        dat = evolve_dates(self.table("date", head), rows, head.key_max["date"])
         new_dates = self._write(dat.dimension, "date", version, attempt)
-        products = self.table("product", head)
-        prod = evolve_dimension(products, rows, model.PRODUCT, max_value(products, "product_key"))
+        prod = evolve_dimension(self.table("product", head), rows, model.PRODUCT,
+                                head.key_max["product"])
         new_products = self._write(prod.dimension, "product", version, attempt)
         if fail_after == "dimensions":
             raise InjectedFailure("failure injected after the dimension writes")
 
-        resolved = resolve_keys(rows, new_customers, new_dates, new_products)
+        resolved = resolve_keys(rows, new_customers, new_dates, new_products, total=total)
         fact = evolve_fact(self.table("fact", head), resolved)
         self._write(fact.fact, "fact", version, attempt)
         if fail_after == "fact":
             raise InjectedFailure("failure injected after the fact write")
 
-        changes = (cust.changes.withColumn("_order", F.lit(None).cast("bigint"))
-                   .unionByName(dat.changes.withColumn("_order", F.lit(None).cast("bigint")))
-                   .unionByName(prod.changes.withColumn("_order", F.lit(None).cast("bigint")))
+        no_order = F.lit(None).cast("bigint").alias("_order")
+        changes = (cust.changes.select("*", no_order)
+                   .unionByName(dat.changes.select("*", no_order))
+                   .unionByName(prod.changes.select("*", no_order))
                    .unionByName(fact.changes))
-        audit = self._write(stamp_audit(changes, head.audit_seq_max, load_time),
-                            "audit", version, attempt)
-        seq_max = max(head.audit_seq_max, max_value(audit, "audit_seq"))
+        stamped, seq_max = stamp_audit(changes, head.audit_seq_max, load_time)
+        self._write(stamped, "audit", version, attempt)
         if fail_after == "audit":
             raise InjectedFailure("failure injected before the commit")
-        commit = self._commit(version, attempt, batch_ids, seq_max)
+        paths = {t: self._path(t, version, attempt) for t in TABLES}
+        key_max = {"customer": cust.key_max, "product": prod.key_max, "date": dat.key_max}
+        commit = self._commit(version, attempt, batch_ids, paths, key_max, seq_max)
         for df in (cust.plan, prod.plan, fact.plan):
             if df is not None:
                 df.unpersist()

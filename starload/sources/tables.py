@@ -52,6 +52,15 @@ def change_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "change_batches")
 
 
+WAREHOUSE_TABLES = {"customer": "dw_customer", "product": "dw_product", "date": "dw_date",
+                    "fact": "dw_order", "audit": "dw_audit"}
+
+
+def warehouse_paths(base_dir: str) -> dict[str, str]:
+    """Paths of the existing warehouse tables below ``base_dir``."""
+    return {role: table_path(base_dir, name) for role, name in WAREHOUSE_TABLES.items()}
+
+
 def warehouse_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     """The existing warehouse: customer, product, date, fact and audit."""
     return {
