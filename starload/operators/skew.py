@@ -23,8 +23,8 @@ MAX_HOT_KEYS = 1000
 MIN_HOT_ROWS = 1_000_000
 
 
-def hot_keys(df: DataFrame, keys: list[str], max_hot: int = MAX_HOT_KEYS,
-             min_rows: int = MIN_HOT_ROWS, total: int | None = None) -> DataFrame | None:
+def hot_keys(df: DataFrame, keys: list[str], max_hot: int | None = None,
+             min_rows: int | None = None, total: int | None = None) -> DataFrame | None:
     """Keys holding at least max(total / max_hot, min_rows) rows, or None.
 
     The threshold guarantees at most ``max_hot`` keys qualify. The count is
@@ -32,6 +32,8 @@ def hot_keys(df: DataFrame, keys: list[str], max_hot: int = MAX_HOT_KEYS,
     one row per map task to the shuffle. ``total``, the row count when the
     caller knows it, saves a pass over the data.
     """
+    max_hot = MAX_HOT_KEYS if max_hot is None else max_hot
+    min_rows = MIN_HOT_ROWS if min_rows is None else min_rows
     if total is None:
         total = df.count()
     threshold = max(math.ceil(total / max_hot), min_rows)
