@@ -236,15 +236,26 @@ class Warehouse:
         else:
             done = self.done_batches()
             pending = accepted.join(done, "batch_id", "left_anti")
-            lowest = max_value(pending.select((-F.col("batch_id")).alias("m")), "m", default=None)
-            highest_done = max_value(done, "batch_id", default=None)
-            if lowest is not None and highest_done is not None and -lowest < highest_done:
-                raise OutOfOrderBatch(
-                    f"batch {-lowest} arrived after batch {highest_done} was applied")
+            # One small aggregation: the oldest pending batch against the newest applied one.
+            bounds = (pending.select(F.col("batch_id").alias("p"), F.lit(None).cast("bigint").alias("d"))
+                      .unionByName(done.select(F.lit(None).cast("bigint").alias("p"),
+                                               F.col("batch_id").alias("d")))
+                      .agg(F.min("p").alias("lowest"), F.max("d").alias("highest_done"))
+                      .collect()[0])
+            if bounds["lowest"] is not None and bounds["highest_done"] is not None \
+                    and bounds["lowest"] < bounds["highest_done"]:
+                raise OutOfOrderBatch(f"batch {bounds['lowest']} arrived after batch "
+                                      f"{bounds['highest_done']} was applied")
+        if not (batches_per_commit or commits):
+            if not pending.take(1):
+                return LoadReport(commits=[], batches=0)
+            commit = self._apply(feed, pending, fail_after if fail_in_commit == 0 else None,
+                                 load_time or _utc_now())
+            return LoadReport(commits=[commit], batches=pending.count())
         ranked, n = rank_rows(pending, [F.col("batch_id").asc()], "_rank")
         if n == 0:
             return LoadReport(commits=[], batches=0)
-        size = batches_per_commit or (-(-n // commits) if commits else n)
+        size = batches_per_commit or -(-n // commits)
         chunks = (n + size - 1) // size
         ranked = ranked.withColumn("_chunk", ((F.col("_rank") - 1) / F.lit(size)).cast("bigint"))
         report = LoadReport(commits=[], batches=n)
@@ -258,7 +269,12 @@ class Warehouse:
                load_time: dt.datetime) -> Commit:
         head = self.head()
         version, attempt = head.version + 1, uuid.uuid4().hex[:12]
-        rows = B.stage_times(feed.join(batch_ids, "batch_id", "left_semi")).checkpoint(eager=True)
+        # The batches' rows are written once as Parquet, so every later step reads
+        # only its columns and a retry never depends on the source again.
+        staged_path = self._path("_staging", version, attempt)
+        B.stage_times(feed.join(batch_ids, "batch_id", "left_semi")) \
+            .write.mode("errorifexists").parquet(staged_path)
+        rows = self.spark.read.parquet(staged_path)
         total = rows.count()
 
         cust = evolve_dimension(self.table("customer", head), rows, model.CUSTOMER,
