@@ -26,7 +26,7 @@ def any_text_too_wide(widths: dict[str, int] = model.CHANGE_WIDTHS):
 
 
 def validate_batches(feed: DataFrame) -> DataFrame:
-    """One row per batch with its row count, rejection flags and verdict.
+    """One row per batch with its row count, rejection flags and decision.
 
     A single scan: rows are first counted per (batch, order number), with
     map-side partial aggregation, then the per-order counts are folded into
