@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload import model
@@ -71,7 +71,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Typed values plus one boolean per quarantine reason, for distinct lines.
 
     Parsing runs in three projections (trim, convert, flag) so each text
-    value is trimmed once and the generated code stays small.
+    value is trimmed once and the generated code stays small. The repeated
+    order test is a window over (file, order number): one shuffle of the
+    parsed lines, and filters on the flags stay above it.
     """
     numeric = ID_COLUMNS + MONEY_COLUMNS + [TIME_COLUMN]
     trimmed = lines.select(
@@ -95,13 +97,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         (F.col(f"_t_{TIME_COLUMN}").isNotNull() & F.col("_time").isNull()).alias("_bad_time"),
         reduce(lambda a, b: a | b, wide).alias("_too_wide"),
     )
-    # Another line of the same file with the same parsed order number.
-    repeated = (out.filter(F.col("order_number").isNotNull())
-                .groupBy("file_name", "order_number").count()
-                .filter(F.col("count") > 1)
-                .select("file_name", "order_number", F.lit(True).alias("_repeated_order")))
-    return (out.join(repeated, ["file_name", "order_number"], "left")
-            .withColumn("_repeated_order", F.coalesce(F.col("_repeated_order"), F.lit(False))))
+    # Another line of the same file with the same parsed order number. Lines
+    # without one are spread by line number, so they never form one group.
+    same_order = Window.partitionBy(
+        "file_name", "order_number",
+        F.when(F.col("order_number").isNull(), F.col("line_no")))
+    return out.withColumn(
+        "_repeated_order",
+        F.col("order_number").isNotNull() & (F.count(F.lit(1)).over(same_order) > 1))
 
 
 def _reasons(parsed: DataFrame) -> Column:
