@@ -107,6 +107,11 @@ def money_out_of_range(m: str | Column) -> Column:
     return (c < F.lit(model.MONEY_MIN)) | (c > F.lit(model.MONEY_MAX))
 
 
+def wall_clock(value) -> Column:
+    """A Python datetime as a timestamp_ntz literal, whatever the session time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def coalesce_zero_key(c: str | Column) -> Column:
     return F.coalesce(col(c), F.lit(model.UNKNOWN_KEY).cast("bigint"))
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload import model
-from starload.functions.columns import payload_tag, payload_value
+from starload.functions.columns import payload_tag, payload_value, wall_clock
 from starload.operators.keys import rank_rows
 
 # Order of the load steps inside one batch.
@@ -41,7 +41,7 @@ def stamp_audit(changes: DataFrame, seq_base: int, load_time: dt.datetime,
     keyed, added = rank_rows(ordered, order, "audit_seq", seq_base, partitions)
     stamped = keyed.select(
         "audit_seq",
-        F.lit(load_time).cast("timestamp_ntz").alias("audit_time"),
+        wall_clock(load_time).alias("audit_time"),
         "change_type", "table_name", "row_key", "row_data")
     return stamped, seq_base + added
 

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starload import model
+from starload.functions.columns import wall_clock
 from starload.operators import batches as B
 from starload.operators.audit import stamp_audit
 from starload.operators.dimensions import evolve_dates, evolve_dimension
@@ -128,7 +129,7 @@ class Warehouse:
                 paths: dict, key_max: dict, audit_seq_max: int) -> Commit:
         now = _utc_now()
         fixed = ([F.lit(version).cast("bigint").alias("version"), F.lit(attempt).alias("attempt")],
-                 [F.lit(now).cast("timestamp_ntz").alias("committed_at")]
+                 [wall_clock(now).alias("committed_at")]
                  + [F.lit(paths[t]).alias(f"{t}_path") for t in TABLES]
                  + [F.lit(int(key_max[t])).cast("bigint").alias(f"{t}_key_max") for t in KEYS]
                  + [F.lit(int(audit_seq_max)).cast("bigint").alias("audit_seq_max")])

@@ -243,3 +243,19 @@ def test_checks_report_planted_violations(spark):
         [(1, 0, 0, dt.datetime(2080, 1, 1), 0, Decimal("1"), None)], model.FACT_ORDER)
     assert [r["column_name"] for r in check_warehouse_domains(customers, products, late).collect()] \
         == ["datetime_utc"]
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        wh = new_warehouse(spark)
+        before = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        wh.load(feed(spark, [change(1, 1, time=dt.datetime(2020, 12, 31, 23, 59, 30))]))
+        fact = by_key(wh.table("fact"), "order_number")[1]
+        assert fact["datetime_utc"] == dt.datetime(2021, 1, 1, 0, 0)
+        assert by_key(wh.table("date"), "date_key")[fact["date_key"]]["date"] == dt.date(2021, 1, 1)
+        stamped = {r["audit_time"] for r in wh.table("audit").collect()}
+        assert len(stamped) == 1
+        assert abs((stamped.pop() - before).total_seconds()) < 600
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
