@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from starload.functions.columns import null_safe_key_match
 
-# At most this many keys are treated as hot; the broadcast side is bounded by it.
-MAX_HOT_KEYS = 1000
+# At most this many keys are treated as hot; the broadcast side is bounded by
+# it (100,000 dimension rows of a few short columns: about 10 MB). Every key
+# left out holds under total / MAX_HOT_KEYS rows, a size one task handles.
+MAX_HOT_KEYS = 100_000
 # Keys with fewer rows than this are never hot: one task handles them easily.
 MIN_HOT_ROWS = 1_000_000
 
