@@ -60,3 +60,9 @@ def resent_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 def early_arriving_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders that arrived before their customer, and the batch that supplied it."""
     return R.early_arriving_orders(accepted(spark, base_dir), warehouse(spark, base_dir)["fact"])
+
+
+def order_lateness_by_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per accepted batch: orders with a time, those placed over 30 days before
+    the batch was published, and the largest gap in days."""
+    return B.lateness_by_batch(accepted(spark, base_dir), tables.change_batches(spark, base_dir))

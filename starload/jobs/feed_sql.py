@@ -177,3 +177,20 @@ SELECT e.order_number, e.first_batch_id,
        coalesce(NOT l.last_has, true) AS still_unknown
 FROM early e LEFT JOIN lasts l ON l.order_number = e.order_number
 """
+
+ORDER_LATENESS_BY_BATCH = f"""
+WITH {ACCEPTED},
+timed AS (
+  SELECT batch_id, CAST({STAGED_TIME.format(ts="order_datetime_utc")} AS DATE) AS order_date
+  FROM accepted WHERE order_datetime_utc IS NOT NULL
+)
+SELECT b.batch_id, m.published_at, count(t.order_date) AS timed_rows,
+       count(*) FILTER (WHERE date_diff('day', t.order_date, CAST(m.published_at AS DATE)) > 30)
+         AS late_rows,
+       CAST(max(date_diff('day', t.order_date, CAST(m.published_at AS DATE))) AS INTEGER)
+         AS max_lag_days
+FROM (SELECT DISTINCT batch_id FROM accepted) b
+LEFT JOIN change_batches m ON m.batch_id = b.batch_id
+LEFT JOIN timed t ON t.batch_id = b.batch_id
+GROUP BY b.batch_id, m.published_at
+"""

@@ -171,3 +171,25 @@ def reconcile_manifest(manifest: DataFrame, feed: DataFrame) -> DataFrame:
     )
     return j.select("batch_id", "declared_rows", actual_rows.alias("actual_rows"),
                     status.alias("status"), "published_late")
+
+
+def lateness_by_batch(accepted: DataFrame, manifest: DataFrame, late_days: int = 30) -> DataFrame:
+    """How late each accepted batch's orders arrive relative to its publication.
+
+    Rows are first counted per (batch, order date), so the join with the
+    manifest sees at most one row per day per batch. An order is late when
+    its stored order date lies more than ``late_days`` days before the day
+    the batch was published; unlisted batches have no publication time.
+    """
+    per_day = (stage_times(accepted.filter(F.col("order_datetime_utc").isNotNull()))
+               .groupBy("batch_id", "order_date").agg(F.count(F.lit(1)).alias("_n")))
+    published = manifest.select("batch_id", "published_at")
+    lag = F.datediff(F.to_date("published_at"), F.col("order_date"))
+    batches = accepted.select("batch_id").distinct()
+    return (batches.join(published, "batch_id", "left")
+            .join(per_day, "batch_id", "left")
+            .groupBy("batch_id", "published_at")
+            .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("timed_rows"),
+                 F.coalesce(F.sum(F.when(lag > late_days, F.col("_n"))), F.lit(0))
+                 .cast("bigint").alias("late_rows"),
+                 F.max(lag).cast("int").alias("max_lag_days")))

@@ -27,6 +27,7 @@ CASES = [
     ("reconcile_batch_manifest", feed.reconcile_batch_manifest, feed_sql.RECONCILE_BATCH_MANIFEST),
     ("resent_orders", feed.resent_orders, feed_sql.RESENT_ORDERS),
     ("early_arriving_orders", feed.early_arriving_orders, feed_sql.EARLY_ARRIVING_ORDERS),
+    ("order_lateness_by_batch", feed.order_lateness_by_batch, feed_sql.ORDER_LATENESS_BY_BATCH),
     ("collapse_customers", merges.collapse_customers, merges_sql.COLLAPSE_CUSTOMERS),
     ("collapse_products", merges.collapse_products, merges_sql.COLLAPSE_PRODUCTS),
     ("merge_dim_customer", merges.merge_dim_customer, merges_sql.MERGE_DIM_CUSTOMER),
