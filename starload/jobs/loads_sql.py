@@ -26,11 +26,20 @@ EMPTY_FACT = ("(SELECT CAST(NULL AS BIGINT) AS order_number, CAST(NULL AS BIGINT
               "WHERE false)")
 
 
-def _ctes(cust: str, prod: str, dates: str, fact: str) -> str:
+# Accepted batches up to the median accepted batch id.
+ACCEPTED_UP_TO_MEDIAN = ACCEPTED.replace("accepted AS (", "accepted_all AS (", 1) + """,
+accepted AS (
+  SELECT * FROM accepted_all
+  WHERE batch_id <= (SELECT quantile_disc(batch_id, 0.5)
+                     FROM (SELECT DISTINCT batch_id FROM accepted_all))
+)"""
+
+
+def _ctes(cust: str, prod: str, dates: str, fact: str, accepted: str = ACCEPTED) -> str:
     """Every intermediate of a load onto the given starting tables."""
     st = STAGED_TIME.format(ts="order_datetime_utc")
     return f"""
-WITH {ACCEPTED},
+WITH {accepted},
 staged AS (SELECT *, {st} AS st, CAST({st} AS DATE) AS od FROM accepted),
 c_grp AS (
   SELECT batch_id, customer_id, customer_address_line1 AS address_line1,
@@ -226,6 +235,9 @@ INCREMENTAL_LOAD_FACT = INCREMENTAL + f"\nSELECT {_FACT_COLS} FROM f_final"
 # Audit rows compare on their content; sequence numbers and load time are not stated.
 INCREMENTAL_LOAD_AUDIT_CHANGES = INCREMENTAL + "\nSELECT * FROM changes"
 
+FACT_AS_OF_BATCH = (_ctes("dw_customer", "dw_product", "dw_date", "dw_order", ACCEPTED_UP_TO_MEDIAN)
+                    + f"\nSELECT {_FACT_COLS} FROM f_final")
+
 LOAD_WAREHOUSE_CUSTOMERS = INITIAL + f"\nSELECT {_CUSTOMER_COLS} FROM c_final"
 LOAD_WAREHOUSE_PRODUCTS = INITIAL + "\nSELECT product_key, product_id, description, price FROM p_final"
 LOAD_WAREHOUSE_DATES = INITIAL + "\nSELECT * FROM d_final"

@@ -227,16 +227,20 @@ class Warehouse:
         if fail_after is not None and fail_after not in FAIL_POINTS:
             raise ValueError(f"fail_after must be one of {FAIL_POINTS}")
         checkpoint_root(self.spark)
-        validation = B.validate_batches(feed).checkpoint(eager=True)
-        accepted = B.accepted_batch_ids(validation)
         if upto_batch is not None:
-            accepted = accepted.filter(F.col("batch_id") <= F.lit(upto_batch))
+            feed = feed.filter(F.col("batch_id") <= F.lit(upto_batch))
+        done = self.done_batches()
+        # Only batches not yet applied are validated, so a load costs what is
+        # new, not the whole history of the feed. Reapplying the last batch
+        # needs to know which accepted batch is last, so it validates all.
+        candidates = feed if reapply_last else feed.join(done, "batch_id", "left_anti")
+        validation = B.validate_batches(candidates).checkpoint(eager=True)
+        accepted = B.accepted_batch_ids(validation)
         if reapply_last:
             last = max_value(accepted, "batch_id", default=-1)
             pending = accepted.filter(F.col("batch_id") == F.lit(last))
         else:
-            done = self.done_batches()
-            pending = accepted.join(done, "batch_id", "left_anti")
+            pending = accepted
             # One small aggregation: the oldest pending batch against the newest applied one.
             bounds = (pending.select(F.col("batch_id").alias("p"), F.lit(None).cast("bigint").alias("d"))
                       .unionByName(done.select(F.lit(None).cast("bigint").alias("p"),

@@ -90,6 +90,7 @@ CASES = [
     ("load_warehouse_fact", loads.load_warehouse_fact, loads_sql.LOAD_WAREHOUSE_FACT),
     ("load_change_counts", loads.load_change_counts, loads_sql.LOAD_CHANGE_COUNTS),
     ("load_then_star_report", loads.load_then_star_report, loads_sql.LOAD_THEN_STAR_REPORT),
+    ("fact_as_of_batch", loads.fact_as_of_batch, loads_sql.FACT_AS_OF_BATCH),
     ("stream_change_batches", streams.stream_change_batches, loads_sql.INCREMENTAL_LOAD_FACT),
     ("stream_raw_lines", streams.stream_raw_lines, staging_sql.STAGE_RAW_LINES),
 ]
@@ -134,3 +135,11 @@ def test_audit_sequence_continues_and_grows_with_batches(spark, tiny_dir, tiny_d
     assert len(seqs) == len(set(seqs))
     assert min(seqs) > previous_max
     assert appended.filter("audit_time IS NULL").count() == 0
+
+
+def test_fact_as_of_batch_bounds(spark, tiny_dir, tiny_duck):
+    latest = loads.fact_as_of_batch(spark, tiny_dir, as_of_batch=10 ** 12)
+    assert_same(latest, tiny_duck, loads_sql.INCREMENTAL_LOAD_FACT, label="as of the last batch")
+    earliest = loads.fact_as_of_batch(spark, tiny_dir, as_of_batch=-1)
+    assert_same(earliest, tiny_duck, "SELECT order_number, customer_key, date_key, datetime_utc, "
+                "product_key, amount FROM dw_order", label="before the first batch")
