@@ -58,14 +58,20 @@ def incremental_load_fact(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def incremental_load_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The customer dimension after the incremental load.
+
+    Stored keys are kept; new versions are keyed after the largest stored key.
+    """
     return incremental_run(spark, base_dir).warehouse.table("customer")
 
 
 def incremental_load_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The product dimension after the incremental load."""
     return incremental_run(spark, base_dir).warehouse.table("product")
 
 
 def incremental_load_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The date dimension after the incremental load: stored dates plus the new order dates."""
     return incremental_run(spark, base_dir).warehouse.table("date")
 
 

@@ -55,6 +55,7 @@ def parse_payloads(audit: DataFrame) -> DataFrame:
 
 
 def audit_summary(audit: DataFrame) -> DataFrame:
+    """Audit entries per table, change type and audit day."""
     return (audit.groupBy("table_name", "change_type", F.to_date("audit_time").alias("audit_date"))
             .agg(F.count(F.lit(1)).alias("changes")))
 
@@ -74,4 +75,5 @@ def order_change_history(audit: DataFrame) -> DataFrame:
 
 
 def change_counts(audit: DataFrame) -> DataFrame:
+    """Audit entries per table and change type."""
     return audit.groupBy("table_name", "change_type").agg(F.count(F.lit(1)).alias("changes"))

@@ -57,6 +57,7 @@ def validate_batches(feed: DataFrame) -> DataFrame:
 
 
 def accepted_batch_ids(validation: DataFrame) -> DataFrame:
+    """Ids of the batches a load may apply."""
     return validation.filter(F.col("accepted")).select("batch_id")
 
 
@@ -73,6 +74,7 @@ def stage_times(feed: DataFrame) -> DataFrame:
 
 
 def staged_order_times(accepted: DataFrame) -> DataFrame:
+    """Stored order time and order date of each timed accepted row."""
     return (stage_times(accepted.filter(F.col("order_datetime_utc").isNotNull()))
             .select("batch_id", "order_number", "staged_time", "order_date"))
 
@@ -122,6 +124,7 @@ def repeated_orders_in_batches(feed: DataFrame) -> DataFrame:
 
 
 def null_order_batches(feed: DataFrame) -> DataFrame:
+    """Batches with rows lacking an order number, and how many."""
     return (feed.filter(F.col("order_number").isNull()).groupBy("batch_id")
             .agg(F.count(F.lit(1)).alias("null_order_rows")))
 

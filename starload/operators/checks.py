@@ -29,10 +29,12 @@ def repeated_values(df: DataFrame, column: str) -> DataFrame:
 
 
 def check_fact_primary_key(fact: DataFrame) -> DataFrame:
+    """Order numbers that are NULL or on two or more fact rows."""
     return repeated_values(fact, "order_number")
 
 
 def check_dim_primary_keys(customer: DataFrame, product: DataFrame, date: DataFrame) -> DataFrame:
+    """Surrogate keys that are NULL or repeated, per dimension table."""
     parts = []
     for name, df, key in [("dw_customer", customer, "customer_key"),
                           ("dw_product", product, "product_key"),
@@ -59,6 +61,7 @@ def check_version_keys(dim: DataFrame, version_key: list[str], key: str) -> Data
 
 
 def check_date_keys(dim_date: DataFrame) -> DataFrame:
+    """Dates stored twice, and rows whose parts disagree with their date."""
     dated = dim_date.filter(F.col("date").isNotNull())
     # Distinct dates are bounded by the storable date range.
     repeated = dated.groupBy("date").count().filter(F.col("count") > 1).select("date")
@@ -104,6 +107,7 @@ def _count_rules(name: str, df: DataFrame, rules: list[tuple[str, str, object]])
 
 
 def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per required column with NULLs: the number of NULL rows."""
     parts = [_count_rules(name, tables[name], [(c, "null", F.col(c).isNull()) for c in cols])
              for name, cols in REQUIRED.items()]
     return (_union(parts).filter(F.col("n") > 0)
@@ -111,6 +115,7 @@ def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def check_warehouse_domains(customer: DataFrame, product: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per (table, column, rule) with violations: over-wide text, unstorable time or money."""
     cust = _count_rules("dw_customer", customer, [
         (c, "too_wide", F.coalesce(too_wide(c, w), F.lit(False)))
         for c, w in model.CUSTOMER_WIDTHS.items()])
@@ -129,6 +134,7 @@ def check_warehouse_domains(customer: DataFrame, product: DataFrame, fact: DataF
 
 
 def check_unknown_members(customer: DataFrame, product: DataFrame, date: DataFrame) -> DataFrame:
+    """Per dimension: rows with key 0, and whether exactly one clean one exists."""
     parts = []
     for name, df, key in [("customer", customer, "customer_key"), ("product", product, "product_key"),
                           ("date", date, "date_key")]:
@@ -143,6 +149,7 @@ def check_unknown_members(customer: DataFrame, product: DataFrame, date: DataFra
 
 
 def check_audit_sequence(audit: DataFrame) -> DataFrame:
+    """One row per (audit row, broken rule)."""
     seq = F.col("audit_seq")
     repeated = audit.filter(seq.isNotNull()).groupBy("audit_seq").count() \
         .filter(F.col("count") > 1).select("audit_seq")
@@ -179,6 +186,7 @@ def check_audit_sequence(audit: DataFrame) -> DataFrame:
 
 def check_audit_coverage(customer: DataFrame, product: DataFrame, date: DataFrame,
                          fact: DataFrame, audit: DataFrame) -> DataFrame:
+    """Dimension rows (other than key 0) and facts without an audited insert."""
     inserts = audit.filter(F.col("change_type") == model.TYPE2_LABEL)
     parts = []
     for label, df, key in [(model.CUSTOMER_TABLE, customer, "customer_key"),

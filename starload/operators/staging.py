@@ -113,11 +113,13 @@ def _reasons(parsed: DataFrame) -> Column:
 
 
 def staged_rows(parsed: DataFrame) -> DataFrame:
+    """Parsed lines that break no rule, as typed change rows."""
     ok = ~reduce(lambda a, b: a | b, [F.col(f"_{r}") for r in REASONS])
     return parsed.filter(ok).select(*[f.name for f in model.STAGED_LINES.fields])
 
 
 def quarantined_rows(parsed: DataFrame) -> DataFrame:
+    """Parsed lines that break a rule, with every reason in a fixed order."""
     return (parsed.select("file_name", "line_no", _reasons(parsed).alias("reasons"))
             .filter(F.size("reasons") > 0))
 
