@@ -12,6 +12,7 @@ checkpoint records which files were consumed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from starload import model
 from starload.plans.warehouse import Warehouse
@@ -28,9 +29,13 @@ def read_change_stream(spark: SparkSession, source: str,
 
 def run_change_stream(spark: SparkSession, source: str, warehouse: Warehouse, checkpoint: str, *,
                       max_files_per_trigger: int | None = None, fail_in_epoch: int | None = None,
-                      fail_after: str = "fact") -> None:
-    """Consume everything available below ``source`` into ``warehouse``, then stop.
+                      fail_after: str = "fact",
+                      processing_time: str | None = None) -> StreamingQuery | None:
+    """Load the change stream below ``source`` into ``warehouse``.
 
+    By default everything available is consumed and the call returns when
+    done. With ``processing_time`` (for example ``"1 minute"``) the stream
+    keeps running on that trigger and the started query is returned.
     ``fail_in_epoch`` makes that micro-batch fail after writing part of its
     output (``fail_after`` names the step), as a killed job would; running
     again with the same ``checkpoint`` resumes where the stream stopped.
@@ -43,9 +48,11 @@ def run_change_stream(spark: SparkSession, source: str, warehouse: Warehouse, ch
             state["armed"] = False
         warehouse.load(batch, fail_after=fail_after if inject else None)
 
-    query = (read_change_stream(spark, source, max_files_per_trigger)
-             .writeStream.foreachBatch(apply)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
+    writer = (read_change_stream(spark, source, max_files_per_trigger)
+              .writeStream.foreachBatch(apply)
+              .option("checkpointLocation", checkpoint))
+    if processing_time:
+        return writer.trigger(processingTime=processing_time).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    return None

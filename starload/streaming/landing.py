@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from starload import model
 from starload.operators import staging as S
@@ -83,14 +84,21 @@ class LandingSink:
 
 
 def run_landing_stream(spark: SparkSession, source: str, sink: LandingSink, checkpoint: str, *,
-                       max_files_per_trigger: int | None = None) -> None:
-    """Stage everything available below ``source`` (folder or glob), then stop."""
+                       max_files_per_trigger: int | None = None,
+                       processing_time: str | None = None) -> StreamingQuery | None:
+    """Stage the landing files below ``source`` (folder or glob).
+
+    By default everything available is staged and the call returns; with
+    ``processing_time`` the stream keeps running and the query is returned.
+    """
     reader = spark.readStream.schema(model.RAW_CHANGE_LINES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    query = (reader.parquet(source).writeStream
-             .foreachBatch(lambda df, epoch_id: sink.write_epoch(df, epoch_id))
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
+    writer = (reader.parquet(source).writeStream
+              .foreachBatch(lambda df, epoch_id: sink.write_epoch(df, epoch_id))
+              .option("checkpointLocation", checkpoint))
+    if processing_time:
+        return writer.trigger(processingTime=processing_time).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    return None

@@ -131,3 +131,19 @@ def test_landing_stream_drops_redelivered_files(spark):
     assert staged == [("a.csv", 1), ("b.csv", 1)]
     assert quarantine == [("a.csv", 2, ("bad_time",)), ("a.csv", 3, ("repeated_order",)),
                           ("a.csv", 4, ("bad_number", "repeated_order"))]
+
+
+def test_continuous_stream_picks_up_new_files(spark, batch_result):
+    root = scratch()
+    rows = golden_rows()
+    publish_batches(root / "landing", [r for r in rows if r[0] <= 2])
+    wh = Warehouse.create(spark, str(root / "wh"))
+    query = run_change_stream(spark, str(root / "landing"), wh, str(root / "checkpoint"),
+                              processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        publish_batches(root / "landing", [r for r in rows if r[0] > 2])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert snapshot(wh) == batch_result
