@@ -1,9 +1,11 @@
-"""Random small feeds: the warehouse after a load equals the reference SQL.
+"""Random small inputs against the reference SQL.
 
-Feeds are drawn with NULLs, repeated orders inside a batch (which reject the
-batch), re-sent orders across batches, case and blank variants of text and
-times on the rounding edges. Each example loads into an empty warehouse and
-compares every table and the audit content with SQL run by DuckDB.
+Change feeds are drawn with NULLs, repeated orders inside a batch (which
+reject the batch), re-sent orders across batches, case and blank variants of
+text and times on the rounding edges; each loads into an empty warehouse and
+every table and the audit content is compared with SQL run by DuckDB.
+Landing lines are drawn from valid and invalid field texts and staging is
+compared the same way.
 """
 
 from __future__ import annotations
@@ -18,7 +20,9 @@ from hypothesis import strategies as st
 
 from feeds import feed
 from oracle import assert_same
-from starload.jobs import loads_sql
+from starload import model
+from starload.jobs import loads_sql, staging_sql
+from starload.operators import staging as S
 from starload.plans.warehouse import Warehouse
 
 TIMES = [None, dt.datetime(2021, 3, 1, 10, 0, 29, 998000), dt.datetime(2021, 3, 1, 10, 0, 29, 999000),
@@ -65,3 +69,45 @@ def test_load_of_random_feed_matches_reference_sql(spark, rows):
                 label="fact")
     assert_same(wh.table("audit"), con, loads_sql.LOAD_WAREHOUSE_AUDIT_CHANGES,
                 ["change_type", "table_name", "row_key", "row_data"], label="audit")
+
+
+# Field pieces for landing lines, valid and invalid; the values are made up
+# for the test.
+ID_TEXT = ["", " ", "7", " 12 ", "-3", "007", "+5", "1.0", "SKU-unknown", "99999999999999999999"]
+MONEY_TEXT = ["", "5", "5.5", "-0.25", "1.23456", "$3", "1,50", "1.", ".5", " 2.0000 "]
+TIME_TEXT = ["", "01-02-2020 10:00:31", "02-29-2020 23:59:30", "02-29-2021 10:00:00",
+             "2020-01-02 10:00:00", "12-31-1899 23:59:59", "06-06-2079 23:59:29",
+             "06-06-2079 23:59:30", "01-02-2020 24:00:00", " 03-04-2020 05:06:07 "]
+NAME_TEXT = ["", "   ", "Ann", "Ann ", "Zoë", "x" * 65, "y" * 32, "y" * 33]
+
+
+def lines_strategy():
+    line = st.tuples(
+        st.sampled_from(["a.csv", "b.csv"]), st.integers(1, 6),
+        st.sampled_from(ID_TEXT), st.sampled_from(NAME_TEXT), st.sampled_from(NAME_TEXT),
+        st.sampled_from(NAME_TEXT), st.sampled_from(["", "111", "1234567890123456", "12345678901234567"]),
+        st.sampled_from(NAME_TEXT), st.sampled_from(ID_TEXT), st.sampled_from(TIME_TEXT),
+        st.sampled_from(MONEY_TEXT), st.sampled_from(ID_TEXT), st.sampled_from(NAME_TEXT),
+        st.sampled_from(MONEY_TEXT))
+    return st.lists(line, min_size=1, max_size=16)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(lines=lines_strategy())
+def test_staging_of_random_lines_matches_reference_sql(spark, lines):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    received = dt.datetime(2020, 1, 5)
+    # Copies of one (file, line) are identical: keep the first drawn content.
+    distinct = {}
+    for line in lines:
+        distinct.setdefault((line[0], line[1]), line)
+    raw = [distinct[(f, n)] + (received,) for f, n, *_ in lines]
+    spark.createDataFrame(raw, model.RAW_CHANGE_LINES).coalesce(1) \
+        .write.parquet(f"{folder}/raw_change_lines.parquet")
+    con = duckdb.connect()
+    con.execute("CREATE VIEW raw_change_lines AS SELECT * FROM "
+                f"read_parquet('{folder}/raw_change_lines.parquet/*.parquet')")
+    parsed = S.parse_lines(S.distinct_lines(
+        spark.read.schema(model.RAW_CHANGE_LINES).parquet(f"{folder}/raw_change_lines.parquet")))
+    assert_same(S.staged_rows(parsed), con, staging_sql.STAGE_RAW_LINES, label="staged")
+    assert_same(S.quarantined_rows(parsed), con, staging_sql.QUARANTINE_RAW_LINES, label="quarantine")
