@@ -252,11 +252,12 @@ class Warehouse:
                 raise OutOfOrderBatch(f"batch {bounds['lowest']} arrived after batch "
                                       f"{bounds['highest_done']} was applied")
         if not (batches_per_commit or commits):
-            if not pending.take(1):
+            n = pending.count()
+            if n == 0:
                 return LoadReport(commits=[], batches=0)
             commit = self._apply(feed, pending, fail_after if fail_in_commit == 0 else None,
                                  load_time or _utc_now())
-            return LoadReport(commits=[commit], batches=pending.count())
+            return LoadReport(commits=[commit], batches=n)
         ranked, n = rank_rows(pending, [F.col("batch_id").asc()], "_rank")
         if n == 0:
             return LoadReport(commits=[], batches=0)
