@@ -7,7 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.llm.text import Memo, map_rows
@@ -123,28 +123,34 @@ class Automaton:
 class Formats:
     """An automaton for each kind of credential, one for ordinary strings, and the typical scores."""
 
-    def __init__(self, labelled: list[tuple[int, str]], least: int = 30, tail: float = 0.02, margin: float = 0.25):
+    def __init__(self, labelled: list[tuple[int, str]], least: int = 30, tail: float = 0.02):
         strings = defaultdict(Counter)
         for kind, value in labelled:
             strings[kind][value.translate(_CLASSES)] += 1
         plain = strings.pop(len(KINDS), Counter())
-        self.margin, self.plain = margin, Automaton(plain)
+        plain += Counter(value.upper().translate(_CLASSES) for kind, value in labelled if kind == len(KINDS))  # headings
+        self.plain, self.margin = Automaton(plain), 0.0
         self.kinds = []
         for _, values in sorted(strings.items()):
             if values.total() >= least:
                 automaton = Automaton(values)
                 scores = [automaton.score(v) for v in values.elements()]
                 self.kinds.append((automaton, *np.quantile(scores, [tail, 1 - tail])))
+        # Of the ordinary strings in the sample, one in a thousand at most may pass for a credential.
+        scores = sorted((self._advantage(shape) for shape in plain), reverse=True)
+        self.margin = max(0.0, scores[len(scores) // 1000]) if scores else 0.0
+
+    def _advantage(self, shape: str) -> float:
+        """How much likelier the string is as a credential than as plain text; -inf if no format finds it typical."""
+        scores = [score for automaton, low, high in self.kinds if low <= (score := automaton.score(shape)) <= high]
+        return max(scores) - self.plain.score(shape) if scores else -math.inf
 
     def fits(self, value: str) -> bool:
-        """Whether a string is as likely under some format as its own credentials, and likelier than as plain text."""
-        shape = value.translate(_CLASSES)
-        plain = self.plain.score(shape)
-        return any(low <= score <= high and score > plain + self.margin
-                   for automaton, low, high in self.kinds for score in [automaton.score(shape)])
+        """Whether a string is as likely under some format as its own credentials, and clearly likelier than as plain text."""
+        return self._advantage(value.translate(_CLASSES)) > self.margin
 
 
-def learn_formats(docs: DataFrame, sample: int = 6000) -> Formats:
+def learn_formats(docs: DataFrame, sample: int = 3000) -> Formats:
     """Formats of the credentials that the fixed patterns find in ``docs``.
 
     They are learned from at most ``sample`` distinct credentials and as many ordinary
@@ -161,9 +167,9 @@ def learn_formats(docs: DataFrame, sample: int = 6000) -> Formats:
         return convert
 
     found = map_rows(docs.select("text"), rows, "kind int, value string").withColumn("at", F.xxhash64("value"))
-    plain = F.col("kind") == len(KINDS)
-    picked = [found.filter(which).distinct().orderBy("at").limit(sample) for which in (~plain, plain)]
-    return Formats([(r.kind, r.value) for part in picked for r in part.collect()])
+    place = F.row_number().over(Window.partitionBy(F.col("kind") == len(KINDS)).orderBy("at", "value"))
+    picked = found.distinct().withColumn("place", place).filter(F.col("place") <= sample)
+    return Formats([(r.kind, r.value) for r in picked.select("kind", "value").collect()])
 
 
 def find_secrets(docs: DataFrame, formats: Formats | None = None) -> DataFrame:
