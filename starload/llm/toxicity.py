@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import string
 from collections import Counter
 from dataclasses import dataclass
 
@@ -17,7 +18,20 @@ _QUOTES = re.compile("[\"'“”„«»‘’`]")
 REPORTING = frozenset("said says wrote called calls quoted quote word term insult slur means".split())
 _WINDOW = 4  # words on either side of a term that tell quotation from abuse
 _STEM = 4  # letters of the shortest stem
-_STRIP = re.compile(r"^[\W_]+|[\W_]+$")
+_PUNCTUATION = string.punctuation + "“”„«»‘’…–—¿¡"
+
+
+class _State(dict):
+    """Trie nodes with their edits; looks up the next state by letter."""
+
+    def __init__(self, lexicon: FuzzyLexicon, nodes: frozenset):
+        super().__init__()
+        self.lexicon, self.nodes = lexicon, nodes
+        self.found = min((edits for node, edits in nodes if node in lexicon.ends), default=None)
+
+    def __missing__(self, letter: str) -> _State | None:
+        state = self[letter] = self.lexicon.state(self.lexicon.move(self.nodes, letter))
+        return state
 
 
 class FuzzyLexicon:
@@ -45,8 +59,13 @@ class FuzzyLexicon:
                 node = self.children[node][letter]
                 self.budget[node] = max(self.budget[node], allowed)
             self.ends[node] = term.endswith("*")
-        self.moves: dict[frozenset, dict[str, frozenset]] = {}
-        self.start = self._closed({0: 0})
+        self.states: dict[frozenset, _State | None] = {frozenset(): None}
+        self.start = self.state(self._closed({0: 0}))
+
+    def state(self, nodes: frozenset) -> _State | None:
+        if nodes not in self.states:
+            self.states[nodes] = _State(self, nodes)
+        return self.states[nodes]
 
     def _closed(self, nodes: dict[int, int]) -> frozenset:
         """Adds what skipping letters of a term reaches, and drops nodes that cost too much."""
@@ -59,7 +78,7 @@ class FuzzyLexicon:
                     todo.append(child)
         return frozenset((n, e) for n, e in nodes.items() if e <= self.budget[n])
 
-    def _move(self, state: frozenset, letter: str) -> frozenset:
+    def move(self, state: frozenset, letter: str) -> frozenset:
         nodes: dict[int, int] = {}
         for node, edits in state:
             reached = [(node, edits + 1)] + [(c, edits + (x != letter)) for x, c in self.children[node].items()]
@@ -73,13 +92,10 @@ class FuzzyLexicon:
         """Edits between the word and the nearest term; None if it is too far from all."""
         state = self.start
         for letter in word:
-            moves = self.moves.setdefault(state, {})
-            if letter not in moves:
-                moves[letter] = self._move(state, letter)
-            state = moves[letter]
-            if not state:
+            state = state[letter]
+            if state is None:
                 return None
-        return min((e for n, e in state if n in self.ends), default=None)
+        return state.found
 
 
 @dataclass
@@ -110,14 +126,14 @@ def context_features(text: str, distances: Memo) -> list[float]:
 
 def word_distances(terms: list[str]) -> Memo:
     lexicon = FuzzyLexicon(terms)
-    return Memo(lambda word: lexicon.distance(_STRIP.sub("", word).lower()))
+    return Memo(lambda word: lexicon.distance(word.strip(_PUNCTUATION).lower()))
 
 
-def learn_toxicity(labelled: DataFrame, sample: int = 20_000, least: int = 8, precision: float = 0.9) -> ToxicityModel:
+def learn_toxicity(labelled: DataFrame, sample: int = 10_000, least: float = 0.02, precision: float = 0.9) -> ToxicityModel:
     """Learn from ``labelled`` (``doc_id``, ``text``, ``toxic`` 0 or 1; other rows are left out).
 
     At most about ``sample`` rows are used, chosen by the hashes of their ids. A term
-    enters the lexicon if at least ``least`` toxic texts hold it and, weighted by class,
+    enters the lexicon if at least a share of ``least`` of the toxic texts hold it and, weighted by class,
     ``precision`` of its texts are toxic. Stems stand for terms that occur with many endings.
     """
     labelled = labelled.filter(F.col("toxic").isin(0, 1) & F.col("text").isNotNull()).select("doc_id", "text", "toxic")
@@ -140,7 +156,7 @@ def learn_toxicity(labelled: DataFrame, sample: int = 20_000, least: int = 8, pr
             return convert
         return map_rows(part.select("text"), rows, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
 
-    toxic = {r.term: r.n for r in counted(labelled.filter("toxic = 1")).filter(F.col("n") >= least)
+    toxic = {r.term: r.n for r in counted(labelled.filter("toxic = 1")).filter(F.col("n") >= max(5, least * share * sizes[1]))
              .orderBy(F.desc("n"), "term").limit(100_000).collect()}
     clean = {r.term: r.n for r in counted(labelled.filter("toxic = 0"), frozenset(toxic)).collect()}
     odds = sizes[1] / sizes[0]
@@ -159,7 +175,7 @@ def learn_toxicity(labelled: DataFrame, sample: int = 20_000, least: int = 8, pr
 
 
 def _forms(word: str) -> list[str]:
-    word = _STRIP.sub("", word).lower()
+    word = word.strip(_PUNCTUATION).lower()
     return [word, *(f"{word[:n]}*" for n in range(_STEM, min(len(word), _STEM + 4)))] if len(word) >= _STEM else []
 
 
