@@ -44,8 +44,8 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, gram: int = GRAM) ->
     Consecutive windows that share a minimiser form a super-k-mer. Minimisers that occur in one
     document alone cannot belong to a repeated window, and their super-k-mers stay at home. The
     others travel as packed strings to the bucket of their minimiser, where equal strings
-    become one with the smallest id that has it. Only then are windows unpacked, and counted by sorting
-    or hashing them as 128-bit values.
+    become one with the smallest id that has it. Only buckets that are left with different
+    strings are unpacked to windows, which meet as 128-bit values.
     """
     keyed = docs.filter(F.col("doc_id").isNotNull()).select("doc_id", F.xxhash64("text").alias("digest"), "text")
 
@@ -79,31 +79,32 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, gram: int = GRAM) ->
 
     packed = stored(docs.sparkSession, map_rows(
         as_bytes.join(wanted, ["doc_id", "digest"]), pack,
-        "doc_id long, digest long, minimiser long, start long, n long, words binary").withColumn("id", F.md5("words")), "super-kmers")
-    strings = packed.groupBy("minimiser", "id", "words").agg(F.min("doc_id").alias("first"))
+        "doc_id long, digest long, minimiser long, start long, n long, words binary").withColumn("id", F.xxhash64("words")), "super-kmers")
+    string = ["minimiser", "id"]
+    strings = packed.groupBy(string).agg(F.min("doc_id").alias("first"))
+    # Where all strings of a bucket are equal, they share all their windows and need no unpacking.
+    mixed = strings.groupBy("minimiser").agg(F.min("id").alias("a"), F.max("id").alias("b")).filter("a < b").select("minimiser")
+    mixed = packed.join(mixed, "minimiser").groupBy(*string, "words").agg(F.min("doc_id").alias("first"))
 
     def unpack():
         memos = word_memo(1), word_memo(2)
 
         def convert(batch):
-            ids, firsts, bits, windows = [], [], [], []
-            for key, first, words in zip(*(batch[k].to_pylist() for k in ("id", "first", "words")), strict=True):
-                words = words.split()
-                both = np.stack([window_hashes(word_hashes(words, m), window) for m in memos], axis=1)
-                ids += [key] * len(both)
-                firsts += [first] * len(both)
-                bits += range(len(both))
-                windows += [row.tobytes() for row in both]
-            return {"id": ids, "first": firsts, "bit": bits, "window": windows}
+            words = [x.split() for x in batch["words"].to_pylist()]
+            low, high = ([window_hashes(word_hashes(x, memo), window).view(np.int64) for x in words] for memo in memos)
+            sizes = [len(x) for x in low]
+            return {k: np.repeat(batch[k].to_numpy(), sizes) for k in ("minimiser", "id", "first")} | {
+                "bit": np.concatenate([np.arange(n) for n in sizes]), "low": np.concatenate(low), "high": np.concatenate(high)}
         return convert
 
-    windows = stored(docs.sparkSession, map_rows(strings.select("id", "first", "words"), unpack,
-                                                 "id string, first long, bit int, window binary"), "windows")
-    earliest = windows.groupBy("window").agg(F.min("first").alias("earliest"))
-    masks = (windows.join(earliest, "window").filter("earliest < first").groupBy("id")
+    windows = stored(docs.sparkSession, map_rows(
+        mixed.select(*string, "first", "words"), unpack,
+        "minimiser long, id long, first long, bit int, low long, high long"), "windows")
+    earliest = windows.groupBy("low", "high").agg(F.min("first").alias("earliest"))
+    masks = (windows.join(earliest, ["low", "high"]).filter("earliest < first").groupBy(string)
              .agg(F.expr("bit_or(shiftleft(1L, bit))").alias("earlier")))
     every = F.expr("shiftleft(1L, cast(n as int)) - 1")
-    return (packed.select("doc_id", "digest", "id", "start", "n").join(strings.select("id", "first"), "id").join(masks, "id", "left")
+    return (packed.select("doc_id", "digest", *string, "start", "n").join(strings, string).join(masks, string, "left")
             .withColumn("mask", F.when(F.col("doc_id") > F.col("first"), every).otherwise(F.col("earlier")))
             .filter("mask != 0").groupBy("doc_id", "digest").agg(F.collect_list(F.struct("start", "mask")).alias("runs")))
 
