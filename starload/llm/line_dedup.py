@@ -11,7 +11,8 @@ MIN_WORDS = 5
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc_id``, ``digest``, ``runs``: line runs of each text that also stand earlier in the corpus.
 
-    Runs are given by their first and last line, from 0. Only lines with words count. The ids
+    Runs are given by their first and last line, from 0. Only lines with words count; blank lines
+    after a run belong to it. The ids
     of runs come from prefix doubling: a line's id names one line, and the ids of two neighbouring runs of
     2^k lines name the run of 2^(k+1). Suffixes with equal ids form the intervals of the
     suffix array whose common prefix has that length; an interval's first suffix is the
@@ -53,7 +54,7 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     back = F.transform(at, lambda i: F.struct((i - length(i, -1) + 1).alias("start"), length(i, -1).alias("n")))
     spans = F.filter(F.array_union(ahead, back), lambda s: s["n"].isNotNull())
     named = F.transform(spans, lambda s: F.struct(
-        F.get("line", s["start"]).alias("first_line"), F.get("line", s["start"] + s["n"] - 1).alias("last_line"),
+        F.get("line", s["start"]).alias("first_line"), _last_line(s["start"] + s["n"]).alias("last_line"),
         name(s["start"], s["n"]).alias("run")))
     runs = rows.select("doc_id", "digest", F.explode(named).alias("s")).select("doc_id", "digest", "s.*")
     place = F.struct("doc_id", "digest", "first_line")
@@ -62,6 +63,11 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             .groupBy("doc_id", "digest").agg(F.collect_set(F.struct("first_line", "last_line")).alias("runs")))
 
 
+def _last_line(following: Column) -> Column:
+    """The line before the next one with words; the last one with words at the end of the text."""
+    return F.coalesce(F.get("line", following) - 1, F.get("line", following - 1))
+
+
 def _doubled(ids: Column, half: int) -> Column:
     """Ids of runs twice as long as the runs of ``half`` lines that ``ids`` name."""
     return F.transform(ids, lambda x, at: F.md5(F.concat(x, F.coalesce(F.get(ids, at + half), F.lit(""))).cast("binary")))
@@ -76,7 +82,7 @@ def delete_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     """``docs`` with ``text`` without later copies of repeated line runs, and ``n_deleted``, the lines deleted.
 
     The earliest copy stays: that of the smallest ``doc_id``, then the first in its text.
-    Lines compare exactly; blank lines within a deleted run go with it. A null text stays null and
+    Lines compare exactly; blank lines within and after a deleted run go with it. A null text stays null and
     an empty one empty. Rows without an id count as earliest; rows that repeat both id and text are one document, and each
     of them is returned with the same result. All other columns stay as they are; an earlier ``n_deleted`` is replaced.
     """
