@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.llm.components import connected_components
@@ -69,31 +69,43 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("data"))
     common = spark.sparkContext.broadcast(common_shingles(texts))  # bounded, see common_shingles
 
+    def describe():
+        memo = word_memo()
+
+        def convert(batch):
+            data = batch["data"].to_pylist()
+            return {"doc_id": batch["doc_id"], "n": [len(shingle_set(d, memo)) for d in data],
+                    "key": [xxhash.xxh3_128_digest(b" ".join(d.lower().split())) for d in data]}
+        return convert
+
+    sizes = stored(spark, map_rows(texts, describe, "doc_id long, n long, key binary"), "shingle-counts")
+    groups = sizes.filter("n > 0").groupBy("key").agg(F.min("doc_id").alias("node"), F.first("n").alias("n"))
+    nodes = groups.groupBy("node").agg(F.min("n").alias("n"))
+
     def prefixes():
         memo = word_memo()
 
         def convert(batch):
-            n, keys, found = [], [], []
+            found, late = [], []
             for data in batch["data"].to_pylist():
                 shingles = shingle_set(data, memo)
-                keys.append(xxhash.xxh3_128_digest(b" ".join(data.lower().split())))
-                n.append(len(shingles))
                 size = len(shingles) - (PERCENT * len(shingles) + 99) // 100 + len(shingles) // _EXTRA + 1
-                late = np.isin(shingles, common.value, assume_unique=True) if len(common.value) else np.zeros(len(shingles), bool)
-                found.append(np.concatenate([shingles[~late], shingles[late]])[:size].view(np.int64))
-            return {"doc_id": batch["doc_id"], "n": n, "key": keys, "prefix": found}
+                is_common = np.isin(shingles, common.value, assume_unique=True)
+                found.append(np.concatenate([shingles[~is_common], shingles[is_common]])[:size].view(np.int64))
+                late.append(np.arange(len(found[-1])) >= len(shingles) - is_common.sum())
+            return {"node": np.repeat(batch["doc_id"].to_numpy(), [len(x) for x in found]),
+                    "shingle": np.concatenate(found), "common": np.concatenate(late)}
         return convert
 
-    prefix = stored(spark, map_rows(texts, prefixes, "doc_id long, n long, key binary, prefix array<long>"), "prefixes")
-    groups = prefix.filter("n > 0").groupBy("key").agg(F.min("doc_id").alias("node"))
-    shingles = prefix.select("doc_id", "n", "key", F.explode("prefix").alias("shingle"))
-    shared = shingles.groupBy("shingle").agg(F.count("*").alias("texts")).filter("texts > 1").select("shingle")
-    postings = shingles.join(shared, "shingle").join(groups, "key").filter("doc_id = node").select("shingle", "node", "n").distinct()
-    postings = stored(spark, postings, "postings")
-    links = _links(docs, postings)
-    same_id = prefix.filter("n > 0").join(groups, "key").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
-    components = connected_components(links.unionByName(same_id))
-    return prefix.join(components, prefix["doc_id"] == components["node"], "left").select(
+    shingles = map_rows(texts.filter("doc_id is not null"), prefixes, "node long, shingle long, common boolean")
+    # Common shingles are known to be shared. The others have few texts each, so they can be counted where they meet.
+    texts_with = F.count("*").over(Window.partitionBy("shingle"))
+    rare = shingles.filter("not common").drop("common").withColumn("texts", texts_with).filter("texts > 1").drop("texts")
+    postings = rare.unionByName(shingles.filter("common").drop("common")).join(nodes, "node")
+    links = _links(docs, stored(spark, postings, "postings"))
+    same_words = sizes.filter("n > 0").join(groups.drop("n"), "key").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
+    components = connected_components(links.unionByName(same_words))
+    return sizes.join(components, sizes["doc_id"] == components["node"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
 
 
@@ -123,40 +135,42 @@ def _links(docs: DataFrame, postings: DataFrame) -> DataFrame:
         "doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("data"))
     texts = stored(spark, map_rows(texts, sets, "node long, shingles binary"), "shingle-sets")
 
-    left, right = postings.alias("x"), postings.alias("y")
-    links = stored(spark, _similar(_pairs(left, right, F.lit(0), "texts <= " + str(BLOCK)), texts), "links")
-    open_postings = postings.filter(F.col("texts") > BLOCK)
+    links = stored(spark, _similar(_pairs(few := postings.filter(F.col("texts") <= BLOCK), few, F.lit(0), 1), texts), "links")
     for attempt in range(1, ROUNDS + 2):
         joined = connected_components(links)
-        open_postings = open_postings.select("shingle", "node", "n", "texts").join(joined, "node", "left").withColumn(
-            "component", F.coalesce("component", "node"))
-        apart = open_postings.groupBy("shingle").agg(
+        placed = postings.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        apart = placed.filter(F.col("texts") > BLOCK).groupBy("shingle").agg(
             F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("shingle")
-        open_postings = stored(spark, open_postings.join(apart, "shingle"), "open-postings")
-        if open_postings.isEmpty():
+        apart = stored(spark, placed.join(apart, "shingle"), "apart")
+        if apart.isEmpty():
             break
         if attempt <= ROUNDS:
-            block = F.pmod(F.xxhash64("node", F.lit(attempt)), F.ceil(F.col("texts") / BLOCK))
-            found = _pairs(open_postings, open_postings, block, "true")
+            # Blocks come in powers of two, so that two texts of one block meet in most of the shingles they share.
+            blocks = F.pow(2, F.ceil(F.log2(F.col("texts") / BLOCK))).cast("long")
+            found = _pairs(apart, apart, F.pmod(F.xxhash64("node", F.lit(attempt)), blocks), _matches(F.least("x.n", "y.n")))
         else:
-            sizes = open_postings.groupBy("shingle", "component").count()
+            # Pairs that share a shingle of few texts are decided, so all that the others share is still here.
+            sizes = apart.groupBy("shingle", "component").count()
             main = sizes.groupBy("shingle").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
-            outside = open_postings.join(main, "shingle").filter("component != main").drop("main")
-            found = _pairs(outside, open_postings, F.lit(0), "true")
+            outside = apart.join(main, "shingle").filter("component != main").drop("main")
+            found = _pairs(outside, apart, F.lit(0), _matches(F.least("x.n", "y.n")))
         links = stored(spark, links.unionByName(_similar(found, texts)), "links")
     return links
 
 
-def _pairs(left: DataFrame, right: DataFrame, block: Column, which: str) -> DataFrame:
-    """Distinct pairs of texts that share a shingle and block and are not connected yet."""
+def _pairs(left: DataFrame, right: DataFrame, block: Column, matches: Column | int) -> DataFrame:
+    """Pairs of texts, not connected yet, that share enough shingles within their block."""
     grouped = "component" in left.columns
-    columns = ["shingle", "node", "n", *(["component"] if grouped else [])]
-    x = left.filter(which).select(*columns, block.alias("block")).alias("x")
-    y = right.filter(which).select(*columns, block.alias("block")).alias("y")
+    columns = ["shingle", "node", "n", *(["component"] if grouped else []), "texts"]
+    x, y = (side.select(*columns, block.alias("block")).alias(name) for side, name in ((left, "x"), (right, "y")))
     apart = F.col("x.component") != F.col("y.component") if grouped else F.col("x.node") < F.col("y.node")
     alike = F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * PERCENT
-    return x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.block") == F.col("y.block")) & apart & alike).select(
-        F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+    met = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.block") == F.col("y.block")) & apart & alike)
+    # A pair may meet from either side, but not more often than twice in a shingle.
+    sides = met.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.lit(matches).alias("least") if isinstance(
+        matches, int) else matches.alias("least")).groupBy("a", "b").agg(F.count("*").alias("shared"), F.first("least").alias("least"))
+    return sides.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(
+        F.sum("shared").alias("shared"), F.first("least").alias("least")).filter("shared >= least").select("a", "b")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
