@@ -22,9 +22,9 @@ MONEY_COLUMNS = ["order_amount", "product_price"]
 TIME_COLUMN = "order_datetime_utc"
 TEXT_WIDTHS = model.CHANGE_WIDTHS
 
-INTEGER_TEXT = r"^-?[0-9]+$"
-MONEY_TEXT = r"^-?[0-9]+(\.[0-9]{1,4})?$"
-TIME_TEXT = r"^([0-9]{2})-([0-9]{2})-([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+MONEY_TEXT = r"^-?[0-9]+(\.[0-9]{1,4})?\z"
+TIME_TEXT = r"^([0-9]{2})-([0-9]{2})-([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 
 # Order in which quarantine reasons are listed.
 REASONS = ["missing_order", "bad_number", "bad_time", "too_wide", "repeated_order"]
@@ -32,11 +32,11 @@ REASONS = ["missing_order", "bad_number", "bad_time", "too_wide", "repeated_orde
 
 def _blank_to_null(c: str) -> Column:
     """Text stays as given, except an empty or all-blank value is missing."""
-    return F.when(F.col(c).rlike("^ *$"), F.lit(None)).otherwise(F.col(c))
+    return F.when(F.col(c).rlike(r"^ *\z"), F.lit(None)).otherwise(F.col(c))
 
 
 def _trimmed(c: str) -> Column:
-    t = F.regexp_replace(F.col(c), "^ +| +$", "")
+    t = F.regexp_replace(F.col(c), r"^ +| +\z", "")
     return F.when(t == "", F.lit(None)).otherwise(t)
 
 

@@ -217,7 +217,7 @@ class Warehouse:
 
         Invalid batches are rejected whole (see ``validate_batches``).
         ``upto_batch`` applies only batches up to that id; ``reapply_last``
-        applies the last accepted batch again even though it is done;
+        applies the last batch that is done once more, and no other;
         ``batches_per_commit`` (or ``commits``, a number of roughly equal
         commits) splits the work into several commits, applied in order.
         ``fail_after`` names a step (one of ``FAIL_POINTS``) after which the
@@ -230,17 +230,15 @@ class Warehouse:
         if upto_batch is not None:
             feed = feed.filter(F.col("batch_id") <= F.lit(upto_batch))
         done = self.done_batches()
-        # Only batches not yet applied are validated, so a load costs what is
-        # new, not the whole history of the feed. Reapplying the last batch
-        # needs to know which accepted batch is last, so it validates all.
-        candidates = feed if reapply_last else feed.join(done, "batch_id", "left_anti")
-        validation = B.validate_batches(candidates).checkpoint(eager=True)
-        accepted = B.accepted_batch_ids(validation)
+        # Only batches to apply are validated, so a load costs what is new, not
+        # the whole history of the feed.
         if reapply_last:
-            last = max_value(accepted, "batch_id", default=-1)
-            pending = accepted.filter(F.col("batch_id") == F.lit(last))
+            candidates = feed.filter(F.col("batch_id") == F.lit(max_value(done, "batch_id", default=-1)))
         else:
-            pending = accepted
+            candidates = feed.join(done, "batch_id", "left_anti")
+        validation = B.validate_batches(candidates).checkpoint(eager=True)
+        pending = B.accepted_batch_ids(validation)
+        if not reapply_last:
             # One small aggregation: the oldest pending batch against the newest applied one.
             bounds = (pending.select(F.col("batch_id").alias("p"), F.lit(None).cast("bigint").alias("d"))
                       .unionByName(done.select(F.lit(None).cast("bigint").alias("p"),

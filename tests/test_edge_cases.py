@@ -15,6 +15,7 @@ from starload.operators import dimensions as D
 from starload.operators.checks import (
     check_change_domains, check_fact_foreign_keys, check_warehouse_domains)
 from starload.operators.reports import star_report
+from starload.operators.staging import parse_lines, quarantined_rows
 from starload.plans.warehouse import InjectedFailure, OutOfOrderBatch, Warehouse
 
 
@@ -175,6 +176,23 @@ def test_empty_and_repeated_last_batch_change_nothing(spark):
             sorted(map(tuple, wh.table(table, before).collect()), key=repr)
 
 
+def test_reapplying_the_last_batch_leaves_pending_ones_for_the_next_load(spark):
+    wh = new_warehouse(spark)
+    rows = [change(batch, batch, customer_id=7, name="Ann", address=ADDRESS_A) for batch in range(1, 5)]
+    wh.load(feed(spark, rows), upto_batch=2)
+    assert wh.load(feed(spark, rows), reapply_last=True).batches == 1
+    assert wh.table("fact").count() == 2
+    assert wh.load(feed(spark, rows)).batches == 2
+    assert wh.table("fact").count() == 4
+
+
+def test_landing_values_with_a_line_break_are_bad(spark):
+    # Made up for this test: every value ends in a line break that does not belong to it.
+    line = ("a.csv", 1, "7\n", "Ann", "x", "y", "z", "w", "5", "01-02-2020 10:00:00\n", "2\n", "9", "Pen", "1", dt.datetime(2020, 1, 4))
+    parsed = parse_lines(spark.createDataFrame([line], model.RAW_CHANGE_LINES))
+    assert [r["reasons"] for r in quarantined_rows(parsed).collect()] == [["bad_number", "bad_time"]]
+
+
 def test_failed_load_stays_invisible_and_retries_cleanly(spark):
     wh = new_warehouse(spark)
     first = [change(1, 1, customer_id=7, name="Ann", address=ADDRESS_A, time="01-01-2020 10:00:00")]
