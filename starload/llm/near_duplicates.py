@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.llm.components import connected_components
-from starload.llm.text import map_rows, stored, window_hashes, word_hashes, word_memo
+from starload.llm.text import among, distinct, hashes_of_words, map_rows, stored, window_hashes
 
 WORDS = 5
 #: Two texts link when their shingles' Jaccard similarity is at least this many percent.
@@ -18,9 +18,9 @@ BLOCK = 24  # documents that are compared with each other at once
 ROUNDS = 4
 
 
-def shingle_set(data: bytes, memo) -> np.ndarray:
+def shingle_set(data: bytes) -> np.ndarray:
     """Distinct five-word shingles as ascending hashes; a shorter text is one shingle."""
-    return np.unique(window_hashes(word_hashes(data.lower().split(), memo), WORDS))
+    return distinct(window_hashes(hashes_of_words(data, any_case=True), WORDS))
 
 
 def _matches(n: Column) -> Column:
@@ -35,10 +35,8 @@ def common_shingles(texts: DataFrame, share: float = 1e-3) -> np.ndarray:
     some batch. There are at most 1/share times as many as an average text has.
     """
     def rows():
-        memo = word_memo()
-
         def convert(batch):
-            found = [shingle_set(data, memo) for data in batch["data"].to_pylist()]
+            found = [shingle_set(data) for data in batch["data"].to_pylist()]
             shingles, counts = np.unique(np.concatenate(found), return_counts=True)
             often = counts >= max(3, 2 * share * len(found))
             return {"shingle": shingles[often].view(np.int64), "n": counts[often], "of": np.full(often.sum(), len(found))}
@@ -70,11 +68,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     common = spark.sparkContext.broadcast(common_shingles(texts))  # bounded, see common_shingles
 
     def describe():
-        memo = word_memo()
-
         def convert(batch):
             data = batch["data"].to_pylist()
-            return {"doc_id": batch["doc_id"], "n": [len(shingle_set(d, memo)) for d in data],
+            return {"doc_id": batch["doc_id"], "n": [len(shingle_set(d)) for d in data],
                     "key": [xxhash.xxh3_128_digest(b" ".join(d.lower().split())) for d in data]}
         return convert
 
@@ -83,21 +79,20 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     nodes = groups.groupBy("node").agg(F.min("n").alias("n"))
 
     def prefixes():
-        memo = word_memo()
-
         def convert(batch):
             found, late = [], []
             for data in batch["data"].to_pylist():
-                shingles = shingle_set(data, memo)
+                shingles = shingle_set(data)
                 size = len(shingles) - (PERCENT * len(shingles) + 99) // 100 + len(shingles) // _EXTRA + 1
-                is_common = np.isin(shingles, common.value, assume_unique=True)
+                is_common = among(shingles, common.value)
                 found.append(np.concatenate([shingles[~is_common], shingles[is_common]])[:size].view(np.int64))
                 late.append(np.arange(len(found[-1])) >= len(shingles) - is_common.sum())
             return {"node": np.repeat(batch["doc_id"].to_numpy(), [len(x) for x in found]),
                     "shingle": np.concatenate(found), "common": np.concatenate(late)}
         return convert
 
-    shingles = map_rows(texts.filter("doc_id is not null"), prefixes, "node long, shingle long, common boolean")
+    shingles = stored(spark, map_rows(
+        texts.filter("doc_id is not null"), prefixes, "node long, shingle long, common boolean"), "prefixes")
     # Common shingles are known to be shared. The others have few texts each, so they can be counted where they meet.
     texts_with = F.count("*").over(Window.partitionBy("shingle"))
     rare = shingles.filter("not common").drop("common").withColumn("texts", texts_with).filter("texts > 1").drop("texts")
@@ -125,10 +120,8 @@ def _links(docs: DataFrame, postings: DataFrame) -> DataFrame:
     postings = stored(spark, postings.join(enough, "node"), "postings")
 
     def sets():
-        memo = word_memo()
-
         def convert(batch):
-            return {"node": batch["doc_id"], "shingles": [shingle_set(d, memo).tobytes() for d in batch["data"].to_pylist()]}
+            return {"node": batch["doc_id"], "shingles": [shingle_set(d).tobytes() for d in batch["data"].to_pylist()]}
         return convert
 
     texts = docs.join(postings.select(F.col("node").alias("doc_id")).distinct(), "doc_id").select(
@@ -154,7 +147,9 @@ def _links(docs: DataFrame, postings: DataFrame) -> DataFrame:
             main = sizes.groupBy("shingle").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
             outside = apart.join(main, "shingle").filter("component != main").drop("main")
             found = _pairs(outside, apart, F.lit(0), _matches(F.least("x.n", "y.n")))
-        links = stored(spark, links.unionByName(_similar(found, texts)), "links")
+        # One edge from each text to its component stands for all earlier links.
+        known = joined.filter("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))
+        links = stored(spark, known.unionByName(_similar(found, texts)), "links")
     return links
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +42,68 @@ def word_memo(seed: int = 0) -> Memo:
     return Memo(lambda word: xxhash.xxh3_64_intdigest(word, seed))
 
 
+def hashes_of_words(data: bytes, any_case: bool = False) -> np.ndarray:
+    """64-bit hash of every word that ASCII white space separates, for a whole text at once.
+
+    ``any_case`` treats A-Z as a-z. The hashes differ from those of ``word_hashes``.
+    """
+    pieces, start = [np.zeros(0, np.uint64)], 0
+    while start < len(data):
+        gap = _GAP.search(data, start + _PIECE)  # long texts are cut between words
+        end = gap.start() if gap else len(data)
+        pieces.append(_hash_piece(np.frombuffer(data, np.uint8, end - start, start), any_case))
+        start = end
+    return np.concatenate(pieces)
+
+
+def _hash_piece(data: np.ndarray, any_case: bool) -> np.ndarray:
+    """A word's hash is the polynomial of its bytes, taken from running sums over the text."""
+    inside = np.zeros(len(data) + 2, bool)
+    inside[1:-1] = _IN_WORD[data]
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    powers, inverse = _powers(1 << max(16, len(data).bit_length()))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((_ANY_CASE if any_case else _CODES)[data] * powers[:len(data)], out=sums[1:])
+    return _mixed((sums[ends] - sums[starts]) * inverse[starts])
+
+
+@lru_cache(maxsize=2)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the hash base and of its inverse modulo 2**64."""
+    one = np.ones(1, np.uint64)
+    return tuple(np.concatenate([one, np.cumprod(np.full(n - 1, base, np.uint64))])
+                 for base in (int(_BASE), pow(int(_BASE), -1, 1 << 64)))
+
+
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    hashes ^= hashes >> np.uint64(31)
+    hashes *= _MIX
+    hashes ^= hashes >> np.uint64(29)
+    return hashes
+
+
+#: A random-looking number for every byte; the second table gives A-Z those of a-z.
+_CODES = _mixed(np.arange(1, 257, dtype=np.uint64) * _BASE)
+_ANY_CASE = _CODES[np.frombuffer(bytes(range(256)).lower(), np.uint8)]
+_IN_WORD = np.array([not bytes([b]).isspace() for b in range(256)])
+_GAP = re.compile(rb"\s")
+_PIECE = 1 << 20
+
+
+def distinct(hashes: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order."""
+    hashes = np.sort(hashes)
+    return hashes[np.concatenate([[True], hashes[1:] != hashes[:-1]])] if len(hashes) else hashes
+
+
+def among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
+    """Which values occur in a table of ascending ones."""
+    if not len(ascending):
+        return np.zeros(len(values), bool)
+    return ascending[np.minimum(np.searchsorted(ascending, values), len(ascending) - 1)] == values
+
+
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hash of every run of ``size`` consecutive words; the whole sequence if it is shorter."""
     size = min(size, len(hashes))
@@ -49,10 +113,7 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     for j in range(size):
         out *= _BASE
         out += hashes[j:j + len(out)]
-    out ^= out >> np.uint64(31)
-    out *= _MIX
-    out ^= out >> np.uint64(29)
-    return out
+    return _mixed(out)
 
 
 def map_rows(df: DataFrame, rows: Callable[[], Callable[[dict], dict | None]], schema: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from itertools import combinations
 
 from starload.llm import decontaminate, line_dedup, near_duplicates, substring_dedup
+from starload.llm.text import hashes_of_words
 
 from .conftest import passage
 
@@ -69,6 +70,14 @@ def test_near_duplicate_groups_match_brute_force(corpus):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == _groups(texts)
 
 
+def test_word_hashes_tell_words_apart_wherever_they_stand():
+    words = (passage(8, 200_000) + " ab ba Ab a b").encode().split()  # longer than one piece
+    hashes = hashes_of_words(b"\t " + b" \n".join(words) + b" ")
+    assert len(hashes) == len(words) and len(set(zip(words, hashes.tolist()))) == len(set(words)) == len(set(hashes.tolist()))
+    assert hashes_of_words(b"AB cd", any_case=True).tolist() == hashes_of_words(b" ab\r\ncd").tolist()
+    assert len(hashes_of_words(b"")) == len(hashes_of_words(b" \n")) == 0
+
+
 def test_one_document_of_each_group_stays(corpus):
     text = passage(5, 90)
     kept = near_duplicates.keep_one_of_each_group(corpus({3: text, 4: text + " more", 5: passage(6, 90), 6: "", 7: ""}))
