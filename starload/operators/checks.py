@@ -79,7 +79,7 @@ def check_fact_foreign_keys(fact: DataFrame, customer: DataFrame, date: DataFram
     parts = []
     for dim_name, dim, key in [("customer", customer, "customer_key"), ("date", date, "date_key"),
                                ("product", product, "product_key")]:
-        known = dim.select(F.col(key).alias("_k")).filter(F.col("_k").isNotNull()).distinct()
+        known = dim.select(F.col(key).alias("_k")).filter(F.col("_k").isNotNull())
         orphans = fact.join(known, fact[key] == known["_k"], "left_anti")
         parts.append(orphans.select("order_number", F.lit(dim_name).alias("dimension"),
                                     F.col(key).alias("missing_key")))

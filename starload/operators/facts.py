@@ -16,28 +16,27 @@ from pyspark.sql import functions as F
 
 from starload import model
 from starload.functions.columns import (
-    any_differs, coalesce_zero_key, coalesce_zero_money, xml_payload)
-from starload.operators.skew import hot_keys, skew_safe_left_lookup
+    any_differs, coalesce_zero_key, coalesce_zero_money, null_safe_key_match, xml_payload)
 
 FACT_VALUES = ["customer_key", "date_key", "datetime_utc", "product_key", "amount"]
 
 
 def _lookup_member(rows: DataFrame, dim: DataFrame, row_keys: list[str], dim_keys: list[str],
-                   key_col: str, out_col: str, detect_hot: bool,
-                   total: int | None = None) -> DataFrame:
-    """Add ``out_col`` = the dimension key whose version key equals the row's.
+                   key: str) -> DataFrame:
+    """Add ``key``: the dimension key whose version key equals the row's.
 
     Rows without a business key (the first of ``row_keys``) skip the join and
-    get key 0; they would otherwise all meet in one shuffle partition.
+    get key 0; they would otherwise all meet in one shuffle partition. Keys with
+    many rows are left to Spark's adaptive execution, which splits them.
     """
     renamed = dim.filter(F.col(dim_keys[0]).isNotNull()).select(
-        F.col(key_col).alias(out_col), *[F.col(c).alias(f"_d_{c}") for c in dim_keys])
+        F.col(key), *[F.col(c).alias(f"_d_{c}") for c in dim_keys])
     with_id = rows.filter(F.col(row_keys[0]).isNotNull())
     without = rows.filter(F.col(row_keys[0]).isNull()).withColumn(
-        out_col, F.lit(model.UNKNOWN_KEY).cast("bigint"))
-    hot = hot_keys(with_id.select(*row_keys), row_keys, total=total) if detect_hot else None
-    joined = skew_safe_left_lookup(with_id, renamed, row_keys, [f"_d_{c}" for c in dim_keys], hot)
-    joined = joined.drop(*[f"_d_{c}" for c in dim_keys]).withColumn(out_col, coalesce_zero_key(out_col))
+        key, F.lit(model.UNKNOWN_KEY).cast("bigint"))
+    same = null_safe_key_match([with_id[c] for c in row_keys], [renamed[f"_d_{c}"] for c in dim_keys])
+    joined = with_id.join(renamed, same, "left").drop(
+        *[f"_d_{c}" for c in dim_keys]).withColumn(key, coalesce_zero_key(key))
     return joined.unionByName(without)
 
 
@@ -50,14 +49,12 @@ def date_keys(dim_date: DataFrame) -> DataFrame:
             .agg(F.min("date_key").alias("_date_key")))
 
 
-def resolve_keys(staged: DataFrame, customers: DataFrame, dates: DataFrame, products: DataFrame,
-                 detect_hot: bool = True, total: int | None = None) -> DataFrame:
+def resolve_keys(staged: DataFrame, customers: DataFrame, dates: DataFrame, products: DataFrame) -> DataFrame:
     """Swap natural keys for surrogate keys, defaulting to the unknown member.
 
     ``staged`` carries the change columns plus ``staged_time`` and
     ``order_date``. The result keeps ``batch_id`` (when present) and
-    ``order_number`` and adds the five fact values. ``total`` is the row
-    count of ``staged`` when known; it bounds the hot-key search.
+    ``order_number`` and adds the five fact values.
     """
     keep = [c for c in ["batch_id"] if c in staged.columns] + [
         "order_number", "customer_id", "customer_address_line1", "customer_postal_code",
@@ -66,9 +63,9 @@ def resolve_keys(staged: DataFrame, customers: DataFrame, dates: DataFrame, prod
     rows = _lookup_member(rows, customers,
                           ["customer_id", "customer_address_line1", "customer_postal_code"],
                           ["customer_id", "address_line1", "postal_code"],
-                          "customer_key", "customer_key", detect_hot, total)
+                          "customer_key")
     rows = _lookup_member(rows, products, ["product_id", "product_price"],
-                          ["product_id", "price"], "product_key", "product_key", detect_hot, total)
+                          ["product_id", "price"], "product_key")
     rows = rows.join(F.broadcast(date_keys(dates)),
                      rows["order_date"] == F.col("date"), "left").drop("date")
     lead = [c for c in ["batch_id"] if c in staged.columns]

@@ -1,67 +1,56 @@
-"""Hot keys take the broadcast path with unchanged results; plans stay on the JVM."""
+"""Hot keys are split; plans stay on the JVM and read only what they need."""
 
 from __future__ import annotations
 
-import tempfile
+from pyspark.sql import functions as F
 
-from feeds import ADDRESS_A, ADDRESS_B, change, feed
 from starload import model
 from starload.jobs import feed as feed_jobs
 from starload.operators import batches as B
+from starload.operators import checks as C
 from starload.operators import facts as FT
 from starload.operators import reports as R
-from starload.operators import skew
-from starload.plans.warehouse import Warehouse
 from starload.sources import tables
 
 PYTHON_OR_PAIRS = ["BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin",
                    "CartesianProduct"]
 
 
-def skewed_rows():
-    """A third of the orders come from one customer address and one product."""
-    rows = []
-    for i in range(1, 301):
-        hot = i % 3 == 0
-        rows.append(change(1 + i % 4, i, customer_id=1 if hot else i,
-                           name="Reseller" if hot else f"c{i}",
-                           address=ADDRESS_A if hot or i % 2 else ADDRESS_B,
-                           time=f"01-{1 + i % 28:02d}-2021 10:00:00", amount=str(i),
-                           product_id=5 if hot else 100 + i % 7, description="Item",
-                           price="9.99" if hot else str(i % 5)))
-    rows.append(change(5, 1000))
-    return rows
-
-
-def load_with_threshold(spark, min_rows, monkeypatch):
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", min_rows)
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 10)
-    wh = Warehouse.create(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/wh")
-    wh.load(feed(spark, skewed_rows()))
-    return {t: sorted(map(tuple, wh.table(t).collect()), key=repr)
-            for t in ["customer", "product", "date", "fact"]}
-
-
-def test_hot_key_path_gives_the_same_warehouse(spark, monkeypatch):
-    split = load_with_threshold(spark, 1, monkeypatch)
-    plain = load_with_threshold(spark, 10 ** 12, monkeypatch)
-    assert split == plain
-
-
-def test_hot_keys_are_bounded_and_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
-    rows = B.stage_times(feed(spark, skewed_rows()))
-    keys = ["customer_id", "customer_address_line1", "customer_postal_code"]
-    hot = skew.hot_keys(rows.filter("customer_id IS NOT NULL").select(*keys), keys, max_hot=10)
-    assert [r["customer_id"] for r in hot.collect()] == [1]
-    customers = spark.createDataFrame(
-        [(0, None, None, None, None, None, None), (1, 1, "Reseller", *ADDRESS_A)],
-        model.DIM_CUSTOMER)
-    dates = spark.createDataFrame([(0, None, None, None, None, None)], model.DIM_DATE)
-    products = spark.createDataFrame([(0, None, None, None)], model.DIM_PRODUCT)
-    plan = FT.resolve_keys(rows, customers, dates, products)._jdf.queryExecution() \
-        .executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
+def test_hot_keys_are_split_in_key_lookups_and_foreign_key_checks(spark):
+    """A third of the orders come from one customer; the other customers have a few each."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    customer = F.when(F.col("id") % 3 == 0, 1).otherwise(2 + F.col("id") % 5000)
+    orders = spark.range(0, 60_000, 1, 8).select(
+        F.col("id").alias("order_number"), customer.cast("int").alias("customer_id"),
+        F.lit("1 Main St").alias("customer_address_line1"), F.lit("10001").alias("customer_postal_code"),
+        F.lit(None).cast("int").alias("product_id"), F.lit(None).cast("decimal(19,4)").alias("product_price"),
+        F.lit(None).cast("timestamp_ntz").alias("staged_time"), F.lit(None).cast("date").alias("order_date"),
+        F.lit(1).cast("decimal(19,4)").alias("order_amount"))
+    customers = spark.range(1, 5002).select(
+        F.col("id").alias("customer_key"), F.col("id").cast("int").alias("customer_id"),
+        F.lit("1 Main St").alias("address_line1"), F.lit("10001").alias("postal_code"))
+    dates = spark.createDataFrame([], model.DIM_DATE)
+    products = spark.createDataFrame([], model.DIM_PRODUCT)
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        resolved = FT.resolve_keys(orders, customers, dates, products)
+        assert resolved.filter("customer_key = 1").count() == 20_000
+        resolved.collect()
+        assert "skew=true" in executed(resolved)
+        facts = orders.select("order_number", F.col("customer_id").cast("long").alias("customer_key"),
+                              F.lit(None).cast("long").alias("date_key"), F.lit(None).cast("long").alias("product_key"))
+        orphans = C.check_fact_foreign_keys(facts, customers.filter("customer_key > 1"), dates, products)
+        assert len([r for r in orphans.collect() if r.dimension == "customer"]) == 20_000
+        assert "skew=true" in executed(orphans)
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def executed(df) -> str:
@@ -71,12 +60,12 @@ def executed(df) -> str:
 def test_core_plans_have_no_python_or_pair_joins(spark, tiny_dir):
     w = tables.warehouse_tables(spark, tiny_dir)
     rows = B.stage_times(tables.order_changes(spark, tiny_dir))
-    resolved = FT.resolve_keys(rows, w["customer"], w["date"], w["product"], detect_hot=False)
+    resolved = FT.resolve_keys(rows, w["customer"], w["date"], w["product"])
     frames = [
         B.validate_batches(tables.order_changes(spark, tiny_dir)),
         resolved,
         FT.evolve_fact(w["fact"], resolved).fact,
-        R.star_rows(w["fact"], w["customer"], w["date"], w["product"], detect_hot=False),
+        R.star_rows(w["fact"], w["customer"], w["date"], w["product"]),
     ]
     for df in frames:
         plan = executed(df)
