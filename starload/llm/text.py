@@ -17,6 +17,8 @@ MEMO_ENTRIES = 500_000
 #: Odd constants of the polynomial window hash and its final mixing.
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
+#: Spark's setting to delete a query's shuffle files when the query ends.
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class Memo(dict):
@@ -151,11 +153,17 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet below the checkpoint folder and read it back.
 
     The table cuts the lineage: a lost executor costs a re-read, not a recomputation.
+    Shuffle files of the write are of no more use then, and Spark deletes them at once.
     The folder is ``spark.checkpoint.dir`` or, where that is unset, the one given to
     ``setCheckpointDir``; without either, Spark's warehouse folder is used.
     """
     root = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
             or spark.conf.get("spark.sql.warehouse.dir"))
     path = f"{root}/corpus/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    before = spark.conf.get(_SHUFFLE_CLEANUP, None)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP) if before is None else spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
