@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
+import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.broadcast import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.llm.components import connected_components
@@ -14,8 +18,8 @@ WORDS = 5
 #: Two texts link when their shingles' Jaccard similarity is at least this many percent.
 PERCENT = 75
 _EXTRA = 20  # a prefix has one more shingle, and asks for one more match, for so many shingles of the text
-BLOCK = 24  # documents that are compared with each other at once
-ROUNDS = 4
+_BUCKET = 100_000  # shingles that are sorted at once to find the shared ones
+ROUNDS = 2
 
 
 def shingle_set(data: bytes) -> np.ndarray:
@@ -44,7 +48,7 @@ def common_shingles(texts: DataFrame, share: float = 1e-3) -> np.ndarray:
 
     total = texts.count()
     counted = map_rows(texts.select("data"), rows, "shingle long, n long, of long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    found = counted.filter(F.col("n") >= max(BLOCK, share * total)).select("shingle").collect()
+    found = counted.filter(F.col("n") >= max(24, share * total)).select("shingle").collect()
     return np.sort(np.array([r.shingle for r in found], np.int64).view(np.uint64))
 
 
@@ -78,25 +82,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     groups = sizes.filter("n > 0").groupBy("key").agg(F.min("doc_id").alias("node"), F.first("n").alias("n"))
     nodes = groups.groupBy("node").agg(F.min("n").alias("n"))
 
-    def prefixes():
-        def convert(batch):
-            found, late = [], []
-            for data in batch["data"].to_pylist():
-                shingles = shingle_set(data)
-                size = len(shingles) - (PERCENT * len(shingles) + 99) // 100 + len(shingles) // _EXTRA + 1
-                is_common = among(shingles, common.value)
-                found.append(np.concatenate([shingles[~is_common], shingles[is_common]])[:size].view(np.int64))
-                late.append(np.arange(len(found[-1])) >= len(shingles) - is_common.sum())
-            return {"node": np.repeat(batch["doc_id"].to_numpy(), [len(x) for x in found]),
-                    "shingle": np.concatenate(found), "common": np.concatenate(late)}
-        return convert
-
-    shingles = stored(spark, map_rows(
-        texts.filter("doc_id is not null"), prefixes, "node long, shingle long, common boolean"), "prefixes")
-    # Common shingles are known to be shared. The others have few texts each, so they can be counted where they meet.
-    texts_with = F.count("*").over(Window.partitionBy("shingle"))
-    rare = shingles.filter("not common").drop("common").withColumn("texts", texts_with).filter("texts > 1").drop("texts")
-    postings = rare.unionByName(shingles.filter("common").drop("common")).join(nodes, "node")
+    buckets = math.ceil((sizes.agg(F.sum("n")).first()[0] or 1) / _BUCKET)
+    postings = _shared_prefixes(texts.filter("doc_id is not null"), common, buckets).join(nodes, "node")
     links = _links(docs, stored(spark, postings, "postings"))
     same_words = sizes.filter("n > 0").join(groups.drop("n"), "key").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
     components = connected_components(links.unionByName(same_words))
@@ -104,68 +91,123 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
 
 
+def _prefix(data: bytes, common: np.ndarray) -> np.ndarray:
+    """The first shingles of a text, common ones last."""
+    shingles = shingle_set(data)
+    size = len(shingles) - (PERCENT * len(shingles) + 99) // 100 + len(shingles) // _EXTRA + 1
+    is_common = among(shingles, common)
+    return np.concatenate([shingles[~is_common], shingles[is_common]])[:size]
+
+
+def _shared_prefixes(texts: DataFrame, common: Broadcast, buckets: int) -> DataFrame:
+    """``node``, ``shingle`` for the shingles of each text's prefix that other prefixes may have too.
+
+    Most shingles stand in one text alone. They travel packed, many to a row, to the bucket of their hash, which
+    returns those that it finds twice. Common shingles are known to be shared, so any bucket may take them.
+    """
+    def pack():
+        def convert(batch):
+            first: dict[bytes, int] = {}  # equal texts of a batch count once
+            for node, data in zip(batch["doc_id"].to_pylist(), batch["data"].to_pylist(), strict=True):
+                first[data] = min(node, first.get(data, node))
+            found = [_prefix(data, common.value) for data in first]
+            nodes = np.repeat(np.fromiter(first.values(), np.int64, len(first)), [len(x) for x in found])
+            shingles = np.concatenate(found)
+            spread = np.where(among(shingles, common.value), _spread(nodes), shingles)
+            bucket = (spread % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            own, starts = np.unique(bucket[order], return_index=True)
+            return {"bucket": own} | {name: [x.tobytes() for x in np.split(values[order], starts[1:])] if len(own) else []
+                                      for name, values in (("nodes", nodes), ("shingles", shingles))}
+        return convert
+
+    def meet(table: pa.Table) -> pa.Table:
+        nodes, shingles = (np.frombuffer(b"".join(table[name].to_pylist()), kind)
+                           for name, kind in (("nodes", np.int64), ("shingles", np.uint64)))
+        _, at, counts = np.unique(shingles, return_inverse=True, return_counts=True)
+        keep = (counts[at] > 1) | among(shingles, common.value)
+        return pa.table({"node": nodes[keep], "shingle": shingles[keep].view(np.int64)})
+
+    packed = map_rows(texts, pack, "bucket long, nodes binary, shingles binary")
+    return packed.groupBy("bucket").applyInArrow(meet, "node long, shingle long")
+
+
+def _spread(nodes: np.ndarray) -> np.ndarray:
+    return nodes.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(20)
+
+
 def _links(docs: DataFrame, postings: DataFrame) -> DataFrame:
     """Edges ``a``, ``b`` that connect whatever similar texts connect.
 
-    Texts that share a shingle are compared in blocks. A shingle of few texts is one block and done. Others are
-    dealt into new blocks a few times; texts already connected need no further comparison, so a
-    large group of copies takes few. What is then still apart is compared in full.
+    The texts that share a shingle first choose a leader, and each text is compared with the leader that it shares
+    most shingles with. A few rounds with other leaders connect large groups of copies at the cost of one
+    comparison for each text. Whatever then still shares shingles without being connected is compared in full.
     """
     spark = docs.sparkSession
     counts = postings.groupBy("shingle").agg(F.count("*").alias("texts")).filter("texts > 1")
-    postings = postings.join(counts, "shingle")
+    postings = stored(spark, postings.join(counts.select("shingle"), "shingle"), "postings")
     # A similar text has at least three quarters of this one's shingles and asks for as many matches.
     enough = postings.groupBy("node").agg(F.count("*").alias("shared"), F.first("n").alias("n")).filter(
         F.col("shared") >= _matches(F.floor(F.col("n") * PERCENT / 100))).select("node")
-    postings = stored(spark, postings.join(enough, "node"), "postings")
+    placed = postings.join(enough, "node").withColumn("component", F.col("node"))
 
     def sets():
         def convert(batch):
             return {"node": batch["doc_id"], "shingles": [shingle_set(d).tobytes() for d in batch["data"].to_pylist()]}
         return convert
 
-    texts = docs.join(postings.select(F.col("node").alias("doc_id")).distinct(), "doc_id").select(
+    texts = docs.join(enough.withColumnRenamed("node", "doc_id"), "doc_id").select(
         "doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("data"))
     texts = stored(spark, map_rows(texts, sets, "node long, shingles binary"), "shingle-sets")
 
-    links = stored(spark, _similar(_pairs(few := postings.filter(F.col("texts") <= BLOCK), few, F.lit(0), 1), texts), "links")
-    for attempt in range(1, ROUNDS + 2):
-        joined = connected_components(links)
-        placed = postings.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        apart = placed.filter(F.col("texts") > BLOCK).groupBy("shingle").agg(
+    links = spark.createDataFrame([], "a long, b long")
+    for attempt in range(ROUNDS + 1):
+        apart = placed.groupBy("shingle").agg(
             F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("shingle")
-        apart = stored(spark, placed.join(apart, "shingle"), "apart")
-        if apart.isEmpty():
+        placed = stored(spark, placed.join(apart, "shingle"), "apart")
+        if placed.isEmpty():
             break
-        if attempt <= ROUNDS:
-            # Blocks come in powers of two, so that two texts of one block meet in most of the shingles they share.
-            blocks = F.pow(2, F.ceil(F.log2(F.col("texts") / BLOCK))).cast("long")
-            found = _pairs(apart, apart, F.pmod(F.xxhash64("node", F.lit(attempt)), blocks), _matches(F.least("x.n", "y.n")))
-        else:
-            # Pairs that share a shingle of few texts are decided, so all that the others share is still here.
-            sizes = apart.groupBy("shingle", "component").count()
-            main = sizes.groupBy("shingle").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
-            outside = apart.join(main, "shingle").filter("component != main").drop("main")
-            found = _pairs(outside, apart, F.lit(0), _matches(F.least("x.n", "y.n")))
-        # One edge from each text to its component stands for all earlier links.
-        known = joined.filter("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))
-        links = stored(spark, known.unionByName(_similar(found, texts)), "links")
+        pairs = _with_leaders(placed, attempt) if attempt < ROUNDS else _all_pairs(placed)
+        links = links.unionByName(stored(spark, _similar(pairs, texts), "links"))
+        if attempt < ROUNDS:
+            placed = placed.drop("component").join(connected_components(links), "node", "left").withColumn(
+                "component", F.coalesce("component", "node"))
     return links
 
 
-def _pairs(left: DataFrame, right: DataFrame, block: Column, matches: Column | int) -> DataFrame:
-    """Pairs of texts, not connected yet, that share enough shingles within their block."""
-    grouped = "component" in left.columns
-    columns = ["shingle", "node", "n", *(["component"] if grouped else []), "texts"]
-    x, y = (side.select(*columns, block.alias("block")).alias(name) for side, name in ((left, "x"), (right, "y")))
-    apart = F.col("x.component") != F.col("y.component") if grouped else F.col("x.node") < F.col("y.node")
-    alike = F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * PERCENT
-    met = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.block") == F.col("y.block")) & apart & alike)
-    # A pair may meet from either side, but not more often than twice in a shingle.
-    sides = met.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.lit(matches).alias("least") if isinstance(
-        matches, int) else matches.alias("least")).groupBy("a", "b").agg(F.count("*").alias("shared"), F.first("least").alias("least"))
-    return sides.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(
-        F.sum("shared").alias("shared"), F.first("least").alias("least")).filter("shared >= least").select("a", "b")
+def _alike(n: Column, m: Column) -> Column:
+    """Whether texts with so many shingles can be similar."""
+    return F.least(n, m) * 100 >= F.greatest(n, m) * PERCENT
+
+
+def _with_leaders(placed: DataFrame, attempt: int) -> DataFrame:
+    """Each text with the leader, not connected to it yet, that it shares most shingles with.
+
+    The order of leaders is the same for all shingles, so that similar texts have mostly the same.
+    """
+    leaders = placed.groupBy("shingle").agg(
+        F.min_by(F.struct("node", "n", "component"), F.xxhash64("node", F.lit(attempt))).alias("leader"))
+    met = placed.join(leaders, "shingle").filter(
+        (F.col("component") != F.col("leader.component")) & _alike(F.col("n"), F.col("leader.n")))
+    shared = met.groupBy(F.col("node").alias("a"), F.col("leader.node").alias("b")).count()
+    return shared.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+
+
+def _all_pairs(placed: DataFrame) -> DataFrame:
+    """All pairs of texts, not connected yet, that share enough shingles.
+
+    Two texts of different components share only shingles that are still here, so these can be counted. The
+    largest component of each shingle is on one side only.
+    """
+    sizes = placed.groupBy("shingle", "component").count()
+    main = sizes.groupBy("shingle").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
+    placed = placed.join(main, "shingle")
+    x, y = placed.filter("component != main").alias("x"), placed.alias("y")
+    once = (F.col("y.component") == F.col("y.main")) | (F.col("x.component") < F.col("y.component"))
+    met = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component")) & once
+                 & _alike(F.col("x.n"), F.col("y.n")))
+    return met.groupBy(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).agg(
+        F.count("*").alias("shared"), F.first(_matches(F.least("x.n", "y.n"))).alias("least")).filter("shared >= least").select("a", "b")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
