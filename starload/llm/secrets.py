@@ -121,33 +121,42 @@ class Automaton:
 
 
 class Formats:
-    """An automaton for each kind of credential, one for ordinary strings, and the typical scores."""
+    """An automaton for each kind of credential, with its typical scores, and one for ordinary strings.
 
-    def __init__(self, labelled: list[tuple[int, str]], least: int = 30, tail: float = 0.02):
+    The strings that no pattern claimed hold credentials too. Those that are likelier as
+    credentials are taken out before ordinary strings are learned, again until none is left.
+    """
+
+    def __init__(self, labelled: list[tuple[int, str]], least: int = 30, tail: float = 0.02, odds: float = 1000, rounds: int = 5):
         strings = defaultdict(Counter)
         for kind, value in labelled:
             strings[kind][value.translate(_CLASSES)] += 1
-        plain = strings.pop(len(KINDS), Counter())
-        plain += Counter(value.upper().translate(_CLASSES) for kind, value in labelled if kind == len(KINDS))  # headings
-        self.plain, self.margin = Automaton(plain), 0.0
-        self.kinds = []
+        strings.pop(len(KINDS), None)
+        self.odds, self.kinds = math.log(odds), []
         for _, values in sorted(strings.items()):
             if values.total() >= least:
                 automaton = Automaton(values)
                 scores = [automaton.score(v) for v in values.elements()]
                 self.kinds.append((automaton, *np.quantile(scores, [tail, 1 - tail])))
-        # Of the ordinary strings in the sample, one in a thousand at most may pass for a credential.
-        scores = sorted((self._advantage(shape) for shape in plain), reverse=True)
-        self.margin = max(0.0, scores[len(scores) // 1000]) if scores else 0.0
-
-    def _advantage(self, shape: str) -> float:
-        """How much likelier the string is as a credential than as plain text; -inf if no format finds it typical."""
+        plain = [value for kind, value in labelled if kind == len(KINDS)]
+        for _ in range(rounds):
+            shapes = Counter(v.translate(_CLASSES) for v in plain)
+            shapes += Counter(v.upper().translate(_CLASSES) for v in plain if v.isalpha())  # headings
+            self.plain = Automaton(shapes)
+            ordinary = [v for v in plain if self._evidence(v) <= 0]
+            if len(ordinary) == len(plain):
+                break
+            plain = ordinary
+
+    def _evidence(self, value: str) -> float:
+        """Log of how much likelier the string is as a credential than as plain text; -inf if no format finds it typical."""
+        shape = value.translate(_CLASSES)
         scores = [score for automaton, low, high in self.kinds if low <= (score := automaton.score(shape)) <= high]
-        return max(scores) - self.plain.score(shape) if scores else -math.inf
+        return (max(scores) - self.plain.score(shape)) * (len(shape) + 1) if scores else -math.inf
 
     def fits(self, value: str) -> bool:
-        """Whether a string is as likely under some format as its own credentials, and clearly likelier than as plain text."""
-        return self._advantage(value.translate(_CLASSES)) > self.margin
+        """Whether a string is as likely under some format as its own credentials, and ``odds`` times likelier than as plain text."""
+        return self._evidence(value) > self.odds
 
 
 def learn_formats(docs: DataFrame, sample: int = 3000) -> Formats:

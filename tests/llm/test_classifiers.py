@@ -71,3 +71,17 @@ def test_learned_formats_leave_ordinary_words_alone(corpus):
     rows = secrets.find_secrets(corpus(texts)).collect()
     assert all([s.kind for s in r.spans].count("access") == 1 for r in rows)
     assert sum(s.kind == "format" for r in rows for s in r.spans) <= 3
+
+
+def test_bare_keys_among_ordinary_strings_are_found(corpus):
+    rng = random.Random(4)
+
+    def key(prefix: str) -> str:  # made up for this test
+        return prefix + "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", k=16))
+
+    bare = {i: key("ASIA") for i in range(0, 400, 20)}  # one in twenty of the strings that no pattern claims
+    texts = [f"{passage(i, 9)} {key('AKIA')} {bare.get(i) or '-'.join(rng.choices(WORDS, k=4))}" for i in range(400)]
+    found = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.spans if s.kind == "format"]
+             for r in secrets.find_secrets(corpus(texts)).collect()}
+    assert sum(found[i] == [value] for i, value in bare.items()) >= 0.8 * len(bare)
+    assert sum(len(found[i]) for i in found.keys() - bare.keys()) <= 3
