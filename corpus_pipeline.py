@@ -13,14 +13,11 @@ from starload.llm import bpe, decontaminate, language, line_dedup, near_duplicat
 from starload.llm.queries import ranks
 from starload.llm.text import stored
 
-#: A language scores 0.5 where its machine is undecided; below this no language claims the text.
-LEAST_LANGUAGE_SCORE = 0.25
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in which no language is recognised; learns from those with a ``lang``."""
-    found = language.identify_languages(docs, language.learn_languages(docs))
-    rejected = found.filter((F.col("lang_pred") == language.UNDETERMINED) | (F.col("score") < LEAST_LANGUAGE_SCORE))
+    found = language.identify_languages(docs, language.learn_languages(docs), reject=True)
+    rejected = found.filter(F.col("lang_pred") == language.UNDETERMINED)
     return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 

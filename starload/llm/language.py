@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import unicodedata
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.llm.text import map_rows
+from starload.llm.text import among, map_rows
 
 UNDETERMINED = "und"
 _BITS = 7  # symbols of the alphabet: the most frequent characters of the sample, and one for all others
@@ -16,6 +18,59 @@ _SLICE = 1 << 20  # characters of a text that are looked up at once
 _ROWS = 64  # texts whose n-grams are multiplied at once
 
 
+class Familiarity:
+    """Tells texts in the learned languages from others, by how common their runs of three letters are.
+
+    A run counts with the language in which it is most common, so that a text may mix languages. One half of
+    the labelled texts gives these frequencies, the other half how far a text may deviate from them.
+    """
+
+    def __init__(self, texts: list[str], labels: np.ndarray):
+        halves = [[], []]
+        for label in np.unique(labels):
+            same = [texts[i] for i in np.flatnonzero(labels == label)]
+            halves[0].append(np.concatenate([_letter_runs(t) for t in same[::2]]))
+            halves[1] += same[1::2] or same
+        self.runs = np.unique(np.concatenate(halves[0]))
+        share = np.zeros(len(self.runs) + 1)  # the last one is for runs that no text has
+        for found in filter(len, halves[0]):
+            counts = np.bincount(np.searchsorted(self.runs, found), minlength=len(share))
+            share = np.maximum(share, (counts + 0.5) / len(found))
+        self.surprise = -np.log(np.maximum(share, 1e-9))
+        each = [v for v in map(self._surprises, halves[1]) if len(v)]
+        self.limit, self.noise = np.inf, 0.0
+        if each:
+            middle, high = np.quantile([v.mean() for v in each], [0.5, 0.99])
+            self.limit = middle + 2 * (high - middle)
+            self.noise = 3 * np.sqrt(3) * np.concatenate(each).std()  # neighbouring runs share letters: a third of them count
+
+    def _surprises(self, text: str) -> np.ndarray:
+        runs = _letter_runs(text)
+        at = np.searchsorted(self.runs, runs)
+        at[~among(runs, self.runs)] = len(self.runs)
+        return self.surprise[at]
+
+    def holds(self, text: str) -> bool:
+        """Whether a text may be in a learned language; short texts may deviate more."""
+        values = self._surprises(text)
+        return not len(values) or values.mean() <= self.limit + self.noise / np.sqrt(len(values))
+
+
+@lru_cache(maxsize=1)
+def _letters() -> np.ndarray:
+    """Which code points are letters, marks on letters or the blank."""
+    return np.fromiter((c == 32 or unicodedata.category(chr(c))[0] in "LM" for c in range(0x110000)), bool, 0x110000)
+
+
+def _letter_runs(text: str) -> np.ndarray:
+    """Every run of three letters as a number; blanks before and after a word count as letters."""
+    points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "replace"), np.uint32)
+    letter = _letters()[points]
+    inside = letter[:-2] & letter[1:-1] & letter[2:] & (points[1:-1] != 32)
+    first, second, third = (points[i:len(points) - 2 + i][inside].astype(np.uint64) for i in range(3))
+    return first << np.uint64(42) | second << np.uint64(21) | third
+
+
 @dataclass
 class LanguageModel:
     """One-versus-rest kernel ridge regression over landmark texts."""
@@ -26,6 +81,7 @@ class LanguageModel:
     weights: np.ndarray  # landmarks x languages
     bias: np.ndarray  # by language
     languages: list[str]
+    familiarity: Familiarity | None = None
 
     def scorer(self) -> "Scorer":
         return Scorer(self.alphabet, self.grams, self)
@@ -91,14 +147,15 @@ def learn_languages(docs: DataFrame, per_language: int = 400, landmarks: int = 1
     share = 1 / np.bincount(labels, minlength=len(languages))[labels][:, None]  # languages weigh the same
     solved = np.linalg.solve(mapped.T @ (share * mapped) + ridge * np.eye(mapped.shape[1]), mapped.T @ (share * targets))
     return LanguageModel(alphabet, grams, np.ascontiguousarray(marks, np.float32),
-                         (root @ solved[:-1]).astype(np.float32), solved[-1], languages)
+                         (root @ solved[:-1]).astype(np.float32), solved[-1], languages, Familiarity(texts, labels))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, reject: bool = False) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` (0 to 1, 0.5: undecided) of every whole text.
 
     A text that is null, empty or without a letter gets ``und`` and the score 0, and so
-    does every text if the model has no languages. Repeated rows give repeated results.
+    does every text if the model has no languages. With ``reject``, so does a text that is
+    unlike all learned languages; otherwise it gets the nearest. Repeated rows give repeated results.
     """
     def rows():
         scorer = model.scorer()
@@ -106,7 +163,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         def convert(batch):
             texts = [t or "" for t in batch["text"].to_pylist()]
             predicted, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
-            known = [i for i, t in enumerate(texts) if model.languages and any(map(str.isalpha, t))]
+            known = [i for i, t in enumerate(texts) if model.languages and any(map(str.isalpha, t))
+                     and (not reject or model.familiarity.holds(t))]
             for at in range(0, len(known), _ROWS):
                 part = known[at:at + _ROWS]
                 values = scorer.score([texts[i] for i in part])

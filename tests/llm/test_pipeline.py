@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import base64
+import random
 
 import corpus_pipeline
 
-from .conftest import passage
+from .conftest import SCHEMA, passage
 from .test_bpe import RANKS
+from .test_classifiers import SPEECH
 
 
 def test_stages_drop_copies_leaks_and_texts_without_language(spark, corpus, tmp_path, monkeypatch):
@@ -22,3 +24,17 @@ def test_stages_drop_copies_leaks_and_texts_without_language(spark, corpus, tmp_
     rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert sorted(r.doc_id for r in rows) == list(range(40))
     assert all(r.n_tokens * 4 == len(r.ids) for r in rows)
+
+
+def test_texts_in_languages_that_were_not_learned_go(spark):
+    rng = random.Random(6)
+
+    def text(*langs: str) -> str:
+        return " ".join(rng.choices([word for lang in langs for word in SPEECH[lang]], k=40))
+
+    rows = [(i, text(lang), lang) for i in range(200) for lang in [("en", "de")[i % 2]]]
+    rows += [(200, text("en"), None), (201, text("en", "de"), None), (202, text("fr"), None),
+             (203, " ".join("".join(rng.choices("bcdfghjklmnpqrstvwxz", k=6)) for _ in range(40)), None)]  # made-up gibberish
+    docs = spark.createDataFrame([(i, t, lang, None, len(t)) for i, t, lang in rows], SCHEMA)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert sorted(r.doc_id for r in kept) == list(range(202))
