@@ -5,40 +5,41 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MIN_WORDS = 5
+#: Shorter runs, such as a lone bracket, a number or "yes", repeat without being copies.
+MIN_CHARS = 4
 
 
-def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """``doc_id``, ``digest``, ``runs``: line runs of each text that also stand earlier in the corpus.
 
-    Runs are given by their first and last line, from 0. Only lines with words count; blank lines
+    Runs are given by their first and last line, from 0. Blank lines do not count; those
     after a run belong to it. The ids
     of runs come from prefix doubling: a line's id names one line, and the ids of two neighbouring runs of
     2^k lines name the run of 2^(k+1). Suffixes with equal ids form the intervals of the
     suffix array whose common prefix has that length; an interval's first suffix is the
-    original, the others are copies. Runs of at least ``min_words`` words count. The shortest such
+    original, the others are copies. Runs of at least ``min_chars`` characters that are not blank count. The shortest such
     runs that begin and that end at each line together cover every maximal repeated run,
     so these are all that has to be exchanged, one row each.
     """
     lines = F.filter(F.transform(F.split("text", "\n"), lambda line, at: F.struct(
         F.md5(line.cast("binary")).alias("id"), at.alias("line"),
-        F.size(F.filter(F.split(line, r"\s+"), lambda w: w != "")).alias("words"))), lambda x: x["words"] > 0)
+        F.char_length(F.regexp_replace(line, r"\s+", "")).alias("chars"))), lambda x: x["chars"] > 0)
     rows = _keyed(docs).withColumn("lines", lines).filter(F.size("lines") > 0).select(
-        "doc_id", "digest", F.col("lines.id").alias("id0"), F.col("lines.words").alias("words"), F.col("lines.line").alias("line"))
-    levels = max(1, min_words).bit_length()  # a run of min_words words has at most as many lines
+        "doc_id", "digest", F.col("lines.id").alias("id0"), F.col("lines.chars").alias("chars"), F.col("lines.line").alias("line"))
+    levels = max(1, min_chars).bit_length()  # a run of min_chars characters needs at most as many lines
     for k in range(1, levels):
         ids, half = F.col(f"id{k - 1}"), 1 << (k - 1)
         rows = rows.withColumn(f"id{k}", _doubled(ids, half))
 
     def length(at: Column, step: int) -> Column:
-        """Lines from ``at`` on, forwards or backwards, until they hold enough words; null if they never do."""
+        """Lines from ``at`` on, forwards or backwards, until they hold enough characters; null if they never do."""
         total, out = F.lit(0), F.lit(None).cast("int")
         sums = []
-        for i in range(min_words):
-            total = total + F.coalesce(F.when(at + i * step >= 0, F.get("words", at + i * step)), F.lit(0))
+        for i in range(min_chars):
+            total = total + F.coalesce(F.when(at + i * step >= 0, F.get("chars", at + i * step)), F.lit(0))
             sums.append(total)
-        for i in reversed(range(min_words)):
-            out = F.when(sums[i] >= min_words, i + 1).otherwise(out)
+        for i in reversed(range(min_chars)):
+            out = F.when(sums[i] >= min_chars, i + 1).otherwise(out)
         return out
 
     def name(start: Column, n: Column) -> Column:
@@ -49,7 +50,7 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             out = F.when(n >= 1 << k, F.concat(F.get(ids, start), F.get(ids, start + n - (1 << k)))).otherwise(out)
         return F.unhex(F.md5(F.concat(n.cast("string"), out).cast("binary")))
 
-    at = F.sequence(F.lit(0), F.size("words") - 1)
+    at = F.sequence(F.lit(0), F.size("chars") - 1)
     ahead = F.transform(at, lambda i: F.struct(i.alias("start"), length(i, 1).alias("n")))
     back = F.transform(at, lambda i: F.struct((i - length(i, -1) + 1).alias("start"), length(i, -1).alias("n")))
     spans = F.filter(F.array_union(ahead, back), lambda s: s["n"].isNotNull())
@@ -64,7 +65,7 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
 
 def _last_line(following: Column) -> Column:
-    """The line before the next one with words; the last one with words at the end of the text."""
+    """The line before the next one that is not blank; the last such line at the end of the text."""
     return F.coalesce(F.get("line", following) - 1, F.get("line", following - 1))
 
 
@@ -78,7 +79,7 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.withColumn("digest", F.xxhash64("text"))
 
 
-def delete_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def delete_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs`` with ``text`` without later copies of repeated line runs, and ``n_deleted``, the lines deleted.
 
     The earliest copy stays: that of the smallest ``doc_id``, then the first in its text.
@@ -86,7 +87,7 @@ def delete_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     an empty one empty. Rows without an id count as earliest; rows that repeat both id and text are one document, and each
     of them is returned with the same result. All other columns stay as they are; an earlier ``n_deleted`` is replaced.
     """
-    runs = repeated_runs(docs.select("doc_id", "text"), min_words).alias("r")
+    runs = repeated_runs(docs.select("doc_id", "text"), min_chars).alias("r")
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("digest"), F.struct(*docs.columns).alias("row")).alias("d")
     joined = rows.join(runs, F.col("d.doc_id").eqNullSafe(F.col("r.doc_id")) & (F.col("d.digest") == F.col("r.digest")), "left")
     lines = F.split("text", "\n")

@@ -21,6 +21,13 @@ def test_later_copies_of_line_runs_go_and_the_earliest_stays(corpus):
     assert kept[5][0].strip() == ""
 
 
+def test_short_lines_count_as_repeated_whatever_the_script(corpus):
+    short = ["All rights reserved.", "And so on.", "版权所有，翻印必究。"]
+    texts = {i: "\n".join([passage(i, 6), short[i % 3], passage(10 + i, 6)]) for i in range(9)}
+    kept = {r.doc_id: r.text for r in line_dedup.delete_repeated_lines(corpus(texts)).collect()}
+    assert kept == {i: t if i < 3 else f"{passage(i, 6)}\n{passage(10 + i, 6)}" for i, t in texts.items()}
+
+
 def _without_repeated_windows(texts: dict[int, str], window: int) -> dict[int, tuple[int, str]]:
     first, kept = {}, {}
     for i, text in sorted(texts.items()):
