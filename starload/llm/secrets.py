@@ -162,8 +162,8 @@ class Formats:
 def learn_formats(docs: DataFrame, sample: int = 3000) -> Formats:
     """Formats of the credentials that the fixed patterns find in ``docs``.
 
-    They are learned from at most ``sample`` distinct credentials and as many ordinary
-    strings, those with the smallest hashes over all documents.
+    They are learned from at most ``sample`` distinct credentials of each kind and as many
+    ordinary strings, those with the smallest hashes over all documents.
     """
     def rows():
         def convert(batch):
@@ -176,7 +176,7 @@ def learn_formats(docs: DataFrame, sample: int = 3000) -> Formats:
         return convert
 
     found = map_rows(docs.select("text"), rows, "kind int, value string").withColumn("at", F.xxhash64("value"))
-    place = F.row_number().over(Window.partitionBy(F.col("kind") == len(KINDS)).orderBy("at", "value"))
+    place = F.row_number().over(Window.partitionBy("kind").orderBy("at", "value"))
     picked = found.distinct().withColumn("place", place).filter(F.col("place") <= sample)
     return Formats([(r.kind, r.value) for r in picked.select("kind", "value").collect()])
 

@@ -85,3 +85,15 @@ def test_bare_keys_among_ordinary_strings_are_found(corpus):
              for r in secrets.find_secrets(corpus(texts)).collect()}
     assert sum(found[i] == [value] for i, value in bare.items()) >= 0.8 * len(bare)
     assert sum(len(found[i]) for i in found.keys() - bare.keys()) <= 3
+
+
+def test_rare_kinds_of_credentials_are_learned_beside_frequent_ones(corpus):
+    rng = random.Random(5)
+
+    def key(prefix: str) -> str:  # made up for this test, like the hashes below
+        return prefix + "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", k=16))
+
+    texts = [" ".join(f"{rng.getrandbits(128):032x}" for _ in range(100)) for _ in range(40)]
+    texts += [f"{key('AKIA')} {'-'.join(rng.choices(WORDS, k=4))}" for _ in range(60)]
+    formats = secrets.learn_formats(corpus(texts), sample=400)
+    assert sum(formats.fits(key("ASIA")) for _ in range(100)) >= 80
