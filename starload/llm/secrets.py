@@ -25,6 +25,8 @@ _KEYWORDS = ("password", "passwd", "secret", "token", "api")
 _CLASSES = str.maketrans({c: k for k, s in {"h": "abcdef", "l": "ghijklmnopqrstuvwxyz", "U": "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
                                             "d": "0123456789"}.items() for c in s})
 _END = "$"
+#: Spark cuts the groups of a window early if at most about this many of their rows are kept.
+_EARLY_CUT = 900
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, int, int]]:
@@ -160,10 +162,15 @@ class Formats:
 
 
 def learn_formats(docs: DataFrame, sample: int = 3000) -> Formats:
-    """Formats of the credentials that the fixed patterns find in ``docs``.
+    """Formats of the credentials that the fixed patterns find in ``docs``, learned from a sample."""
+    return Formats([(r.kind, r.value) for r in sample_strings(docs, sample).collect()])
 
-    They are learned from at most ``sample`` distinct credentials of each kind and as many
-    ordinary strings, those with the smallest hashes over all documents.
+
+def sample_strings(docs: DataFrame, sample: int) -> DataFrame:
+    """``kind`` and ``value``: at most ``sample`` distinct credentials of each kind, and as many unclaimed strings.
+
+    They are those with the smallest hashes over all documents. Each kind is dealt
+    into slices by hash, small enough for Spark to cut them in every task before it sorts them in one.
     """
     def rows():
         def convert(batch):
@@ -176,9 +183,9 @@ def learn_formats(docs: DataFrame, sample: int = 3000) -> Formats:
         return convert
 
     found = map_rows(docs.select("text"), rows, "kind int, value string").withColumn("at", F.xxhash64("value"))
-    place = F.row_number().over(Window.partitionBy("kind").orderBy("at", "value"))
-    picked = found.distinct().withColumn("place", place).filter(F.col("place") <= sample)
-    return Formats([(r.kind, r.value) for r in picked.select("kind", "value").collect()])
+    slices = math.ceil(sample / _EARLY_CUT)
+    place = F.row_number().over(Window.partitionBy("kind", F.pmod("at", F.lit(slices))).orderBy("at", "value"))
+    return found.distinct().withColumn("place", place).filter(F.col("place") <= sample // slices).select("kind", "value")
 
 
 def find_secrets(docs: DataFrame, formats: Formats | None = None) -> DataFrame:

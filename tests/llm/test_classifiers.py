@@ -97,3 +97,8 @@ def test_rare_kinds_of_credentials_are_learned_beside_frequent_ones(corpus):
     texts += [f"{key('AKIA')} {'-'.join(rng.choices(WORDS, k=4))}" for _ in range(60)]
     formats = secrets.learn_formats(corpus(texts), sample=400)
     assert sum(formats.fits(key("ASIA")) for _ in range(100)) >= 80
+
+
+def test_sample_of_strings_is_cut_before_it_is_brought_together(corpus):
+    strings = secrets.sample_strings(corpus([passage(1, 9)]), 3000)
+    assert strings._jdf.queryExecution().executedPlan().toString().count("WindowGroupLimit") == 2
