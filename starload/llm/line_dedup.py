@@ -13,13 +13,11 @@ def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """``doc_id``, ``digest``, ``runs``: line runs of each text that also stand earlier in the corpus.
 
     Runs are given by their first and last line, from 0. Blank lines do not count; those
-    after a run belong to it. The ids
-    of runs come from prefix doubling: a line's id names one line, and the ids of two neighbouring runs of
-    2^k lines name the run of 2^(k+1). Suffixes with equal ids form the intervals of the
-    suffix array whose common prefix has that length; an interval's first suffix is the
-    original, the others are copies. Runs of at least ``min_chars`` characters that are not blank count. The shortest such
-    runs that begin and that end at each line together cover every maximal repeated run,
-    so these are all that has to be exchanged, one row each.
+    after a run belong to it. Runs of at least ``min_chars`` characters that are not blank count.
+    The earliest copy of a run is the original; where a later one overlaps it, only the lines after it are given.
+    The shortest runs that begin and that end at each line together cover every longer repeated
+    run, so these are all that has to be exchanged, one row each. Their ids come from doubling: a
+    line's id names one line, and the ids of two neighbouring runs of 2^k lines name the run of 2^(k+1).
     """
     lines = F.filter(F.transform(F.split("text", "\n"), lambda line, at: F.struct(
         F.md5(line.cast("binary")).alias("id"), at.alias("line"),
@@ -58,9 +56,12 @@ def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
         F.get("line", s["start"]).alias("first_line"), _last_line(s["start"] + s["n"]).alias("last_line"),
         name(s["start"], s["n"]).alias("run")))
     runs = rows.select("doc_id", "digest", F.explode(named).alias("s")).select("doc_id", "digest", "s.*")
-    place = F.struct("doc_id", "digest", "first_line")
+    place = F.struct("doc_id", "digest", "first_line", "last_line")
     first = runs.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("copies")).filter("copies > 1")
+    same_text = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & F.col("digest").eqNullSafe(F.col("first.digest"))
+    start = F.when(same_text, F.greatest("first_line", F.col("first.last_line") + 1)).otherwise(F.col("first_line"))
     return (runs.join(first.select("run", "first"), "run").filter(place > F.col("first"))
+            .withColumn("first_line", start).filter("first_line <= last_line")
             .groupBy("doc_id", "digest").agg(F.collect_set(F.struct("first_line", "last_line")).alias("runs")))
 
 

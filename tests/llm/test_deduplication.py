@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from itertools import combinations
 
 from starload.llm import decontaminate, line_dedup, near_duplicates, substring_dedup
@@ -28,6 +29,30 @@ def test_short_lines_count_as_repeated_whatever_the_script(corpus):
     assert kept == {i: t if i < 3 else f"{passage(i, 6)}\n{passage(10 + i, 6)}" for i, t in texts.items()}
 
 
+def _without_repeated_runs(texts: dict[int, str], least: int) -> dict[int, str]:
+    """Compares all runs of any length; a later copy goes, except for lines that it shares with the first."""
+    first, gone = {}, {i: set() for i in texts}
+    for i, text in sorted(texts.items()):
+        lines = text.split("\n")
+        for start in range(len(lines)):
+            for end in range(start + 1, len(lines) + 1):
+                run = tuple(lines[start:end])
+                if sum(map(len, run)) >= least:
+                    doc, at = first.setdefault(run, (i, start))
+                    if (doc, at) != (i, start):
+                        gone[i] |= set(range(max(start, at + len(run)) if doc == i else start, end))
+    return {i: "\n".join(line for at, line in enumerate(text.split("\n")) if at not in gone[i]) for i, text in texts.items()}
+
+
+def test_repeated_line_runs_match_brute_force(corpus):
+    rng = random.Random(7)
+    texts = {i: "\n".join(rng.choices(["a", "b", "cd", "efg", "hijkl", "mnopqrs"], [6, 3, 3, 2, 1, 1], k=rng.randrange(1, 14))) for i in range(12)}
+    texts[0] = "\n".join(["to"] * 5)
+    for least in (4, 9):
+        rows = line_dedup.delete_repeated_lines(corpus(texts), least).collect()
+        assert {r.doc_id: r.text for r in rows} == _without_repeated_runs(texts, least)
+
+
 def _without_repeated_windows(texts: dict[int, str], window: int) -> dict[int, tuple[int, str]]:
     first, kept = {}, {}
     for i, text in sorted(texts.items()):
