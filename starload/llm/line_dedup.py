@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Shorter runs, such as a lone bracket, a number or "yes", repeat without being copies.
@@ -57,10 +57,9 @@ def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
         name(s["start"], s["n"]).alias("run")))
     runs = rows.select("doc_id", "digest", F.explode(named).alias("s")).select("doc_id", "digest", "s.*")
     place = F.struct("doc_id", "digest", "first_line", "last_line")
-    first = runs.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("copies")).filter("copies > 1")
     same_text = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & F.col("digest").eqNullSafe(F.col("first.digest"))
     start = F.when(same_text, F.greatest("first_line", F.col("first.last_line") + 1)).otherwise(F.col("first_line"))
-    return (runs.join(first.select("run", "first"), "run").filter(place > F.col("first"))
+    return (runs.withColumn("first", F.min(place).over(Window.partitionBy("run"))).filter(place > F.col("first"))
             .withColumn("first_line", start).filter("first_line <= last_line")
             .groupBy("doc_id", "digest").agg(F.collect_set(F.struct("first_line", "last_line")).alias("runs")))
 
