@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.llm import (
-    bpe, decontaminate, fingerprints, language, line_dedup, near_duplicates, secrets, sharding, substring_dedup, toxicity)
+    bpe, decontaminate, language, line_dedup, near_duplicates, secrets, sharding, substring_dedup, token_records,
+    toxicity)
+from starload.llm.text import scratch
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -31,6 +33,17 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def token_records_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every document's word-level tokens as binary records and tell, from the files, where each one is."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    path = scratch(spark, "token-records")
+    token_records.write_records(_read(spark, folder, "documents"), definition, 1, f"{path}/records")
+    token_records.write_index(spark, f"{path}/records", f"{path}/index")
+    return token_records.read_index(spark, f"{path}/index").select(
+        "doc_id", "start", "n_tokens", "ids_crc32", "file", "offset", "length")
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document, counted by kind and listed as kind:start:end."""
     rows = secrets.find_secrets(_read(spark, folder, "documents"))
@@ -87,21 +100,3 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
 def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicates.near_duplicate_groups(_read(spark, folder, "documents"))
-
-
-def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of every document and of an edited copy, compared with each other and the next document's.
-
-    In the edited copy, the start of the next document replaces the second half.
-    """
-    docs = _read(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    n, half = F.char_length("text"), F.floor(F.char_length("text") / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring(F.col("next")["text"], F.lit(1), half))
-    rows = fingerprints.with_next(fingerprints.fingerprint_documents(docs)).withColumn("edited", edited).withColumn(
-        "edited_sketch", fingerprints.fingerprint(F.col("edited")))
-    return rows.select(
-        "doc_id", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprints.as_text(F.col("sketch")).alias("fingerprint"),
-        fingerprints.as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
-        fingerprints.resemblance(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
-        fingerprints.resemblance(F.col("sketch"), F.col("next")["sketch"]).alias("near_next"))

@@ -149,17 +149,23 @@ def _slices(batch: pa.RecordBatch, max_bytes: int = 8 << 20) -> Iterator[pa.Reco
         yield batch.slice(start, step)
 
 
+def scratch(spark: SparkSession, name: str) -> str:
+    """A new folder below ``spark.checkpoint.dir``.
+
+    Where that is unset, the folder given to ``setCheckpointDir`` is used; without either, Spark's warehouse folder.
+    """
+    root = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+            or spark.conf.get("spark.sql.warehouse.dir"))
+    return f"{root}/corpus/{name}-{uuid.uuid4().hex}"
+
+
 def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet below the checkpoint folder and read it back.
+    """Write ``df`` as Parquet to a new folder (see :func:`scratch`) and read it back.
 
     The table cuts the lineage: a lost executor costs a re-read, not a recomputation.
     Shuffle files of the write are of no more use then, and Spark deletes them at once.
-    The folder is ``spark.checkpoint.dir`` or, where that is unset, the one given to
-    ``setCheckpointDir``; without either, Spark's warehouse folder is used.
     """
-    root = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-            or spark.conf.get("spark.sql.warehouse.dir"))
-    path = f"{root}/corpus/{name}-{uuid.uuid4().hex}"
+    path = scratch(spark, name)
     before = spark.conf.get(_SHUFFLE_CLEANUP, None)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
