@@ -36,12 +36,13 @@ def build_session(master: str | None = None, app_name: str = "starload",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session's configuration."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "before running warehouse jobs")
+    """The shared checkpoint folder named by the session's configuration.
+
+    Where ``spark.checkpoint.dir`` is unset, the folder given to ``setCheckpointDir`` is
+    used; without either, a folder below Spark's warehouse.
+    """
+    root = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+            or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
