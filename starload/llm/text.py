@@ -118,11 +118,12 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return _mixed(out)
 
 
-def map_rows(df: DataFrame, rows: Callable[[], Callable[[dict], dict | None]], schema: str) -> DataFrame:
+def map_rows(df: DataFrame, rows: Callable[[], Callable[[dict], dict | None]], schema: str, max_bytes: int = 8 << 20) -> DataFrame:
     """Run a function over Arrow batches given as a dict of columns.
 
     ``rows()`` is called once per task and returns the function, so that it can
-    build its memo tables there. Schema and columns follow the dict it returns.
+    build its memo tables there. Schema and columns follow the dict it returns. It gets
+    about ``max_bytes`` at once, so that long texts do not add up in memory.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType
@@ -132,7 +133,7 @@ def map_rows(df: DataFrame, rows: Callable[[], Callable[[dict], dict | None]], s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         convert = rows()
         for batch in batches:
-            for part in _slices(batch):
+            for part in _slices(batch, max_bytes):
                 out = convert(dict(zip(part.schema.names, part.columns, strict=True)))
                 if out is not None:
                     yield pa.RecordBatch.from_arrays(
@@ -142,8 +143,7 @@ def map_rows(df: DataFrame, rows: Callable[[], Callable[[dict], dict | None]], s
     return df.mapInArrow(run, schema)
 
 
-def _slices(batch: pa.RecordBatch, max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch of about ``max_bytes``, so that long texts do not add up in memory."""
+def _slices(batch: pa.RecordBatch, max_bytes: int) -> Iterator[pa.RecordBatch]:
     step = max(1, int(batch.num_rows * max_bytes / max(batch.nbytes, max_bytes)))
     for start in range(0, batch.num_rows, step):
         yield batch.slice(start, step)
