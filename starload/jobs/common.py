@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starload.operators import batches as B
 from starload.plans.warehouse import Commit, Warehouse
-from starload.session import scratch_path
+from starload.session import file_state, scratch_path
 from starload.sources import tables
 
 
@@ -40,17 +39,19 @@ class Run:
 
 
 # Finished loads of this Spark application, so the jobs that read different
-# tables of the same run (fact, dimensions, audit) load once.
+# tables of the same run (fact, dimensions, audit) load once. They are kept for
+# their input files as these were; a changed file means a new load.
 _RUNS: dict[tuple, Run] = {}
 
 
-def _run_key(spark: SparkSession, base_dir: str, kind: str) -> tuple:
-    return (spark.sparkContext.applicationId, str(Path(base_dir).resolve()), kind)
+def run_key(spark: SparkSession, base_dir: str, kind: str) -> tuple:
+    inputs = [tables.table_path(base_dir, "order_changes"), *tables.warehouse_paths(base_dir).values()]
+    return (spark.sparkContext.applicationId, kind, *[file_state(spark, path) for path in inputs])
 
 
 def incremental_run(spark: SparkSession, base_dir: str, reuse: bool = True) -> Run:
     """Apply every accepted batch to the existing warehouse (one run per application)."""
-    key = _run_key(spark, base_dir, "incremental")
+    key = run_key(spark, base_dir, "incremental")
     if reuse and key in _RUNS:
         return _RUNS[key]
     wh = adopt_existing(spark, base_dir, "incremental")
@@ -63,7 +64,7 @@ def incremental_run(spark: SparkSession, base_dir: str, reuse: bool = True) -> R
 
 def initial_run(spark: SparkSession, base_dir: str, reuse: bool = True) -> Run:
     """Load every accepted batch into an empty warehouse (one run per application)."""
-    key = _run_key(spark, base_dir, "initial")
+    key = run_key(spark, base_dir, "initial")
     if reuse and key in _RUNS:
         return _RUNS[key]
     wh = Warehouse.create(spark, scratch_path(spark, "initial"))

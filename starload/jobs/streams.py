@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
-from starload.jobs.common import Run, fact_columns
+from starload.jobs.common import Run, fact_columns, run_key
 from starload.plans.warehouse import Warehouse
 from starload.session import scratch_path
 from starload.sources import tables
@@ -16,7 +16,7 @@ _STREAM_RUNS: dict[tuple, Run] = {}
 
 
 def _stream_run(spark: SparkSession, base_dir: str) -> Run:
-    key = (spark.sparkContext.applicationId, base_dir)
+    key = run_key(spark, base_dir, "stream")
     if key not in _STREAM_RUNS:
         root = scratch_path(spark, "stream")
         wh = Warehouse.adopt(spark, f"{root}/warehouse", tables.warehouse_paths(base_dir))

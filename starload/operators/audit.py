@@ -28,8 +28,8 @@ def stamp_audit(changes: DataFrame, seq_base: int, load_time: dt.datetime,
 
     ``changes`` has batch_id, change_type, table_name, row_key, row_data and
     optionally ``_order`` (the order number for facts). Numbers follow
-    (batch, load step, key), starting after ``seq_base``. Returns the rows
-    and the largest number given.
+    (batch, load step, key), starting after ``seq_base``. Returns the rows, still
+    with their ``batch_id``, and the largest number given.
     """
     if "_order" not in changes.columns:
         changes = changes.withColumn("_order", F.lit(None).cast("bigint"))
@@ -42,10 +42,22 @@ def stamp_audit(changes: DataFrame, seq_base: int, load_time: dt.datetime,
     stamped = keyed.select(
         "audit_seq",
         wall_clock(load_time).alias("audit_time"),
-        "change_type", "table_name", "row_key", "row_data")
+        "change_type", "table_name", "row_key", "row_data", "batch_id")
     return stamped, seq_base + added
 
 
+def changes_by_batch(stamped: DataFrame, applied: DataFrame) -> DataFrame:
+    """Rows applied, inserts and overwrites for each batch of ``applied`` and each warehouse table."""
+    rows = applied.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_applied"))
+    each = rows.withColumn("table_name", F.explode(F.lit(list(STEP_ORDER))))
+    counts = stamped.groupBy("batch_id", "table_name").agg(
+        F.count_if(F.col("change_type") == model.TYPE2_LABEL).alias("inserts"),
+        F.count_if(F.col("change_type") == model.TYPE1_LABEL).alias("overwrites"))
+    return each.join(counts, ["batch_id", "table_name"], "left").select(
+        "batch_id", "table_name", "rows_applied",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("inserts", "overwrites")])
+
+
 def parse_payloads(audit: DataFrame) -> DataFrame:
     """Element name and business key text of each audit payload."""
     tag = payload_tag("row_data")

@@ -161,10 +161,12 @@ def evolve_dimension(dim: DataFrame, feed: DataFrame, spec: DimensionSpec, key_b
 
     ``feed`` carries ``batch_id``; ``key_base`` is the largest stored key.
     The stored row of a version sorts before its batches; a batch inserts a
-    version it is the first to carry, and overwrites it when its collapsed
-    Type 1 values differ from the previous state (the stored row or the
-    previous batch carrying the version). The dimension afterwards holds
-    each version's last state. Only exact matching is supported here.
+    version it is the first to carry, and overwrites it when a compared
+    Type 1 value differs from the previous state (the stored row or the
+    previous batch carrying the version). The dimension afterwards holds the
+    values each version was last written with. A version stored more than
+    once keeps all its rows, and each takes the batches on its own. Only
+    exact matching is supported here.
     """
     if spec.ignore_case:
         raise ValueError("evolve_dimension compares version keys exactly")
@@ -173,20 +175,28 @@ def evolve_dimension(dim: DataFrame, feed: DataFrame, spec: DimensionSpec, key_b
     stored = dim.select(F.col(spec.key).alias("_key"), *cols,
                         F.lit(None).cast("bigint").alias("batch_id"))
     incoming = src.select(F.lit(None).cast("bigint").alias("_key"), *cols, "batch_id")
-    w = Window.partitionBy(*spec.version_key).orderBy(F.col("batch_id").asc_nulls_first())
+    version = Window.partitionBy(*spec.version_key)
+    copies = F.greatest(F.count("_key").over(version), F.lit(1)).cast("int")
+    place = F.row_number().over(version.orderBy(F.col("_key").asc_nulls_last()))
+    rows = (stored.unionByName(incoming).select("*", copies.alias("_copies"), place.alias("_place"))
+            .withColumn("_copy", F.explode(F.when(F.col("batch_id").isNull(), F.array("_place"))
+                                           .otherwise(F.sequence(F.lit(1), F.col("_copies"))))))
+    w = Window.partitionBy(*spec.version_key, "_copy").orderBy(F.col("batch_id").asc_nulls_first())
     compare = list(spec.compare_columns)
     prev_exists = F.lag(F.lit(1)).over(w).isNotNull()
     changed = any_differs([(F.col(c), F.lag(c).over(w)) for c in compare])
+    is_written = F.col("batch_id").isNull() | F.col("action").isNotNull()
+    written = F.last(F.when(is_written, F.struct(*spec.type1)), ignorenulls=True).over(w)
     chain = (
-        stored.unionByName(incoming)
-        .select(
-            "*",
+        rows.select(
+            *cols, "_key", "batch_id", "_copy",
             F.max("_key").over(w).alias("_stored_key"),
             F.lead(F.lit(1)).over(w).isNull().alias("_is_last"),
             F.when(F.col("batch_id").isNull(), F.lit(None).cast("string"))
             .when(~prev_exists, "insert")
             .when(changed, "update").alias("action"),
         )
+        .withColumn("_written", written)
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     new_versions = chain.filter((F.col("action") == "insert") & F.col("_stored_key").isNull()) \
@@ -206,7 +216,8 @@ def evolve_dimension(dim: DataFrame, feed: DataFrame, spec: DimensionSpec, key_b
     ).drop(*[f"_n_{c}" for c in spec.version_key]).unionByName(has_key)
     key = F.coalesce(F.col("_stored_key"), F.col("_new_key"))
     final = resolved.filter(F.col("_is_last")).select(
-        *[key.alias(c) if c == spec.key else F.col(c) for c in spec.columns])
+        *[key.alias(c) if c == spec.key else F.col("_written")[c].alias(c) if c in spec.type1 else F.col(c)
+          for c in spec.columns])
     changes = _audit_rows(resolved.filter(F.col("action").isin("insert", "update")), spec,
                           key, F.col("action"), F.col("batch_id"))
     return DimensionChange(dimension=final, changes=changes, plan=chain, key_max=key_base + added)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload import model
@@ -26,11 +26,12 @@ def _lookup_member(rows: DataFrame, dim: DataFrame, row_keys: list[str], dim_key
     """Add ``key``: the dimension key whose version key equals the row's.
 
     Rows without a business key (the first of ``row_keys``) skip the join and
-    get key 0; they would otherwise all meet in one shuffle partition. Keys with
-    many rows are left to Spark's adaptive execution, which splits them.
+    get key 0; they would otherwise all meet in one shuffle partition. A version
+    stored more than once gives its smallest key. Keys with many rows are left to
+    Spark's adaptive execution, which splits them.
     """
-    renamed = dim.filter(F.col(dim_keys[0]).isNotNull()).select(
-        F.col(key), *[F.col(c).alias(f"_d_{c}") for c in dim_keys])
+    renamed = dim.filter(F.col(dim_keys[0]).isNotNull()).groupBy(
+        *[F.col(c).alias(f"_d_{c}") for c in dim_keys]).agg(F.min(key).alias(key))
     with_id = rows.filter(F.col(row_keys[0]).isNotNull())
     without = rows.filter(F.col(row_keys[0]).isNull()).withColumn(
         key, F.lit(model.UNKNOWN_KEY).cast("bigint"))
@@ -106,30 +107,45 @@ def classify_fact(fact: DataFrame, resolved: DataFrame) -> DataFrame:
                         .when(changed, "update").otherwise("none"))
 
 
-def evolve_fact(fact: DataFrame, resolved: DataFrame) -> FactChange:
-    """Apply resolved rows of many batches to the fact table, in batch order.
+def order_chain(fact: DataFrame, resolved: DataFrame, range_width: int | None = None) -> DataFrame:
+    """Every stored and arriving row of each order in batch order, with what it does.
 
     The stored row of an order sorts before its arrivals; an arrival
-    inserts an order it is the first to carry, overwrites it when any value
-    differs from the previous state, and does nothing otherwise. Each order
-    ends with its last arrival. One shuffle on order number serves the whole
-    computation.
+    inserts an order it is the first to carry, updates it when any value
+    differs from the previous state, and does nothing otherwise. One shuffle
+    serves the whole computation: on the order number or, with
+    ``range_width``, on the range of that many order numbers.
     """
     stored = fact.select(*model.FACT_COLUMNS, F.lit(None).cast("bigint").alias("batch_id"))
-    incoming = resolved.select(*model.FACT_COLUMNS, "batch_id")
-    w = Window.partitionBy("order_number").orderBy(F.col("batch_id").asc_nulls_first())
+    rows = stored.unionByName(resolved.select(*model.FACT_COLUMNS, "batch_id"))
+    keys = ["order_number"]
+    if range_width:
+        rows = rows.withColumn("range", order_range(range_width)).repartition("range")
+        keys = ["range", "order_number"]
+    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").asc_nulls_first())
     prev_exists = F.lag(F.lit(1)).over(w).isNotNull()
     changed = any_differs([(F.col(c), F.lag(c).over(w)) for c in FACT_VALUES])
-    chain = (
-        stored.unionByName(incoming)
-        .select("*",
-                F.lead(F.lit(1)).over(w).isNull().alias("_is_last"),
-                F.when(F.col("batch_id").isNull(), F.lit(None).cast("string"))
-                .when(~prev_exists, "insert").when(changed, "update").alias("action"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    return rows.select(
+        "*", F.lead(F.lit(1)).over(w).isNull().alias("_is_last"),
+        F.when(F.col("batch_id").isNull(), F.lit(None).cast("string"))
+        .when(~prev_exists, "insert").when(changed, "update").alias("action"))
+
+
+def order_range(width: int) -> Column:
+    """Number of the range of ``width`` neighbouring order numbers that an order belongs to."""
+    return F.expr(f"(order_number - pmod(order_number, {width}L)) div {width}L")
+
+
+def evolve_fact(fact: DataFrame, resolved: DataFrame, range_width: int | None = None) -> FactChange:
+    """Apply resolved rows of many batches to the fact table, in batch order.
+
+    Each order ends with its last arrival. With ``range_width`` the fact also has
+    the column ``range``, and all orders of a range lie in one partition.
+    """
+    chain = order_chain(fact, resolved, range_width).persist(StorageLevel.MEMORY_AND_DISK)
     final = chain.filter(F.col("_is_last")).select(
-        *model.FACT_COLUMNS, F.lit(None).cast("binary").alias("partition_info"))
+        *model.FACT_COLUMNS, F.lit(None).cast("binary").alias("partition_info"),
+        *(["range"] if range_width else []))
     changes = _fact_audit(chain.filter(F.col("action").isin("insert", "update")))
     return FactChange(fact=final, changes=changes, plan=chain)
 

@@ -5,8 +5,11 @@ Layout below ``root`` (a shared folder)::
     customer/<version>-<attempt>/   dimension snapshot
     product/<version>-<attempt>/
     date/<version>-<attempt>/
-    fact/<version>-<attempt>/       order fact snapshot
+    fact/<version>-<attempt>/       order fact: the ranges of order numbers that the version touched
+    fact_ranges/<version>-<attempt>/  where each range of the fact lies, also those of earlier versions
     audit/<version>-<attempt>/      audit rows appended by that version
+    batch_changes/<version>-<attempt>/  rows applied, inserted and overwritten by batch and table
+    staging/<version>-<attempt>/    staged change rows that no load has applied yet
     _commits/<version>-<attempt>/   one row per applied batch: the commit
 
 A load writes every table of the new version under a fresh attempt folder
@@ -27,18 +30,18 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starload import model
 from starload.functions.columns import wall_clock
 from starload.operators import batches as B
-from starload.operators.audit import stamp_audit
+from starload.operators.audit import changes_by_batch, stamp_audit
 from starload.operators.dimensions import evolve_dates, evolve_dimension
-from starload.operators.facts import evolve_fact, resolve_keys
+from starload.operators.facts import FactChange, evolve_fact, order_range, resolve_keys
 from starload.operators.keys import max_value, rank_rows, unknown_member
-from starload.session import checkpoint_root
+from starload.session import checkpoint_root, remove_folder
 
 TABLE_SCHEMAS = {
     "customer": model.DIM_CUSTOMER,
@@ -48,6 +51,7 @@ TABLE_SCHEMAS = {
     "audit": model.CHANGE_AUDIT,
 }
 TABLES = tuple(TABLE_SCHEMAS)
+STAGED_COLUMNS = [f.name for f in model.ORDER_CHANGES.fields]
 KEYS = {"customer": "customer_key", "product": "product_key", "date": "date_key"}
 
 # A commit names the folder of every table of its version, the largest
@@ -59,7 +63,13 @@ COMMIT_SCHEMA = T.StructType(
      T.StructField("committed_at", T.TimestampNTZType(), True)]
     + [T.StructField(f"{t}_path", T.StringType(), False) for t in TABLES]
     + [T.StructField(f"{t}_key_max", T.LongType(), False) for t in KEYS]
-    + [T.StructField("audit_seq_max", T.LongType(), False)])
+    + [T.StructField("audit_seq_max", T.LongType(), False),
+       T.StructField("staging_path", T.StringType(), True)])
+
+# Where the fact's ranges lie: numbers of a range are ``width`` neighbouring order numbers.
+RANGES_SCHEMA = T.StructType([T.StructField("range", T.LongType()), T.StructField("width", T.LongType()),
+                              T.StructField("path", T.StringType())])
+BATCH_CHANGES = "batch_id bigint, table_name string, rows_applied bigint, inserts bigint, overwrites bigint"
 
 # Load steps after which a test may inject a failure.
 FAIL_POINTS = ("dimensions", "fact", "audit")
@@ -82,11 +92,12 @@ class Commit:
     paths: dict
     key_max: dict
     audit_seq_max: int
+    staging_path: str | None = None
 
     @classmethod
     def from_row(cls, r) -> "Commit":
         return cls(int(r["version"]), r["attempt"], {t: r[f"{t}_path"] for t in TABLES},
-                   {t: int(r[f"{t}_key_max"]) for t in KEYS}, int(r["audit_seq_max"]))
+                   {t: int(r[f"{t}_key_max"]) for t in KEYS}, int(r["audit_seq_max"]), r["staging_path"])
 
 
 @dataclass
@@ -104,9 +115,11 @@ def _utc_now() -> dt.datetime:
 class Warehouse:
     """Versioned dimension, fact and audit tables below one folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, orders_per_range: int = 1_000_000):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.orders_per_range = orders_per_range
+        self._written: set[str] = set()  # staging folders of this object
 
     # ----------------------------------------------------------------- layout
     def _path(self, table: str, version: int, attempt: str) -> str:
@@ -126,20 +139,21 @@ class Warehouse:
         return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits/*")
 
     def _commit(self, version: int, attempt: str, batch_ids: DataFrame | None,
-                paths: dict, key_max: dict, audit_seq_max: int) -> Commit:
+                paths: dict, key_max: dict, audit_seq_max: int, staging_path: str | None = None) -> Commit:
         now = _utc_now()
         fixed = ([F.lit(version).cast("bigint").alias("version"), F.lit(attempt).alias("attempt")],
                  [wall_clock(now).alias("committed_at")]
                  + [F.lit(paths[t]).alias(f"{t}_path") for t in TABLES]
                  + [F.lit(int(key_max[t])).cast("bigint").alias(f"{t}_key_max") for t in KEYS]
-                 + [F.lit(int(audit_seq_max)).cast("bigint").alias("audit_seq_max")])
+                 + [F.lit(int(audit_seq_max)).cast("bigint").alias("audit_seq_max"),
+                    F.lit(staging_path).cast("string").alias("staging_path")])
         if batch_ids is None:
             batch_ids = self.spark.createDataFrame([(None,)], "batch_id bigint")
         rows = batch_ids.select(*fixed[0], F.col("batch_id").cast("bigint"), *fixed[1])
         # A single file, so the commit appears at once.
         rows.coalesce(1).write.mode("errorifexists").parquet(
             f"{self.root}/_commits/{version:012d}-{attempt}")
-        return Commit(version, attempt, dict(paths), dict(key_max), int(audit_seq_max))
+        return Commit(version, attempt, dict(paths), dict(key_max), int(audit_seq_max), staging_path)
 
     # ------------------------------------------------------------------ state
     def head(self) -> Commit:
@@ -152,9 +166,87 @@ class Warehouse:
     def table(self, name: str, at: Commit | None = None) -> DataFrame:
         """A table as of the latest commit (or ``at``). The audit is the whole log."""
         at = at or self.head()
-        if name != "audit":
-            return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(at.paths[name])
-        return self._audit_between(-1, at.version)
+        if name == "audit":
+            return self._audit_between(-1, at.version)
+        if name == "fact":
+            return self._read_fact(self.fact_ranges(at))
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(at.paths[name])
+
+    def fact_ranges(self, at: Commit | None = None) -> list[Row]:
+        """``range``, ``width`` and ``path`` of every part of the fact: one row for each range.
+
+        A fact that no load has written yet is one part without a number.
+        """
+        path = (at or self.head()).paths["fact"]
+        if not path.startswith(f"{self.root}/fact_ranges/"):
+            return [Row(range=None, width=None, path=path)]
+        return self.spark.read.schema(RANGES_SCHEMA).parquet(path).collect()
+
+    def _read_fact(self, ranges: list[Row]) -> DataFrame:
+        if not ranges:
+            return self.spark.createDataFrame([], model.FACT_ORDER)
+        return self.spark.read.schema(model.FACT_ORDER).parquet(*[r.path for r in ranges])
+
+    def _write_fact(self, head: Commit, rows: DataFrame, resolved: DataFrame, version: int,
+                    attempt: str) -> FactChange:
+        """Write the ranges of the fact that the batches touch, and where all ranges lie now."""
+        ranges = self.fact_ranges(head)
+        if ranges and ranges[0].width:
+            width = ranges[0].width
+            hit = {r.range for r in rows.select(order_range(width).alias("range")).distinct().collect()}
+        else:  # the first load cuts the fact
+            span = self._read_fact(ranges).select("order_number").unionByName(rows.select("order_number")).agg(
+                F.count("order_number").alias("n"), (F.max("order_number") - F.min("order_number").cast("decimal(20,0)")).alias("size")).first()
+            width = min((int(span["size"] or 0) + 1) * self.orders_per_range // max(span["n"], self.orders_per_range) or 1, 1 << 62)
+            hit = {r.range for r in ranges}
+        change = evolve_fact(self._read_fact([r for r in ranges if r.range in hit]), resolved, width)
+        path = self._path("fact", version, attempt)
+        change.fact.write.mode("errorifexists").partitionBy("range").parquet(path)
+        written = change.fact.select("range").distinct().collect()
+        kept = [(r.range, r.width, r.path) for r in ranges if r.range not in hit]
+        self.spark.createDataFrame(kept + [(r.range, width, f"{path}/range={r.range}") for r in written], RANGES_SCHEMA) \
+            .coalesce(1).write.mode("errorifexists").parquet(self._path("fact_ranges", version, attempt))
+        return change
+
+    def batch_changes(self, after: Commit) -> DataFrame:
+        """Rows applied, inserts and overwrites by batch and table of the commits after ``after``."""
+        commits = self.commits().filter((F.col("version") > after.version) & F.col("batch_id").isNotNull())
+        paths = [self._path("batch_changes", r["version"], r["attempt"])
+                 for r in commits.select("version", "attempt").distinct().collect()]
+        reader = self.spark.read.schema(BATCH_CHANGES)
+        return reader.parquet(*paths) if paths else self.spark.createDataFrame([], BATCH_CHANGES)
+
+    # ---------------------------------------------------------------- staging
+    def staging(self) -> DataFrame:
+        """The staged change rows that no load has applied yet."""
+        path = self.head().staging_path
+        if path is None:
+            return self.spark.createDataFrame([], model.ORDER_CHANGES)
+        return self.spark.read.schema(model.ORDER_CHANGES).parquet(path)
+
+    def stage(self, feed: DataFrame) -> None:
+        """Add change rows to staging; a later :meth:`load_staged` applies their batches."""
+        head = self.head()
+        version, attempt = head.version + 1, uuid.uuid4().hex[:12]
+        self._replace_staging(head, self.staging().unionByName(feed.select(*STAGED_COLUMNS)), version, attempt,
+                              lambda path: self._commit(version, attempt, None, head.paths, head.key_max,
+                                                        head.audit_seq_max, path))
+
+    def load_staged(self, **options) -> LoadReport:
+        """Apply what is staged, see :meth:`load`. The commit that applies a batch takes its rows from staging.
+
+        Rejected batches and those of a failed load stay.
+        """
+        return self.load(self.staging(), clear_staging=True, **options)
+
+    def _replace_staging(self, head: Commit, rows: DataFrame, version: int, attempt: str, commit) -> Commit:
+        path = self._path("staging", version, attempt)
+        rows.write.mode("errorifexists").parquet(path)
+        self._written.add(path)
+        done = commit(path)
+        if head.staging_path in self._written:
+            remove_folder(self.spark, head.staging_path)
+        return done
 
     def audit_since(self, after: Commit) -> DataFrame:
         """Audit rows appended by commits after ``after``."""
@@ -212,7 +304,7 @@ class Warehouse:
              reapply_last: bool = False, batches_per_commit: int | None = None,
              commits: int | None = None,
              fail_after: str | None = None, fail_in_commit: int = 0,
-             load_time: dt.datetime | None = None) -> LoadReport:
+             load_time: dt.datetime | None = None, clear_staging: bool = False) -> LoadReport:
         """Apply the feed's accepted, not yet applied batches in batch order.
 
         Invalid batches are rejected whole (see ``validate_batches``).
@@ -222,7 +314,7 @@ class Warehouse:
         commits) splits the work into several commits, applied in order.
         ``fail_after`` names a step (one of ``FAIL_POINTS``) after which the
         ``fail_in_commit``-th commit of this call raises, leaving its partial
-        output unreachable.
+        output unreachable. ``clear_staging`` takes applied batches from staging.
         """
         if fail_after is not None and fail_after not in FAIL_POINTS:
             raise ValueError(f"fail_after must be one of {FAIL_POINTS}")
@@ -254,7 +346,7 @@ class Warehouse:
             if n == 0:
                 return LoadReport(commits=[], batches=0)
             commit = self._apply(feed, pending, fail_after if fail_in_commit == 0 else None,
-                                 load_time or _utc_now())
+                                 load_time or _utc_now(), clear_staging)
             return LoadReport(commits=[commit], batches=n)
         ranked, n = rank_rows(pending, [F.col("batch_id").asc()], "_rank")
         if n == 0:
@@ -266,34 +358,48 @@ class Warehouse:
         for c in range(chunks):
             ids = ranked.filter(F.col("_chunk") == c).select("batch_id")
             fail = fail_after if c == fail_in_commit else None
-            report.commits.append(self._apply(feed, ids, fail, load_time or _utc_now()))
+            report.commits.append(self._apply(feed, ids, fail, load_time or _utc_now(), clear_staging))
+            if clear_staging:
+                feed = self.staging()
         return report
 
     def _apply(self, feed: DataFrame, batch_ids: DataFrame, fail_after: str | None,
-               load_time: dt.datetime) -> Commit:
+               load_time: dt.datetime, clear_staging: bool) -> Commit:
         head = self.head()
         version, attempt = head.version + 1, uuid.uuid4().hex[:12]
         # The batches' rows are written once as Parquet, so every later step reads
-        # only its columns and a retry never depends on the source again.
-        staged_path = self._path("_staging", version, attempt)
-        B.stage_times(feed.join(batch_ids, "batch_id", "left_semi")) \
-            .write.mode("errorifexists").parquet(staged_path)
-        rows = self.spark.read.parquet(staged_path)
-
+        # only its columns. The copy goes when the load has ended, well or not.
+        copy = self._path("_staging", version, attempt)
+        plans: list[DataFrame | None] = []
+        try:
+            B.stage_times(feed.join(batch_ids, "batch_id", "left_semi")).write.mode("errorifexists").parquet(copy)
+            return self._write_version(head, version, attempt, self.spark.read.parquet(copy), batch_ids, fail_after,
+                                       load_time, clear_staging, plans)
+        finally:
+            for df in plans:
+                if df is not None:
+                    df.unpersist()
+            remove_folder(self.spark, copy)
+
+    def _write_version(self, head: Commit, version: int, attempt: str, rows: DataFrame, batch_ids: DataFrame,
+                       fail_after: str | None, load_time: dt.datetime, clear_staging: bool,
+                       plans: list[DataFrame | None]) -> Commit:
         cust = evolve_dimension(self.table("customer", head), rows, model.CUSTOMER,
                                 head.key_max["customer"])
+        plans.append(cust.plan)
         new_customers = self._write(cust.dimension, "customer", version, attempt)
         dat = evolve_dates(self.table("date", head), rows, head.key_max["date"])
         new_dates = self._write(dat.dimension, "date", version, attempt)
         prod = evolve_dimension(self.table("product", head), rows, model.PRODUCT,
                                 head.key_max["product"])
+        plans.append(prod.plan)
         new_products = self._write(prod.dimension, "product", version, attempt)
         if fail_after == "dimensions":
             raise InjectedFailure("failure injected after the dimension writes")
 
         resolved = resolve_keys(rows, new_customers, new_dates, new_products)
-        fact = evolve_fact(self.table("fact", head), resolved)
-        self._write(fact.fact, "fact", version, attempt)
+        fact = self._write_fact(head, rows, resolved, version, attempt)
+        plans.append(fact.plan)
         if fail_after == "fact":
             raise InjectedFailure("failure injected after the fact write")
 
@@ -304,12 +410,17 @@ class Warehouse:
                    .unionByName(fact.changes))
         stamped, seq_max = stamp_audit(changes, head.audit_seq_max, load_time)
         self._write(stamped, "audit", version, attempt)
+        changes_by_batch(stamped, rows).write.mode("errorifexists").parquet(self._path("batch_changes", version, attempt))
         if fail_after == "audit":
             raise InjectedFailure("failure injected before the commit")
-        paths = {t: self._path(t, version, attempt) for t in TABLES}
+        paths = {t: self._path(t, version, attempt) for t in TABLES} | {
+            "fact": self._path("fact_ranges", version, attempt)}
         key_max = {"customer": cust.key_max, "product": prod.key_max, "date": dat.key_max}
-        commit = self._commit(version, attempt, batch_ids, paths, key_max, seq_max)
-        for df in (cust.plan, prod.plan, fact.plan):
-            if df is not None:
-                df.unpersist()
-        return commit
+
+        def commit(staging_path: str | None) -> Commit:
+            return self._commit(version, attempt, batch_ids, paths, key_max, seq_max, staging_path)
+
+        if not clear_staging:
+            return commit(head.staging_path)
+        return self._replace_staging(head, self.staging().join(batch_ids, "batch_id", "left_anti").select(*STAGED_COLUMNS),
+                                     version, attempt, commit)

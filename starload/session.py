@@ -51,3 +51,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, never-reused folder below the checkpoint root."""
     return f"{checkpoint_root(spark)}/starload/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller wrote itself, on whatever storage it lies."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def file_state(spark: SparkSession, path: str) -> tuple:
+    """Path, size and time of the last change of a file or folder; another tuple once it changes."""
+    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not system.exists(file):
+        return path, None, None
+    return path, system.getContentSummary(file).getLength(), system.getFileStatus(file).getModificationTime()
