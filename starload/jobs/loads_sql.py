@@ -9,7 +9,8 @@ existing warehouse (``dw_*`` views) or, for the ``LOAD_WAREHOUSE_*`` ones,
 an empty warehouse holding only the unknown members.
 """
 
-from starload.jobs.feed_sql import ACCEPTED, STAGED_TIME
+from starload.jobs.feed_sql import ACCEPTED, REJECTED_BATCHES, STAGED_TIME
+from starload.jobs.staging_sql import STAGE_RAW_LINES
 
 EMPTY_CUSTOMER = ("(SELECT CAST(0 AS BIGINT) AS customer_key, CAST(NULL AS BIGINT) AS customer_id, "
                   "CAST(NULL AS VARCHAR) AS full_name, CAST(NULL AS VARCHAR) AS address_line1, "
@@ -253,3 +254,41 @@ SELECT d.year, d.month_name, f.datetime_utc, f.order_number, f.amount AS order_a
 FROM f_final f JOIN c_final c ON c.customer_key = f.customer_key
 JOIN d_final d ON d.date_key = f.date_key
 JOIN p_final p ON p.product_key = f.product_key"""
+
+# Each landing file is a batch, numbered by its first arrival.
+LANDED_FILES = f"""
+landed AS ({STAGE_RAW_LINES}),
+files AS (SELECT file_name, row_number() OVER (ORDER BY min(received_at), file_name) AS batch_id
+          FROM raw_change_lines GROUP BY file_name),
+accepted AS (SELECT f.batch_id, l.* FROM landed l JOIN files f ON f.file_name = l.file_name)"""
+LOAD_LANDING_FILES = _ctes("dw_customer", "dw_product", "dw_date", "dw_order", LANDED_FILES) + f"\nSELECT {_FACT_COLS} FROM f_final"
+
+CLEAR_APPLIED_BATCHES = f"SELECT * FROM order_changes WHERE batch_id IN (SELECT batch_id FROM ({REJECTED_BATCHES}))"
+
+# Rows of batches that arrive in several appends, up to the append that closes them.
+_IN_TIME = """
+closing AS (SELECT batch_id, min(append_id) AS close_append FROM change_appends WHERE closes_batch GROUP BY batch_id),
+in_time AS (SELECT a.*, c.close_append FROM change_appends a JOIN closing c ON c.batch_id = a.batch_id
+            WHERE a.append_id <= c.close_append)"""
+_REJECTED_SPLIT = REJECTED_BATCHES.replace("order_changes", "in_time")
+# Applied batches are numbered in the order in which they closed.
+APPLIED_APPENDS = f"""{_IN_TIME},
+accepted AS (SELECT * REPLACE (dense_rank() OVER (ORDER BY close_append, batch_id) AS batch_id) FROM in_time
+             WHERE batch_id NOT IN (SELECT batch_id FROM ({_REJECTED_SPLIT})))"""
+STREAM_SPLIT_BATCHES = _ctes("dw_customer", "dw_product", "dw_date", "dw_order", APPLIED_APPENDS) + f"\nSELECT {_FACT_COLS} FROM f_final"
+
+SPLIT_BATCH_STATUS = f"""
+WITH {_IN_TIME},
+rejected AS ({_REJECTED_SPLIT}),
+rows AS (
+  SELECT a.batch_id, any_value(c.close_append) AS close_append, count(DISTINCT append_id) AS appends,
+         count(*) FILTER (append_id <= close_append) AS in_time, count(*) FILTER (append_id > close_append) AS late_rows
+  FROM change_appends a LEFT JOIN closing c ON c.batch_id = a.batch_id GROUP BY a.batch_id
+),
+judged AS (
+  SELECT *, CASE WHEN close_append IS NULL THEN 'pending' WHEN batch_id IN (SELECT batch_id FROM rejected) THEN 'rejected'
+                 ELSE 'applied' END AS status FROM rows
+)
+SELECT batch_id, status, appends, CASE WHEN status = 'applied' THEN in_time ELSE 0 END AS loaded_rows, late_rows,
+       CASE WHEN status = 'applied' THEN row_number() OVER (PARTITION BY status ORDER BY close_append, batch_id) END AS load_order
+FROM judged"""

@@ -6,10 +6,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from starload.jobs.common import Run, fact_columns, run_key
+from starload.operators import batches as B
 from starload.plans.warehouse import Warehouse
 from starload.session import scratch_path
 from starload.sources import tables
 from starload.streaming.changes import run_change_stream
+from starload.streaming.split_batches import SplitBatches, run_split_stream
 from starload.streaming.landing import LandingSink, run_landing_stream
 
 _STREAM_RUNS: dict[tuple, Run] = {}
@@ -63,3 +65,17 @@ def stream_raw_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     run_landing_stream(spark, tables.table_glob(base_dir, "raw_change_lines"), sink,
                        f"{root}/checkpoint")
     return sink.staged()
+
+
+def stream_split_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The order fact after a stream of batches that arrive in several appends, each applied when it closed."""
+    root = scratch_path(spark, "split")
+    wh = Warehouse.adopt(spark, f"{root}/warehouse", tables.warehouse_paths(base_dir))
+    store = SplitBatches.create(spark, f"{root}/batches")
+    run_split_stream(spark, tables.table_glob(base_dir, "change_appends"), store, wh, f"{root}/checkpoint")
+    return fact_columns(wh.table("fact"))
+
+
+def split_batch_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each batch that arrives in several appends: applied, rejected or pending, and its late rows."""
+    return B.split_batch_status(tables.read_table(spark, base_dir, "change_appends"))

@@ -89,6 +89,15 @@ CHANGE_COLUMNS = [n for n, _ in CHANGE_FIELDS]
 
 ORDER_CHANGES = _schema(("batch_id", T.LongType()), *CHANGE_FIELDS)
 
+# Change rows of batches that arrive in several appends.
+CHANGE_APPENDS = _schema(
+    ("row_id", T.LongType()),
+    ("append_id", T.LongType()),
+    ("batch_id", T.LongType()),
+    ("closes_batch", T.BooleanType()),
+    *CHANGE_FIELDS,
+)
+
 RAW_CHANGE_LINES = _schema(
     ("file_name", T.StringType()),
     ("line_no", T.LongType()),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starload import model
 from starload.functions.columns import (
     money_out_of_range, raw_time_out_of_range, round_to_minute, too_wide)
+from starload.operators.keys import rank_rows
 
 
 def _any(cols):
@@ -196,3 +197,28 @@ def lateness_by_batch(accepted: DataFrame, manifest: DataFrame, late_days: int =
                  F.coalesce(F.sum(F.when(lag > late_days, F.col("_n"))), F.lit(0))
                  .cast("bigint").alias("late_rows"),
                  F.max(lag).cast("int").alias("max_lag_days")))
+
+
+def closings(appends: DataFrame) -> DataFrame:
+    """The append that closed each batch: the first with a row that says so. Open batches are absent."""
+    return appends.filter("closes_batch").groupBy("batch_id").agg(F.min("append_id").alias("close_append"))
+
+
+def split_batch_status(appends: DataFrame) -> DataFrame:
+    """Whether each batch that arrives in several appends was applied, was rejected or is still pending.
+
+    A batch is judged on its rows up to the append that closes it; later rows are late and never count.
+    ``load_order`` numbers the applied batches in the order in which they closed.
+    """
+    placed = appends.join(closings(appends), "batch_id", "left")
+    in_time = F.col("append_id") <= F.col("close_append")
+    rows = placed.groupBy("batch_id", "close_append").agg(
+        F.count_distinct("append_id").alias("appends"), F.count_if(in_time).alias("in_time"), F.count_if(~in_time).alias("late_rows"))
+    verdict = validate_batches(placed.filter(in_time)).select("batch_id", "accepted")
+    judged = rows.join(verdict, "batch_id", "left").withColumn(
+        "status", F.when(F.col("accepted"), "applied").when(F.col("close_append").isNotNull(), "rejected").otherwise("pending"))
+    applied = judged.filter("accepted").select("batch_id", "close_append")
+    order, _ = rank_rows(applied, [F.col("close_append").asc(), F.col("batch_id").asc()], "load_order")
+    return judged.join(order.select("batch_id", "load_order"), "batch_id", "left").select(
+        "batch_id", "status", "appends", F.when(F.col("accepted"), F.col("in_time")).otherwise(0).cast("bigint").alias("loaded_rows"),
+        "late_rows", "load_order")

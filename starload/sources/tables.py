@@ -13,6 +13,7 @@ from starload import model
 
 SCHEMAS = {
     "order_changes": model.ORDER_CHANGES,
+    "change_appends": model.CHANGE_APPENDS,
     "raw_change_lines": model.RAW_CHANGE_LINES,
     "change_batches": model.CHANGE_BATCHES,
     "dw_customer": model.DIM_CUSTOMER,

@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-INPUT_TABLES = ["order_changes", "raw_change_lines", "change_batches", "dw_customer", "dw_product",
+INPUT_TABLES = ["order_changes", "change_appends", "raw_change_lines", "change_batches", "dw_customer", "dw_product",
                 "dw_date", "dw_order", "dw_audit"]
 
 

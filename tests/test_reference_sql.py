@@ -11,7 +11,7 @@ import pytest
 
 from oracle import assert_same, duck
 from starload.jobs import (
-    feed, feed_sql, loads, loads_sql, merges, merges_sql, reports, reports_sql, staging,
+    feed, feed_sql, history, history_sql, loads, loads_sql, merges, merges_sql, reports, reports_sql, staging,
     staging_sql, streams)
 
 AUDIT_CONTENT = ["change_type", "table_name", "row_key", "row_data"]
@@ -93,6 +93,17 @@ CASES = [
     ("fact_as_of_batch", loads.fact_as_of_batch, loads_sql.FACT_AS_OF_BATCH),
     ("stream_change_batches", streams.stream_change_batches, loads_sql.INCREMENTAL_LOAD_FACT),
     ("stream_raw_lines", streams.stream_raw_lines, staging_sql.STAGE_RAW_LINES),
+    ("order_state_history", history.order_state_history, history_sql.ORDER_STATE_HISTORY),
+    ("order_backlog_by_batch", history.order_backlog_by_batch, history_sql.ORDER_BACKLOG_BY_BATCH),
+    ("customer_address_periods", history.customer_address_periods,
+     history_sql.CUSTOMER_ADDRESS_PERIODS),
+    ("customer_retention", history.customer_retention, history_sql.CUSTOMER_RETENTION),
+    ("restated_months", history.restated_months, history_sql.RESTATED_MONTHS),
+    ("sales_rollup", history.sales_rollup, history_sql.SALES_ROLLUP),
+    ("load_landing_files", staging.load_landing_files, loads_sql.LOAD_LANDING_FILES),
+    ("clear_applied_batches", staging.clear_applied_batches, loads_sql.CLEAR_APPLIED_BATCHES),
+    ("stream_split_batches", streams.stream_split_batches, loads_sql.STREAM_SPLIT_BATCHES),
+    ("split_batch_status", streams.split_batch_status, loads_sql.SPLIT_BATCH_STATUS),
 ]
 
 AUDIT_CASES = [
