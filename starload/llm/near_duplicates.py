@@ -17,8 +17,10 @@ from starload.llm.text import among, distinct, hashes_of_words, map_rows, stored
 WORDS = 5
 #: Two texts link when their shingles' Jaccard similarity is at least this many percent.
 PERCENT = 75
-_EXTRA = 20  # a prefix has one more shingle, and asks for one more match, for so many shingles of the text
+_MATCHES = [1, 2, 4, 8, 16, 32]  # shared shingles that a text may ask for before it is compared
+_POSTING = 0.5  # cost of one more shingle in a prefix, in candidates
 _BUCKET = 100_000  # shingles that are sorted at once to find the shared ones
+_BITS = 40  # of a shingle's hash that travel to its bucket, whose number gives the others
 ROUNDS = 2
 
 
@@ -27,13 +29,8 @@ def shingle_set(data: bytes) -> np.ndarray:
     return distinct(window_hashes(hashes_of_words(data, any_case=True), WORDS))
 
 
-def _matches(n: Column) -> Column:
-    """Shingles that the prefix of a text with ``n`` shingles must share with that of a similar one."""
-    return F.floor(n / _EXTRA) + 1
-
-
-def common_shingles(texts: DataFrame, share: float = 1e-3) -> np.ndarray:
-    """Shingles that at least about a ``share`` of the texts have; they come last in every prefix.
+def common_shingles(texts: DataFrame, share: float = 1e-3) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that at least about a ``share`` of the texts have, ascending, and how many texts have them.
 
     A batch reports only what is common within it, and what is common overall is common in
     some batch. There are at most 1/share times as many as an average text has.
@@ -48,8 +45,10 @@ def common_shingles(texts: DataFrame, share: float = 1e-3) -> np.ndarray:
 
     total = texts.count()
     counted = map_rows(texts.select("data"), rows, "shingle long, n long, of long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    found = counted.filter(F.col("n") >= max(24, share * total)).select("shingle").collect()
-    return np.sort(np.array([r.shingle for r in found], np.int64).view(np.uint64))
+    found = counted.filter(F.col("n") >= max(24, share * total)).collect()
+    shingles = np.array([r.shingle for r in found], np.int64).view(np.uint64)
+    order = np.argsort(shingles)
+    return shingles[order], np.array([r.n for r in found], np.int64)[order]
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -61,11 +60,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     nothing. Rows without an id get the component null. Rows that repeat an id belong
     together. Other columns of ``docs`` are not read.
 
-    Texts with equal words are one node from the start. The prefix of a text holds so many of its
-    shingles, in one order for all texts, that a similar text must share several of them.
-    The order puts common shingles last, so texts that hold costly ones reach past them, and
-    the longer the prefix, the more matches it asks for. Only texts with enough shared
-    shingles are compared, exactly.
+    Texts with equal words are one node from the start. Shingles are ordered by the number of texts that have them. The
+    first ones of a text form its prefix, and similar texts share some of theirs. Each text lengthens its prefix as long as
+    that saves candidates, for every further shingle asks for one more match. A text of which over a quarter stands
+    nowhere else is similar to none. Texts with enough matches are compared, exactly.
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("data"))
@@ -80,84 +78,124 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     sizes = stored(spark, map_rows(texts, describe, "doc_id long, n long, key binary"), "shingle-counts")
     groups = sizes.filter("n > 0").groupBy("key").agg(F.min("doc_id").alias("node"), F.first("n").alias("n"))
-    nodes = groups.groupBy("node").agg(F.min("n").alias("n"))
-
-    buckets = math.ceil((sizes.agg(F.sum("n")).first()[0] or 1) / _BUCKET)
-    postings = _shared_prefixes(texts.filter("doc_id is not null"), common, buckets).join(nodes, "node")
-    links = _links(docs, stored(spark, postings, "postings"))
+    nodes = groups.filter("node is not null").groupBy("node").agg(F.min("n").alias("n"))
+    one_each = stored(spark, texts.withColumnRenamed("doc_id", "node").join(nodes.select("node"), "node"), "texts")
+    buckets = math.ceil((nodes.agg(F.sum("n")).first()[0] or 1) / _BUCKET)
+    shared = stored(spark, _shared_shingles(one_each, common, buckets), "shared-shingles")
+    links = _links(one_each, stored(spark, _prefixes(shared, nodes), "postings"))
     same_words = sizes.filter("n > 0").join(groups.drop("n"), "key").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
     components = connected_components(links.unionByName(same_words))
     return sizes.join(components, sizes["doc_id"] == components["node"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
 
 
-def _prefix(data: bytes, common: np.ndarray) -> np.ndarray:
-    """The first shingles of a text, common ones last."""
-    shingles = shingle_set(data)
-    size = len(shingles) - (PERCENT * len(shingles) + 99) // 100 + len(shingles) // _EXTRA + 1
-    is_common = among(shingles, common)
-    return np.concatenate([shingles[~is_common], shingles[is_common]])[:size]
-
-
-def _shared_prefixes(texts: DataFrame, common: Broadcast, buckets: int) -> DataFrame:
-    """``node``, ``shingle`` for the shingles of each text's prefix that other prefixes may have too.
+def _shared_shingles(texts: DataFrame, common: Broadcast, buckets: int) -> DataFrame:
+    """``node``, ``shingle``, ``texts`` for every shingle that several texts have.
 
     Most shingles stand in one text alone. They travel packed, many to a row, to the bucket of their hash, which
-    returns those that it finds twice. Common shingles are known to be shared, so any bucket may take them.
+    returns those that it finds twice. Common shingles are known to be shared and need no bucket of their own.
     """
     def pack():
+        shingles_in_order, _ = common.value
+
         def convert(batch):
-            first: dict[bytes, int] = {}  # equal texts of a batch count once
-            for node, data in zip(batch["doc_id"].to_pylist(), batch["data"].to_pylist(), strict=True):
-                first[data] = min(node, first.get(data, node))
-            found = [_prefix(data, common.value) for data in first]
-            nodes = np.repeat(np.fromiter(first.values(), np.int64, len(first)), [len(x) for x in found])
+            found = [shingle_set(data) for data in batch["data"].to_pylist()]
+            nodes = np.repeat(batch["node"].to_numpy(), [len(x) for x in found])
             shingles = np.concatenate(found)
-            spread = np.where(among(shingles, common.value), _spread(nodes), shingles)
-            bucket = (spread % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
+            often = among(shingles, shingles_in_order)
+            bucket = ((shingles >> np.uint64(_BITS)) % np.uint64(buckets)).astype(np.int64)
+            bucket[often] = -1 - nodes[often] % buckets
+            order = np.lexsort((nodes, bucket))
             own, starts = np.unique(bucket[order], return_index=True)
-            return {"bucket": own} | {name: [x.tobytes() for x in np.split(values[order], starts[1:])] if len(own) else []
-                                      for name, values in (("nodes", nodes), ("shingles", shingles))}
+            ends, nodes, shingles = np.append(starts[1:], len(order)), nodes[order], shingles[order]
+            short = shingles.view(np.uint8).reshape(-1, 8)[:, :_BITS // 8]
+            return {"bucket": own, "nodes": [_packed(nodes[a:b]) for a, b in zip(starts, ends, strict=True)],
+                    "shingles": [(shingles if k < 0 else short)[a:b].tobytes() for k, a, b in zip(own, starts, ends, strict=True)]}
         return convert
 
-    def meet(table: pa.Table) -> pa.Table:
-        nodes, shingles = (np.frombuffer(b"".join(table[name].to_pylist()), kind)
-                           for name, kind in (("nodes", np.int64), ("shingles", np.uint64)))
+    def meet(key: tuple, table: pa.Table) -> pa.Table:
+        bucket = key[0].as_py()
+        nodes = np.concatenate([_unpacked(x) for x in table["nodes"].to_pylist()])
+        data = b"".join(table["shingles"].to_pylist())
+        if bucket < 0:
+            at = np.searchsorted(common.value[0], np.frombuffer(data, np.uint64))
+            return pa.table({"node": nodes, "shingle": -1 - at, "texts": common.value[1][at]})
+        short = np.zeros((len(nodes), 8), np.uint8)
+        short[:, :_BITS // 8] = np.frombuffer(data, np.uint8).reshape(len(nodes), -1)
+        shingles = short.view(np.int64).ravel()
         _, at, counts = np.unique(shingles, return_inverse=True, return_counts=True)
-        keep = (counts[at] > 1) | among(shingles, common.value)
-        return pa.table({"node": nodes[keep], "shingle": shingles[keep].view(np.int64)})
+        keep = counts[at] > 1
+        return pa.table({"node": nodes[keep], "shingle": shingles[keep] | bucket << _BITS, "texts": counts[at][keep]})
+
+    packed = map_rows(texts.select("node", "data"), pack, "bucket long, nodes binary, shingles binary")
+    return packed.groupBy("bucket").applyInArrow(meet, "node long, shingle long, texts long")
+
 
-    packed = map_rows(texts, pack, "bucket long, nodes binary, shingles binary")
-    return packed.groupBy("bucket").applyInArrow(meet, "node long, shingle long")
+def _packed(ascending: np.ndarray) -> bytes:
+    """Ascending whole numbers as their differences, in as few bytes as all fit."""
+    steps = np.diff(ascending)
+    kind = next(k for k in "BHIQ" if not len(steps) or int(steps.max()) <= np.iinfo(k).max)
+    return kind.encode() + ascending[:1].tobytes() + steps.astype(kind).tobytes()
 
 
-def _spread(nodes: np.ndarray) -> np.ndarray:
-    return nodes.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(20)
+def _unpacked(data: bytes) -> np.ndarray:
+    first = np.frombuffer(data, np.int64, 1, 1)
+    return np.cumsum(np.concatenate([first, np.frombuffer(data, chr(data[0]), offset=9).astype(np.int64)]))
 
 
-def _links(docs: DataFrame, postings: DataFrame) -> DataFrame:
+def _overlap(n: Column, others: Column | None = None) -> Column:
+    """Shingles that a text must share with a similar one of ``others`` shingles; without these, with any similar one."""
+    if others is None:
+        return F.ceil(n * PERCENT / 100)
+    return F.ceil((n + others) * PERCENT / (100 + PERCENT))
+
+
+def _prefixes(shared: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node``, ``n``, ``matches``, ``known``, ``indexed``, ``shingle``: the shingles of each text's prefix that others have too.
+
+    ``matches`` tells how many matches the text asks for, ``known`` how many of its shingles others have.
+    ``indexed`` marks the shingles that count towards texts with at least as many; more must be shared with them.
+
+    A similar text has at least three quarters of this one's shingles. So it has ``matches`` of any that are a quarter
+    of them and ``matches`` more. Those that stand in no other text come first and need not be listed.
+    """
+    def place(rows: DataFrame) -> DataFrame:
+        found = rows.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("shared")).join(nodes, "node")
+        least = _overlap(F.col("n"))
+        return found.withColumn("least", least).withColumn("room", F.size("shared") - least).filter("room >= 0")
+
+    # Texts that are similar to none leave shingles behind that no other text has.
+    rest = shared.join(place(shared).select("node"), "node")
+    counts = rest.groupBy("shingle").agg(F.count("*").alias("texts")).filter("texts > 1")
+    found = place(rest.drop("texts").join(counts, "shingle"))
+    options = []
+    for matches in _MATCHES:
+        size = (F.col("room") + matches).cast("int")
+        candidates = F.aggregate(F.slice("shared", F.lit(1), size), F.lit(0.0), lambda total, s: total + s["texts"])
+        options.append(F.when(F.col("least") >= matches, F.struct((candidates / matches + size * _POSTING).alias("cost"), F.lit(matches).alias("matches"))))
+    found = found.withColumn("matches", F.array_min(F.array(*options))["matches"])
+    prefix = F.slice("shared", F.lit(1), (F.col("room") + F.col("matches")).cast("int"))["shingle"]
+    to_larger = F.size("shared") - _overlap(F.col("n"), F.col("n"))
+    return found.select("node", "n", "matches", F.size("shared").alias("known"), to_larger.alias("room"), F.posexplode(prefix).alias("at", "shingle")).select(
+        "node", "n", "matches", "known", ((F.col("room") >= 0) & (F.col("at") < F.col("room") + F.col("matches"))).alias("indexed"), "shingle")
+
+
+def _links(texts: DataFrame, postings: DataFrame) -> DataFrame:
     """Edges ``a``, ``b`` that connect whatever similar texts connect.
 
     The texts that share a shingle first choose a leader, and each text is compared with the leader that it shares
     most shingles with. A few rounds with other leaders connect large groups of copies at the cost of one
     comparison for each text. Whatever then still shares shingles without being connected is compared in full.
     """
-    spark = docs.sparkSession
-    counts = postings.groupBy("shingle").agg(F.count("*").alias("texts")).filter("texts > 1")
-    postings = stored(spark, postings.join(counts.select("shingle"), "shingle"), "postings")
-    # A similar text has at least three quarters of this one's shingles and asks for as many matches.
-    enough = postings.groupBy("node").agg(F.count("*").alias("shared"), F.first("n").alias("n")).filter(
-        F.col("shared") >= _matches(F.floor(F.col("n") * PERCENT / 100))).select("node")
-    placed = postings.join(enough, "node").withColumn("component", F.col("node"))
+    spark = texts.sparkSession
+    placed = postings.withColumn("component", F.col("node"))
 
     def sets():
         def convert(batch):
-            return {"node": batch["doc_id"], "shingles": [shingle_set(d).tobytes() for d in batch["data"].to_pylist()]}
+            return {"node": batch["node"], "shingles": [shingle_set(d).tobytes() for d in batch["data"].to_pylist()]}
         return convert
 
-    texts = docs.join(enough.withColumnRenamed("node", "doc_id"), "doc_id").select(
-        "doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("data"))
+    texts = texts.join(postings.select("node").distinct(), "node").select("node", "data")
     texts = stored(spark, map_rows(texts, sets, "node long, shingles binary"), "shingle-sets")
 
     links = spark.createDataFrame([], "a long, b long")
@@ -175,20 +213,16 @@ def _links(docs: DataFrame, postings: DataFrame) -> DataFrame:
     return links
 
 
-def _alike(n: Column, m: Column) -> Column:
-    """Whether texts with so many shingles can be similar."""
-    return F.least(n, m) * 100 >= F.greatest(n, m) * PERCENT
-
-
 def _with_leaders(placed: DataFrame, attempt: int) -> DataFrame:
     """Each text with the leader, not connected to it yet, that it shares most shingles with.
 
-    The order of leaders is the same for all shingles, so that similar texts have mostly the same.
+    Texts with little of their own come first, as edited copies are more like the original than like each other. The
+    order of leaders is the same for all shingles, so that similar texts have mostly the same.
     """
     leaders = placed.groupBy("shingle").agg(
-        F.min_by(F.struct("node", "n", "component"), F.xxhash64("node", F.lit(attempt))).alias("leader"))
+        F.min_by(F.struct("node", "n", "component", "known"), F.struct(F.floor((1 - F.col("known") / F.col("n")) * 32), F.xxhash64("node", F.lit(attempt)))).alias("leader"))
     met = placed.join(leaders, "shingle").filter(
-        (F.col("component") != F.col("leader.component")) & _alike(F.col("n"), F.col("leader.n")))
+        (F.col("component") != F.col("leader.component")) & (F.least("known", "leader.known") >= _overlap(F.col("n"), F.col("leader.n"))))
     shared = met.groupBy(F.col("node").alias("a"), F.col("leader.node").alias("b")).count()
     return shared.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
 
@@ -197,17 +231,21 @@ def _all_pairs(placed: DataFrame) -> DataFrame:
     """All pairs of texts, not connected yet, that share enough shingles.
 
     Two texts of different components share only shingles that are still here, so these can be counted. The
-    largest component of each shingle is on one side only.
+    largest component of each shingle is on one side only. Of the text with fewer shingles, only indexed ones count.
     """
     sizes = placed.groupBy("shingle", "component").count()
     main = sizes.groupBy("shingle").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
-    placed = placed.join(main, "shingle")
+    placed = placed.join(main, "shingle").withColumn("text", F.struct("n", "node", "matches"))
     x, y = placed.filter("component != main").alias("x"), placed.alias("y")
     once = (F.col("y.component") == F.col("y.main")) | (F.col("x.component") < F.col("y.component"))
-    met = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component")) & once
-                 & _alike(F.col("x.n"), F.col("y.n")))
-    return met.groupBy(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).agg(
-        F.count("*").alias("shared"), F.first(_matches(F.least("x.n", "y.n"))).alias("least")).filter("shared >= least").select("a", "b")
+    counts = F.when(F.col("x.text") > F.col("y.text"), F.col("y.indexed")).otherwise(F.col("x.indexed"))
+    can_link = F.least("x.known", "y.known") >= _overlap(F.col("x.n"), F.col("y.n"))
+    met = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component")) & once & counts & can_link)
+    pairs = met.groupBy(F.least("x.text", "y.text").alias("a"), F.greatest("x.text", "y.text").alias("b")).agg(F.count("*").alias("shared"))
+    # What two texts share beyond the prefix that ends first is at most the rest of that text.
+    beyond = F.greatest(_overlap(F.col("a.n"), F.col("a.n")) - F.col("a.matches"), _overlap(F.col("b.n")) - F.col("b.matches"))
+    return pairs.filter(F.col("shared") >= _overlap(F.col("a.n"), F.col("b.n")) - beyond).select(
+        F.col("a.node").alias("a"), F.col("b.node").alias("b"))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
