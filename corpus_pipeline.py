@@ -15,8 +15,14 @@ from starload.llm.text import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in which no language is recognised; learns from those with a ``lang``."""
-    found = language.identify_languages(docs, language.learn_languages(docs), reject=True)
+    """Drop documents in which no language is recognised; learns from those with a ``lang``.
+
+    Null, empty and letterless texts go too. Without any ``lang`` there is nothing to learn, and all documents stay.
+    """
+    model = language.learn_languages(docs)
+    if not model.languages:
+        return docs
+    found = language.identify_languages(docs, model, reject=True)
     rejected = found.filter(F.col("lang_pred") == language.UNDETERMINED)
     return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import unicodedata
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.llm.text import among, map_rows
+from starload.llm.text import Memo, among, map_rows
 
 UNDETERMINED = "und"
 _BITS = 7  # symbols of the alphabet: the most frequent characters of the sample, and one for all others
@@ -56,16 +55,18 @@ class Familiarity:
         return not len(values) or values.mean() <= self.limit + self.noise / np.sqrt(len(values))
 
 
-@lru_cache(maxsize=1)
-def _letters() -> np.ndarray:
-    """Which code points are letters, marks on letters or the blank."""
-    return np.fromiter((c == 32 or unicodedata.category(chr(c))[0] in "LM" for c in range(0x110000)), bool, 0x110000)
+def _letters(end: int) -> np.ndarray:
+    """Which code points below ``end`` are letters, marks on letters or the blank."""
+    return np.fromiter((c == 32 or unicodedata.category(chr(c))[0] in "LM" for c in range(end)), bool, end)
+
+
+_LETTERS = Memo(_letters)
 
 
 def _letter_runs(text: str) -> np.ndarray:
     """Every run of three letters as a number; blanks before and after a word count as letters."""
     points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "replace"), np.uint32)
-    letter = _letters()[points]
+    letter = _LETTERS[0x110000][points]
     inside = letter[:-2] & letter[1:-1] & letter[2:] & (points[1:-1] != 32)
     first, second, third = (points[i:len(points) - 2 + i][inside].astype(np.uint64) for i in range(3))
     return first << np.uint64(42) | second << np.uint64(21) | third
@@ -77,8 +78,7 @@ class LanguageModel:
 
     alphabet: np.ndarray  # code points, symbol 1 first
     grams: np.ndarray  # codes of the n-grams that the landmarks have
-    landmarks: np.ndarray  # n-grams x landmarks: 1 where a landmark has the n-gram, scaled to unit length
-    weights: np.ndarray  # landmarks x languages
+    weights: np.ndarray  # n-grams x languages: the landmarks that have an n-gram, by their weights
     bias: np.ndarray  # by language
     languages: list[str]
     familiarity: Familiarity | None = None
@@ -113,7 +113,7 @@ class Scorer:
         return found / np.sqrt(np.maximum(found.sum(1, keepdims=True), 1))
 
     def score(self, texts: list[str]) -> np.ndarray:
-        return self.presence(texts) @ self.model.landmarks @ self.model.weights + self.model.bias
+        return self.presence(texts) @ self.model.weights + self.model.bias
 
 
 def learn_languages(docs: DataFrame, per_language: int = 400, landmarks: int = 160, max_chars: int = 20_000,
@@ -131,7 +131,7 @@ def learn_languages(docs: DataFrame, per_language: int = 400, landmarks: int = 1
               known.filter(F.col("lang") == lang).select("lang", "text", at.alias("at")).orderBy("at").limit(per_language).collect()]
     texts, labels = [r.text for r in sample], np.array([languages.index(r.lang) for r in sample], int)
     if not texts:
-        return LanguageModel(np.zeros(0, int), np.zeros(0, int), np.zeros((0, 0)), np.zeros((0, 0)), np.zeros(0), [])
+        return LanguageModel(np.zeros(0, int), np.zeros(0, int), np.zeros((0, 0)), np.zeros(0), [])
     points, counts = np.unique(np.frombuffer("".join(texts).lower().encode("utf-32-le", "replace"), np.uint32), return_counts=True)
     alphabet = points[np.argsort(-counts, kind="stable")][:(1 << _BITS) - 1]
     chosen = [i for k in range(len(languages)) for i in np.flatnonzero(labels == k)[:max(1, landmarks // len(languages))]]
@@ -146,8 +146,8 @@ def learn_languages(docs: DataFrame, per_language: int = 400, landmarks: int = 1
     targets = np.where(labels[:, None] == np.arange(len(languages)), 1.0, -1.0)
     share = 1 / np.bincount(labels, minlength=len(languages))[labels][:, None]  # languages weigh the same
     solved = np.linalg.solve(mapped.T @ (share * mapped) + ridge * np.eye(mapped.shape[1]), mapped.T @ (share * targets))
-    return LanguageModel(alphabet, grams, np.ascontiguousarray(marks, np.float32),
-                         (root @ solved[:-1]).astype(np.float32), solved[-1], languages, Familiarity(texts, labels))
+    # The kernel is an inner product, so the landmarks' weights add up to weights of the n-grams.
+    return LanguageModel(alphabet, grams, (marks @ (root @ solved[:-1])).astype(np.float32), solved[-1], languages, Familiarity(texts, labels))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, reject: bool = False) -> DataFrame:

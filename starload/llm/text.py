@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +21,15 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class Memo(dict):
-    """A bounded dict that fills itself: ``memo[key]`` computes a missing value once."""
+    """A bounded dict that fills itself: ``memo[key]`` computes a missing value once. It is pickled empty."""
 
     def __init__(self, compute: Callable):
         super().__init__()
         self.compute = compute
 
+    def __reduce__(self):
+        return type(self), (self.compute,)
+
     def __missing__(self, key):
         if len(self) >= MEMO_ENTRIES:
             self.clear()
@@ -64,13 +66,12 @@ def _hash_piece(data: np.ndarray, any_case: bool) -> np.ndarray:
     inside[1:-1] = _IN_WORD[data]
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
-    powers, inverse = _powers(1 << max(16, len(data).bit_length()))
+    powers, inverse = _POWERS[1 << max(16, len(data).bit_length())]
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((_ANY_CASE if any_case else _CODES)[data] * powers[:len(data)], out=sums[1:])
     return _mixed((sums[ends] - sums[starts]) * inverse[starts])
 
 
-@lru_cache(maxsize=2)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the hash base and of its inverse modulo 2**64."""
     one = np.ones(1, np.uint64)
@@ -78,6 +79,9 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
                  for base in (int(_BASE), pow(int(_BASE), -1, 1 << 64)))
 
 
+_POWERS = Memo(_powers)
+
+
 def _mixed(hashes: np.ndarray) -> np.ndarray:
     hashes ^= hashes >> np.uint64(31)
     hashes *= _MIX

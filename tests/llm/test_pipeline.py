@@ -3,9 +3,17 @@
 from __future__ import annotations
 
 import base64
+import os
 import random
+import subprocess
+import sys
+
+import pytest
+from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from starload.llm import language, near_duplicates, text
 
 from .conftest import SCHEMA, passage
 from .test_bpe import RANKS
@@ -38,3 +46,27 @@ def test_texts_in_languages_that_were_not_learned_go(spark):
     docs = spark.createDataFrame([(i, t, lang, None, len(t)) for i, t, lang in rows], SCHEMA)
     kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
     assert sorted(r.doc_id for r in kept) == list(range(202))
+
+
+def test_all_documents_stay_where_no_language_is_known(spark, odd_rows):
+    docs = odd_rows.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == docs.count()
+
+
+@pytest.mark.parametrize("name,stage", corpus_pipeline.STAGES[:-1])
+def test_stages_keep_the_columns_of_odd_and_of_no_rows(spark, odd_rows, tmp_path, name, stage):
+    spark.createDataFrame([(1, passage(500, 40)), (None, None)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    assert stage(spark, odd_rows, str(tmp_path)).columns == odd_rows.columns
+    kept = stage(spark, odd_rows, str(tmp_path)).select("doc_id").distinct().collect()
+    assert 5 in {r.doc_id for r in kept}
+    assert stage(spark, odd_rows.limit(0), str(tmp_path)).collect() == []
+
+
+def test_functions_for_executors_need_no_copy_of_the_package():
+    """Runs pickled functions in a process that cannot import the package."""
+    data = cloudpickle.dumps((near_duplicates.shingle_set, language.Familiarity, text.word_memo))
+    code = ("import pickle, sys; shingles, familiarity, memo = pickle.load(sys.stdin.buffer); "
+            "assert len(shingles(b'a b c d e f')) == 2; assert familiarity(['some words here'] * 4, __import__('numpy').zeros(4, int)).holds('words'); "
+            "assert memo()[b'x']; assert not any(m.split('.')[0] == 'starload' for m in sys.modules)")
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", code], input=data, check=True, cwd="/", env=env)
