@@ -157,7 +157,8 @@ def _prefixes(shared: DataFrame, nodes: DataFrame) -> DataFrame:
     ``indexed`` marks the shingles that count towards texts with at least as many; more must be shared with them.
 
     A similar text has at least three quarters of this one's shingles. So it has ``matches`` of any that are a quarter
-    of them and ``matches`` more. Those that stand in no other text come first and need not be listed.
+    of them and ``matches`` more. Those that stand in no other text come first and need not be listed. Every text met at a
+    shingle costs a row, and a comparison for each ``matches`` of them.
     """
     def place(rows: DataFrame) -> DataFrame:
         found = rows.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("shared")).join(nodes, "node")
@@ -172,7 +173,7 @@ def _prefixes(shared: DataFrame, nodes: DataFrame) -> DataFrame:
     for matches in _MATCHES:
         size = (F.col("room") + matches).cast("int")
         candidates = F.aggregate(F.slice("shared", F.lit(1), size), F.lit(0.0), lambda total, s: total + s["texts"])
-        options.append(F.when(F.col("least") >= matches, F.struct((candidates / matches + size * _POSTING).alias("cost"), F.lit(matches).alias("matches"))))
+        options.append(F.when(F.col("least") >= matches, F.struct((candidates * (1 + 1 / matches) + size * _POSTING).alias("cost"), F.lit(matches).alias("matches"))))
     found = found.withColumn("matches", F.array_min(F.array(*options))["matches"])
     prefix = F.slice("shared", F.lit(1), (F.col("room") + F.col("matches")).cast("int"))["shingle"]
     to_larger = F.size("shared") - _overlap(F.col("n"), F.col("n"))
