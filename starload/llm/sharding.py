@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import heapq
 import math
+from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from starload.llm.text import stored
@@ -31,12 +33,11 @@ def draw_splitters(rows: DataFrame, weight: float, ranges: int, per_range: int =
 def shard_documents(docs: DataFrame, shards: int = 16, ranges_per_shard: int = 64, rows_per_range: int = 1_000_000) -> DataFrame:
     """``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot``, a gapless number within the shard from 0.
 
-    Rows are ordered by a key made of the text's checksum and a hash of the id. Equal texts
-    are neighbours, yet a group of copies larger than a shard can be split. Splitters
-    drawn from a size-weighted sample cut that order into many ranges; ranges that turn
-    out to hold over twice their share are cut again. Whole ranges then go to the
-    shards in order. Sizes are UTF-8 bytes plus one; a null text has size 1 and its checksum is 0.
-    Repeated rows are kept. Their number and the number of ranges, not the number of rows, bound what is collected.
+    Rows are ordered by a key made of the text's checksum and a hash of the id. Splitters drawn from a size-weighted
+    sample cut that order into many ranges; ranges that turn out to hold over twice their share are cut again. Whole
+    ranges then go to the shards, the largest first, each to the shard with the fewest bytes. Equal texts go to one
+    shard, however many ranges they fill, unless they are larger than a shard. Sizes are UTF-8 bytes plus one; a null text has size 1 and
+    its checksum is 0. Repeated rows are kept. The number of ranges, not the number of rows, bounds what is collected.
     """
     data = F.coalesce("text", F.lit("")).cast("binary")
     crc = F.crc32(data)
@@ -45,26 +46,53 @@ def shard_documents(docs: DataFrame, shards: int = 16, ranges_per_shard: int = 6
         (F.shiftleft(crc, _ID_BITS) + F.pmod(F.xxhash64("doc_id"), F.lit(1 << _ID_BITS))).alias("key")), "shard-rows")
     total = rows.agg(F.sum("size").alias("size"), F.count("*").alias("n")).first()
     weight, ranges = total["size"] or 0, max(shards * ranges_per_shard, math.ceil(total["n"] / rows_per_range))
-    splitters = draw_splitters(rows, weight, ranges)
-    for attempt in range(1, 6):
+    splitters = sorted({_text_start(key) for key in draw_splitters(rows, weight, ranges)})
+    for attempt in range(1, 8):
         placed = rows.withColumn("range", find_range(F.col("key"), splitters))
-        loads = {r.range: r for r in placed.groupBy("range").agg(
-            F.sum("size").alias("size"), F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high")).collect()}
-        overfull = [r for r in loads.values() if r["size"] > 2 * weight / ranges and r["low"] < r["high"]]
-        if not overfull or attempt == 5:
+        loads = placed.groupBy("range").agg(
+            F.sum("size").alias("size"), F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high")).collect()
+        overfull = [r for r in loads if r["size"] > 2 * weight / ranges and r["low"] < r["high"]]
+        if not overfull or attempt == 7:
             break
         heavy = placed.filter(F.col("range").isin([r.range for r in overfull]))
         size = sum(r["size"] for r in overfull)
-        more = draw_splitters(heavy, size, math.ceil(2 * size * ranges / weight), salt=attempt)
-        if set(more) <= set(splitters):
+        one_text = {_text_start(r["low"]) for r in overfull if _is_one_text(r)}
+        more = set()
+        for key in draw_splitters(heavy, size, math.ceil(2 * size * ranges / weight), salt=attempt):
+            start = _text_start(key)
+            more |= {key} if start in one_text else {start, start + (1 << _ID_BITS)}
+        if more <= set(splitters):
             break
         splitters = sorted({*splitters, *more})
-    places, done, slots = [], 0, [0] * shards
-    for r in sorted(loads.values(), key=lambda r: r.range):
-        shard = min(shards - 1, int((done + r["size"] / 2) * shards / weight))
-        places.append((r.range, shard, slots[shard]))
-        done, slots[shard] = done + r["size"], slots[shard] + r["n"]
-    where = docs.sparkSession.createDataFrame(places, "range int, shard int, first long")
+    where = docs.sparkSession.createDataFrame(_place(loads, shards), "range int, shard int, first long")
     number = F.row_number().over(Window.partitionBy("range").orderBy("key", "doc_id")) - 1
     return placed.withColumn("number", number).join(F.broadcast(where), "range").select(  # one row for each range
         "doc_id", "size", "text_crc32", "shard", (F.col("first") + F.col("number")).alias("slot"))
+
+
+def _text_start(key: int) -> int:
+    """The smallest key of the same text."""
+    return key >> _ID_BITS << _ID_BITS
+
+
+def _is_one_text(load: Row) -> bool:
+    return _text_start(load["low"]) == _text_start(load["high"])
+
+
+def _place(loads: list[Row], shards: int) -> list[tuple[int, int, int]]:
+    """Range, shard and first slot for every range."""
+    groups = defaultdict(list)
+    for r in loads:
+        groups[_text_start(r["low"]) if _is_one_text(r) else -1 - r["range"]].append(r)
+    share = sum(r["size"] for r in loads) / shards
+    units = []
+    for group in groups.values():
+        units += [group] if sum(r["size"] for r in group) <= share else [[r] for r in group]
+    places, slots, filled = [], [0] * shards, [(0, shard) for shard in range(shards)]
+    for unit in sorted(units, key=lambda unit: (-sum(r["size"] for r in unit), unit[0]["range"])):
+        size, shard = heapq.heappop(filled)
+        for r in unit:
+            places.append((r["range"], shard, slots[shard]))
+            size, slots[shard] = size + r["size"], slots[shard] + r["n"]
+        heapq.heappush(filled, (size, shard))
+    return places
