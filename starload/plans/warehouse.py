@@ -424,3 +424,30 @@ class Warehouse:
             return commit(head.staging_path)
         return self._replace_staging(head, self.staging().join(batch_ids, "batch_id", "left_anti").select(*STAGED_COLUMNS),
                                      version, attempt, commit)
+
+    # ------------------------------------------------------------ corrections
+    def move_facts(self, moves: dict[str, DataFrame], load_time: dt.datetime | None = None) -> Commit | None:
+        """Point the facts of some dimension members at others, all in one commit.
+
+        ``moves`` gives ``old_key`` and ``new_key`` for each dimension's name. Only ranges of the fact with such
+        orders are written, and each moved order is audited as an overwrite. Without such orders nothing is committed.
+        """
+        checkpoint_root(self.spark)
+        head = self.head()
+        rows, moved = self.table("fact", head).select(*model.FACT_COLUMNS), F.lit(False)
+        for name, pairs in moves.items():
+            rows = rows.join(pairs.select(F.col("old_key").alias(KEYS[name]), F.col("new_key").alias(f"_{name}")), KEYS[name], "left")
+            moved = moved | F.col(f"_{name}").isNotNull()
+        rows = rows.filter(moved).withColumns({KEYS[name]: F.coalesce(f"_{name}", KEYS[name]) for name in moves}).select(
+            *model.FACT_COLUMNS, F.lit(0).cast("bigint").alias("batch_id")).checkpoint(eager=True)
+        if rows.isEmpty():
+            return None
+        version, attempt = head.version + 1, uuid.uuid4().hex[:12]
+        fact = self._write_fact(head, rows, rows, version, attempt)
+        try:
+            stamped, seq_max = stamp_audit(fact.changes, head.audit_seq_max, load_time or _utc_now())
+            self._write(stamped, "audit", version, attempt)
+        finally:
+            fact.plan.unpersist()
+        paths = head.paths | {"fact": self._path("fact_ranges", version, attempt), "audit": self._path("audit", version, attempt)}
+        return self._commit(version, attempt, None, paths, head.key_max, seq_max, head.staging_path)

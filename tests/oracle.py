@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 
 INPUT_TABLES = ["order_changes", "change_appends", "raw_change_lines", "change_batches", "dw_customer", "dw_product",
-                "dw_date", "dw_order", "dw_audit"]
+                "dw_date", "dw_order", "dw_audit", "customer", "part", "orders", "lineitem"]
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
@@ -31,7 +31,8 @@ def _norm(v):
     if isinstance(v, Decimal):
         return format(v.normalize(), "f") if v != 0 else "0"
     if isinstance(v, float):
-        return format(Decimal(repr(v)).normalize(), "f") if v != 0 else "0"
+        # Sums of doubles depend on the order of their terms in the last digits.
+        return format(Decimal(f"{v:.12g}").normalize(), "f") if v != 0 else "0"
     if isinstance(v, int):
         return str(v)
     if isinstance(v, dt.datetime):

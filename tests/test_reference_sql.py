@@ -11,7 +11,7 @@ import pytest
 
 from oracle import assert_same, duck
 from starload.jobs import (
-    feed, feed_sql, history, history_sql, loads, loads_sql, merges, merges_sql, reports, reports_sql, staging,
+    corrections, corrections_sql, feed, feed_sql, history, history_sql, loads, loads_sql, merges, merges_sql, reports, reports_sql, staging,
     staging_sql, streams)
 
 AUDIT_CONTENT = ["change_type", "table_name", "row_key", "row_data"]
@@ -104,6 +104,10 @@ CASES = [
     ("clear_applied_batches", staging.clear_applied_batches, loads_sql.CLEAR_APPLIED_BATCHES),
     ("stream_split_batches", streams.stream_split_batches, loads_sql.STREAM_SPLIT_BATCHES),
     ("split_batch_status", streams.split_batch_status, loads_sql.SPLIT_BATCH_STATUS),
+    ("refresh_star_extract", corrections.refresh_star_extract, corrections_sql.REFRESH_STAR_EXTRACT),
+    ("fold_incomplete_versions", corrections.fold_incomplete_versions,
+     corrections_sql.FOLD_INCOMPLETE_VERSIONS),
+    ("load_product_bridge", corrections.load_product_bridge, corrections_sql.LOAD_PRODUCT_BRIDGE),
 ]
 
 AUDIT_CASES = [
