@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -29,6 +29,9 @@ QUARANTINE_SCHEMA = T.StructType([
     T.StructField("line_no", T.LongType(), True),
     T.StructField("reasons", T.ArrayType(T.StringType()), True),
 ])
+#: Written lines lie in this many folders by a hash of their file's name.
+FILE_PARTS = 256
+_PART = "file_part"
 
 
 class LandingSink:
@@ -50,39 +53,52 @@ class LandingSink:
         return sorted((int(r["epoch"]), r["attempt"]) for r in rows)
 
     def _paths(self, kind: str) -> list[str]:
-        return [f"{self.root}/{kind}/{e:012d}-{a}" for e, a in self._markers()]
+        return [f"{self.root}/{kind}/epoch={e:012d}-{a}" for e, a in self._markers()]
 
-    def staged(self) -> DataFrame:
-        paths = self._paths("staged")
+    def _rows(self, kind: str, schema: T.StructType) -> DataFrame:
+        schema = T.StructType([*schema.fields, T.StructField(_PART, T.IntegerType(), True)])
+        paths = self._paths(kind)
         if not paths:
-            return self.spark.createDataFrame([], model.STAGED_LINES)
-        return self.spark.read.schema(model.STAGED_LINES).parquet(*paths)
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", f"{self.root}/{kind}").parquet(*paths).select(schema.names)
+
+    def staged(self) -> DataFrame:
+        return self._rows("staged", model.STAGED_LINES).drop(_PART)
 
     def quarantine(self) -> DataFrame:
-        paths = self._paths("quarantine")
-        if not paths:
-            return self.spark.createDataFrame([], QUARANTINE_SCHEMA)
-        return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(*paths)
+        return self._rows("quarantine", QUARANTINE_SCHEMA).drop(_PART)
+
+    def seen(self, lines: DataFrame) -> DataFrame:
+        """``file_name`` and ``line_no`` already written for the files of ``lines``; reads only the folders that can hold them."""
+        parts = [r[0] for r in lines.select(_file_part()).distinct().collect()]  # at most FILE_PARTS
+        written = (self._rows("staged", model.STAGED_LINES).select("file_name", "line_no", _PART)
+                   .unionByName(self._rows("quarantine", QUARANTINE_SCHEMA).select("file_name", "line_no", _PART)))
+        return (written.filter(F.col(_PART).isin(parts)).drop(_PART)
+                .join(lines.select("file_name").distinct(), "file_name", "left_semi"))
+
+    def _write(self, rows: DataFrame, kind: str, name: str) -> None:
+        """Lines of one folder are brought together, and large folders split, so that each gets few files."""
+        (rows.withColumn(_PART, _file_part()).hint("rebalance", _PART)
+         .write.partitionBy(_PART).parquet(f"{self.root}/{kind}/epoch={name}"))
 
     def write_epoch(self, lines: DataFrame, epoch_id: int) -> None:
         if any(e == epoch_id for e, _ in self._markers()):
             return
         batch = S.distinct_lines(lines)
-        # Files of this micro-batch: bounded by the files per trigger.
-        files = batch.select("file_name").distinct()
-        seen = (self.staged().select("file_name", "line_no")
-                .unionByName(self.quarantine().select("file_name", "line_no"))
-                .join(F.broadcast(files), "file_name", "left_semi"))
-        fresh = batch.join(seen, ["file_name", "line_no"], "left_anti")
+        fresh = batch.join(self.seen(lines), ["file_name", "line_no"], "left_anti")
         parsed = S.parse_lines(fresh).persist()
         attempt = uuid.uuid4().hex[:12]
-        S.staged_rows(parsed).write.parquet(f"{self.root}/staged/{epoch_id:012d}-{attempt}")
-        S.quarantined_rows(parsed).write.parquet(f"{self.root}/quarantine/{epoch_id:012d}-{attempt}")
+        self._write(S.staged_rows(parsed), "staged", f"{epoch_id:012d}-{attempt}")
+        self._write(S.quarantined_rows(parsed), "quarantine", f"{epoch_id:012d}-{attempt}")
         parsed.unpersist()
         self.spark.createDataFrame([(epoch_id, attempt)], MARKER_SCHEMA).coalesce(1).write.parquet(
             f"{self.root}/_epochs/{epoch_id:012d}-{attempt}")
 
 
+def _file_part() -> Column:
+    return F.pmod(F.xxhash64("file_name"), F.lit(FILE_PARTS)).cast("int").alias(_PART)
+
+
 def run_landing_stream(spark: SparkSession, source: str, sink: LandingSink, checkpoint: str, *,
                        max_files_per_trigger: int | None = None,
                        processing_time: str | None = None) -> StreamingQuery | None:

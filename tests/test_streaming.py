@@ -147,3 +147,23 @@ def test_continuous_stream_picks_up_new_files(spark, batch_result):
     finally:
         query.stop()
     assert snapshot(wh) == batch_result
+
+
+def test_landing_stream_reads_only_folders_of_its_files(spark):
+    root = scratch()
+    # Made-up landing lines, one for each of many files.
+    lines = [(f"{i}.csv", 1, "7", "Ann", "Main St", "York", "111", "NY", str(i), "01-02-2020 10:00:31", "5.5", "9", "Pen", "1.25",
+              dt.datetime(2020, 1, 4)) for i in range(60)]
+    sink = LandingSink.create(spark, str(root / "sink"))
+    sink.write_epoch(spark.createDataFrame(lines, model.RAW_CHANGE_LINES), 0)
+    again = spark.createDataFrame(lines[:2], model.RAW_CHANGE_LINES)
+    needed = {r["file_name"] for r in again.collect()}
+    folders = {f.parent for f in (root / "sink" / "staged").rglob("*.parquet")}
+    others = [f for f in folders if needed.isdisjoint(pq.read_table(f, partitioning=None)["file_name"].to_pylist())]
+    assert len(others) > 30
+    for folder in others:  # damaged on purpose: reading one of them would fail
+        for file in folder.glob("*.parquet"):
+            file.write_bytes(b"damaged")
+    assert sorted(map(tuple, sink.seen(again).collect())) == [("0.csv", 1), ("1.csv", 1)]
+    sink.write_epoch(again, 1)
+    assert {f.parent for f in (root / "sink" / "staged").rglob("*.parquet")} == folders
