@@ -44,6 +44,15 @@ def _write_merge(spark: SparkSession, name: str, change: D.DimensionChange, sche
     return spark.read.schema(schema).parquet(f"{root}/dimension")
 
 
+def _written(spark: SparkSession, name: str, rows: DataFrame, *changes: D.DimensionChange) -> DataFrame:
+    """``rows`` from a table of their own, so that the cached plans of the merges behind them can go."""
+    path = scratch_path(spark, name)
+    rows.write.parquet(path)
+    for change in changes:
+        change.plan.unpersist()
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _merge_customers(spark: SparkSession, base_dir: str, spec: model.DimensionSpec,
                      name: str) -> DataFrame:
     wh = warehouse(spark, base_dir)
@@ -87,20 +96,22 @@ def classify_customer_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Preview of the customer merge: insert, update or nothing per collapsed version."""
     wh = warehouse(spark, base_dir)
     change = D.merge_dimension(wh["customer"], accepted(spark, base_dir), model.CUSTOMER)
-    return change.classified.select(
+    rows = change.classified.select(
         "customer_key", "action", "customer_id", "address_line1", "postal_code",
         F.col("new_full_name").alias("full_name"), F.col("new_city").alias("city"),
         F.col("new_state_province").alias("state_province"),
         "old_full_name", "old_city", "old_state_province")
+    return _written(spark, "customer-changes", rows, change)
 
 
 def classify_product_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Preview of the product merge: insert, update or nothing per collapsed version."""
     wh = warehouse(spark, base_dir)
     change = D.merge_dimension(wh["product"], accepted(spark, base_dir), model.PRODUCT)
-    return change.classified.select(
+    rows = change.classified.select(
         "product_key", "action", "product_id", "price",
         F.col("new_description").alias("description"), "old_description")
+    return _written(spark, "product-changes", rows, change)
 
 
 def fill_late_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -109,20 +120,21 @@ def fill_late_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
     change_set = accepted(spark, base_dir)
     cust = D.merge_dimension(wh["customer"], change_set, model.CUSTOMER)
     prod = D.merge_dimension(wh["product"], change_set, model.PRODUCT)
-    return (D.fill_late_attributes(cust.classified, model.CUSTOMER)
-            .unionByName(D.fill_late_attributes(prod.classified, model.PRODUCT)))
+    filled = (D.fill_late_attributes(cust.classified, model.CUSTOMER)
+              .unionByName(D.fill_late_attributes(prod.classified, model.PRODUCT)))
+    return _written(spark, "late-attributes", filled, cust, prod)
 
 
 def _resolved(spark: SparkSession, base_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
     """The net change set with surrogate keys from the merged dimensions."""
     wh = warehouse(spark, base_dir)
     change_set = accepted(spark, base_dir)
-    customers = D.merge_dimension(wh["customer"], change_set, model.CUSTOMER).dimension
-    products = D.merge_dimension(wh["product"], change_set, model.PRODUCT).dimension
+    customers = D.merge_dimension(wh["customer"], change_set, model.CUSTOMER)
+    products = D.merge_dimension(wh["product"], change_set, model.PRODUCT)
     dates = D.merge_dates(wh["date"], B.stage_times(change_set)).dimension
     net = B.stage_times(B.net_change_set(change_set)).drop("batch_id")
-    resolved = FT.resolve_keys(net, customers, dates, products)
-    return resolved, wh
+    resolved = FT.resolve_keys(net, customers.dimension, dates, products.dimension)
+    return _written(spark, "resolved-orders", resolved, customers, products), wh
 
 
 def resolve_fact_keys(spark: SparkSession, base_dir: str) -> DataFrame:

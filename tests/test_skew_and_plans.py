@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from starload import model
 from starload.jobs import feed as feed_jobs
+from starload.jobs import merges
 from starload.operators import batches as B
 from starload.operators import checks as C
 from starload.operators import facts as FT
@@ -78,3 +79,10 @@ def test_scans_read_only_needed_columns_and_push_filters(spark, tiny_dir):
     assert "product_price" not in validation.split("ReadSchema")[1].split("\n")[0]
     nulls = executed(feed_jobs.check_change_not_null(spark, tiny_dir))
     assert "IsNull(order_number)" in nulls
+
+
+def test_previews_of_merges_leave_nothing_cached(spark, tiny_dir):
+    spark.catalog.clearCache()
+    for job in (merges.classify_customer_changes, merges.fill_late_attributes, merges.resolve_fact_keys):
+        assert job(spark, tiny_dir).count() > 0
+        assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
