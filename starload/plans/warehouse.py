@@ -40,7 +40,7 @@ from starload.operators import batches as B
 from starload.operators.audit import changes_by_batch, stamp_audit
 from starload.operators.dimensions import evolve_dates, evolve_dimension
 from starload.operators.facts import FactChange, evolve_fact, order_range, resolve_keys
-from starload.operators.keys import max_value, rank_rows, unknown_member
+from starload.operators.keys import max_value, rank_rows, seed_unknown_member, unknown_member
 from starload.session import checkpoint_root, remove_folder
 
 TABLE_SCHEMAS = {
@@ -288,15 +288,20 @@ class Warehouse:
         """A warehouse whose version 0 is an existing set of tables, read in place.
 
         ``paths`` maps customer, product, date, fact and audit to Parquet
-        paths. Nothing is copied: later versions are written below ``root``
-        and the existing tables are only read. One aggregation per table
-        finds the largest keys and audit number.
+        paths. Later versions are written below ``root`` and the existing tables
+        are only read. A dimension is copied only if it lacks the unknown member, which
+        the copy then has. One aggregation per table finds the largest keys and audit number.
         """
         wh = cls(spark, root)
         frames = {t: spark.read.schema(TABLE_SCHEMAS[t]).parquet(p) for t, p in paths.items()}
         key_max = {t: max_value(frames[t], KEYS[t], default=model.UNKNOWN_KEY) for t in KEYS}
         seq = max_value(frames["audit"], "audit_seq")
-        wh._commit(0, uuid.uuid4().hex[:12], None, dict(paths), key_max, seq)
+        attempt, paths = uuid.uuid4().hex[:12], dict(paths)
+        for t, key in KEYS.items():
+            if frames[t].filter(F.col(key) == model.UNKNOWN_KEY).isEmpty():
+                wh._write(seed_unknown_member(frames[t], key), t, 0, attempt)
+                paths[t] = wh._path(t, 0, attempt)
+        wh._commit(0, attempt, None, paths, key_max, seq)
         return wh
 
     # ------------------------------------------------------------------- load

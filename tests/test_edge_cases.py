@@ -277,3 +277,16 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
         assert abs((stamped.pop() - before).total_seconds()) < 600
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_adopted_dimensions_get_a_missing_unknown_member(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    old = Warehouse.create(spark, f"{root}/old")
+    paths = {}
+    for table in ("customer", "product", "date", "fact", "audit"):
+        rows, paths[table] = old.table(table), f"{root}/tables/{table}"
+        (rows.filter("customer_key <> 0") if table == "customer" else rows).write.parquet(paths[table])
+    wh = Warehouse.adopt(spark, f"{root}/wh", paths)
+    assert [tuple(r) for r in wh.table("customer").collect()] == [(0, *[None] * (len(model.DIM_CUSTOMER) - 1))]
+    assert wh.table("product").inputFiles()[0].startswith(f"file://{paths['product']}")
+    assert wh.table("audit").count() == 0 and wh.head().key_max["customer"] == 0
