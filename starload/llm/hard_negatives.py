@@ -15,8 +15,9 @@ from starload.llm.text import map_rows, stored
 #: Rows from which the codebooks are learned; all rows are indexed.
 SAMPLE = 20_000
 _CODES = 256  # most codes of a half
-_PAGE = 1024  # rows that are scored at once
-_ANCHORS = 256  # anchors that are scored at once
+_PAGE = 4096  # rows that are scored at once
+_ANCHORS = 512  # anchors that are scored at once
+_VISITS = 1 << 14  # visits to pages that leave a task at once
 _NEAR = 4096  # rows that an anchor looks at before it knows how good a row must be
 _FAR = 1 << 62
 _EXACT = 1 << 53
@@ -70,7 +71,13 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def _vectors(data: list[bytes], size: int) -> np.ndarray:
-    return np.frombuffer(b"".join(data), np.int64).reshape(len(data), size)
+    """Vectors of ``size`` whole numbers; their bytes tell how wide a number is."""
+    return np.frombuffer(b"".join(data), f"i{len(data[0]) // size}").reshape(len(data), size).astype(np.int64)
+
+
+def _width(low: int, high: int) -> np.dtype:
+    """The narrowest signed type for numbers from ``low`` to ``high``."""
+    return np.min_scalar_type(min(low, -high - 1, -1))
 
 
 def build_index(rows: DataFrame, size: int, sample: int = SAMPLE) -> tuple[MultiIndex, DataFrame]:
@@ -118,33 +125,43 @@ def _scores(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return a @ b.T
 
 
+def _visits(index: MultiIndex, size: int, later: bool):
+    """For :func:`map_rows`: the pages that each anchor visits, first or ``later``, with what is asked of them.
+
+    An anchor may visit every page, so the visits of many anchors leave in pieces.
+    """
+    def rows():
+        def asked(batch, out):
+            at, page = (np.array(x) for x in zip(*out, strict=True))
+            return {"page": page} | {k: batch[k].take(at) for k in ("id", "label", "data", "slots")}
+
+        def convert(batch):
+            out = []
+            for at, (data, slots) in enumerate(zip(batch["data"].to_pylist(), batch["slots"].to_pylist(), strict=True)):
+                seen, least = 0, min(s["low"] for s in slots)
+                for bound, cell in index.cells(_vectors([data], size)[0]):
+                    if bound < least:
+                        break
+                    if (seen >= _NEAR) == later:
+                        out += [(at, int(index.first_page[cell]) + k) for k in range(index.pages[cell])]
+                    elif not later:
+                        break
+                    seen += int(index.rows[cell])
+                    if len(out) >= _VISITS:
+                        yield asked(batch, out)
+                        out = []
+            if out:
+                yield asked(batch, out)
+        return convert
+    return rows
+
+
 def _search(anchors: DataFrame, index: MultiIndex, pages: DataFrame, size: int, parts: int, best: int, same_label: bool) -> DataFrame:
     """``anchor``, ``slot``, ``id``, ``score``, ``rank``: the ``best`` rows in each window of scores of an anchor.
 
     ``anchors`` has ``id``, ``label``, ``data`` and ``slots``, the windows. An anchor first looks at the cells that promise most. The
     scores found there tell how good a row must be; cells that cannot hold such a row are never visited.
     """
-    def visit(later: bool):
-        def rows():
-            def convert(batch):
-                out = []
-                for at, (data, slots) in enumerate(zip(batch["data"].to_pylist(), batch["slots"].to_pylist(), strict=True)):
-                    seen, least = 0, min(s["low"] for s in slots)
-                    for bound, cell in index.cells(np.frombuffer(data, np.int64)):
-                        if bound < least:
-                            break
-                        if (seen >= _NEAR) == later:
-                            out += [(at, int(index.first_page[cell]) + k) for k in range(index.pages[cell])]
-                        elif not later:
-                            break
-                        seen += int(index.rows[cell])
-                if not out:
-                    return None
-                at, page = (np.array(x) for x in zip(*out, strict=True))
-                return {"page": page} | {k: batch[k].take(at) for k in ("id", "label", "data", "slots")}
-            return convert
-        return rows
-
     def score():
         def convert(batch):
             out = []
@@ -164,9 +181,11 @@ def _search(anchors: DataFrame, index: MultiIndex, pages: DataFrame, size: int,
         return convert
 
     def found(asking: DataFrame, later: bool) -> DataFrame:
-        visits = map_rows(asking, visit(later), f"page int, id long, label long, data binary, slots {_SLOTS}")
+        visits = map_rows(asking, _visits(index, size, later), f"page int, id long, label long, data binary, slots {_SLOTS}")
         part = F.pmod(F.xxhash64("id"), F.lit(parts))
-        together = visits.groupBy("page", part.alias("part")).agg(F.collect_list(F.struct("id", "label", "data", "slots")).alias("anchors"))
+        # One shuffle by page serves the grouping and the join.
+        together = visits.repartition("page").groupBy("page", part.alias("part")).agg(
+            F.collect_list(F.struct("id", "label", "data", "slots")).alias("anchors"))
         return map_rows(together.join(pages, "page").select("anchors", "rows"), score, "anchor long, slot int, id long, score long")
 
     in_slot = Window.partitionBy("anchor", "slot").orderBy(F.desc("score"), "id")
@@ -201,15 +220,17 @@ def mine_hard_negatives(rows: DataFrame, anchors: Column, positives: int = 5, ne
     """
     spark = rows.sparkSession
     used = rows.filter("vec_id is not null and label is not null and vector is not null and not exists(vector, x -> x is null)")
-    size = used.agg(F.max(F.size("vector"))).first()[0] or 0
+    size, low_end, high_end = used.agg(F.max(F.size("vector")), F.min(F.array_min("vector")), F.max(F.array_max("vector"))).first()
     if not size:
         return spark.createDataFrame([], "anchor_id long, positive_id long, rank int, negative_id long, positive_score long, negative_score long")
 
+    width = _width(int(low_end or 0), int(high_end or 0))
+
     def pack():
         def convert(batch):
             data = []
             for vector in batch["vector"]:
-                padded = np.zeros(size, np.int64)
+                padded = np.zeros(size, width)
                 padded[:len(vector)] = vector.values.to_numpy()
                 data.append(padded.tobytes())
             return {"id": batch["id"], "label": batch["label"], "data": data, "anchor": batch["anchor"]}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,3 +58,21 @@ def test_cells_come_in_falling_order_of_what_they_can_hold(spark, rows):
     assert bounds == sorted(bounds, reverse=True) and len(bounds) == (index.rows > 0).sum()
     assert bounds[0] >= max(int(np.dot(anchor, v)) for _, _, v in rows)
     assert pages.select(F.explode("rows")).count() == len(rows)
+
+
+def test_visits_of_many_anchors_leave_in_small_pieces(spark, rows, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "_PAGE", 20)
+    monkeypatch.setattr(hard_negatives, "_VISITS", 50)
+    packed = [(i, label, np.array(v, np.int16).tobytes()) for i, label, v in rows]
+    index, pages = hard_negatives.build_index(spark.createDataFrame(packed, "id long, label long, data binary"), 9)
+    ids, labels, data = (pa.array(x) for x in zip(*packed, strict=True))
+    everything = pa.array([[{"slot": 1, "low": -(1 << 62), "high": 1 << 62}]] * len(packed))
+    batch = {"id": ids, "label": labels, "data": data, "slots": everything}
+    pieces = [p for later in (False, True) for p in hard_negatives._visits(index, 9, later)()(batch)]
+    assert max(len(p["page"]) for p in pieces) < 50 + index.pages.max()
+    visits = {(int(page), i) for p in pieces for page, i in zip(p["page"], p["id"].to_pylist(), strict=True)}
+    assert len(visits) == sum(len(p["page"]) for p in pieces) == len(packed) * pages.count()
+
+
+def test_numbers_are_packed_as_narrow_as_they_allow():
+    assert [hard_negatives._width(*ends).itemsize for ends in [(0, 127), (0, 128), (-129, 0), (-5, 1 << 15), (0, (1 << 63) - 1)]] == [1, 2, 2, 4, 8]
