@@ -16,6 +16,10 @@ from starload import model
 from starload.functions.columns import (
     money_out_of_range, raw_time_out_of_range, round_to_minute, too_wide)
 from starload.operators.keys import rank_rows
+from starload.session import checkpoint_root
+
+# So many batch ids may go to every task; they take some 10 MB.
+_LISTED_BATCHES = 1_000_000
 
 
 def _any(cols):
@@ -63,9 +67,24 @@ def accepted_batch_ids(validation: DataFrame) -> DataFrame:
 
 
 def accepted_feed(feed: DataFrame, validation: DataFrame | None = None) -> DataFrame:
-    """Rows of accepted batches only; a rejected batch contributes nothing."""
+    """Rows of accepted batches only; a rejected batch contributes nothing.
+
+    The batches are validated at once, and only once however often the rows are read.
+    """
+    checkpoint_root(feed.sparkSession)
     validation = validate_batches(feed) if validation is None else validation
-    return feed.join(accepted_batch_ids(validation), "batch_id", "left_semi")
+    return rows_of_batches(feed, accepted_batch_ids(validation).checkpoint(eager=True))
+
+
+def rows_of_batches(feed: DataFrame, batch_ids: DataFrame) -> DataFrame:
+    """Rows of the given batches, which must be cheap to read.
+
+    Every task gets the ids, so that the rows, which are many and wide, are not shuffled to find theirs. Only a
+    list too long for that leaves the choice to Spark.
+    """
+    if batch_ids.count() <= _LISTED_BATCHES:
+        batch_ids = F.broadcast(batch_ids)
+    return feed.join(batch_ids, "batch_id", "left_semi")
 
 
 def stage_times(feed: DataFrame) -> DataFrame:

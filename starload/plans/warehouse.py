@@ -377,7 +377,8 @@ class Warehouse:
         copy = self._path("_staging", version, attempt)
         plans: list[DataFrame | None] = []
         try:
-            B.stage_times(feed.join(batch_ids, "batch_id", "left_semi")).write.mode("errorifexists").parquet(copy)
+            B.stage_times(B.rows_of_batches(feed, batch_ids)).drop("order_datetime_utc").write.mode("errorifexists").parquet(
+                copy, compression="zstd")
             return self._write_version(head, version, attempt, self.spark.read.parquet(copy), batch_ids, fail_after,
                                        load_time, clear_staging, plans)
         finally:

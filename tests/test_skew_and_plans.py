@@ -86,3 +86,13 @@ def test_previews_of_merges_leave_nothing_cached(spark, tiny_dir):
     for job in (merges.classify_customer_changes, merges.fill_late_attributes, merges.resolve_fact_keys):
         assert job(spark, tiny_dir).count() > 0
         assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
+def test_rows_of_accepted_batches_are_not_shuffled(spark, tiny_dir):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the list of batches came from a large feed
+    try:
+        accepted = B.accepted_feed(tables.order_changes(spark, tiny_dir))
+        assert accepted.count() > 0 and "Exchange hashpartitioning" not in executed(accepted)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
