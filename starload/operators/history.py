@@ -13,6 +13,7 @@ from starload import model
 from starload.functions.columns import any_differs
 from starload.operators.facts import FACT_VALUES, order_chain
 from starload.operators.reports import monthly_order_totals
+from starload.session import checkpoint_root
 
 _BLOCK = 4096  # batch ids that are added up in one window
 _PARKED = {"unknown_customer": "customer_key", "unknown_date": "date_key", "unknown_product": "product_key"}
@@ -60,7 +61,9 @@ def backlog_by_batch(states: DataFrame, batches: DataFrame) -> DataFrame:
         F.greatest(parked("now") - parked("was"), F.lit(0)).alias("newly_parked"),
         F.greatest(parked("was") - parked("now"), F.lit(0)).alias("repaired"))
     counts = ["newly_parked", "repaired", *_PARKED]
-    per_batch = changes.groupBy(F.col("from_batch").alias("batch_id")).agg(*[F.sum(c).alias(c) for c in counts])
+    checkpoint_root(states.sparkSession)
+    # One row for each batch, read twice below: kept, so that the states are worked out once.
+    per_batch = changes.groupBy(F.col("from_batch").alias("batch_id")).agg(*[F.sum(c).alias(c) for c in counts]).checkpoint(eager=True)
     start = per_batch.filter("batch_id is null").first()  # the orders stored before the first batch
     each = batches.join(per_batch, "batch_id", "left").select(
         "batch_id", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts])

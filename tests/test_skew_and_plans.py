@@ -10,6 +10,7 @@ from starload.jobs import merges
 from starload.operators import batches as B
 from starload.operators import checks as C
 from starload.operators import facts as FT
+from starload.operators import history as H
 from starload.operators import reports as R
 from starload.sources import tables
 
@@ -96,3 +97,12 @@ def test_rows_of_accepted_batches_are_not_shuffled(spark, tiny_dir):
         assert accepted.count() > 0 and "Exchange hashpartitioning" not in executed(accepted)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_the_backlog_works_out_order_states_once(spark):
+    states = spark.createDataFrame([(1, None, None, 0, 1, None, 1, None), (1, 3, None, 5, 1, None, 1, None)], (
+        "order_number long, from_batch long, to_batch long, customer_key long, date_key long, datetime_utc timestamp_ntz, "
+        "product_key long, amount decimal(19, 4)"))
+    backlog = H.backlog_by_batch(states, spark.createDataFrame([(2,), (3,)], "batch_id long"))
+    assert "order_number" not in executed(backlog)
+    assert [(r.batch_id, r.parked_orders, r.repaired) for r in backlog.orderBy("batch_id").collect()] == [(2, 1, 0), (3, 0, 1)]
