@@ -132,7 +132,7 @@ def _resolved(spark: SparkSession, base_dir: str) -> tuple[DataFrame, dict[str,
     customers = D.merge_dimension(wh["customer"], change_set, model.CUSTOMER)
     products = D.merge_dimension(wh["product"], change_set, model.PRODUCT)
     dates = D.merge_dates(wh["date"], B.stage_times(change_set)).dimension
-    net = B.stage_times(B.net_change_set(change_set)).drop("batch_id")
+    net = B.stage_times(B.net_change_set(change_set, FT.ORDER_COLUMNS)).drop("batch_id")
     resolved = FT.resolve_keys(net, customers.dimension, dates, products.dimension)
     return _written(spark, "resolved-orders", resolved, customers, products), wh
 

@@ -99,13 +99,13 @@ def staged_order_times(accepted: DataFrame) -> DataFrame:
             .select("batch_id", "order_number", "staged_time", "order_date"))
 
 
-def net_change_set(accepted: DataFrame) -> DataFrame:
-    """Each order's row from the last accepted batch that carried it.
+def net_change_set(accepted: DataFrame, columns: list[str] = model.CHANGE_COLUMNS) -> DataFrame:
+    """Each order's row from the last accepted batch that carried it, with these columns.
 
     ``max_by`` keeps the aggregation partial on the map side, so an order sent
     in many batches never collects its rows in one place.
     """
-    cols = ["batch_id"] + model.CHANGE_COLUMNS
+    cols = ["batch_id", *columns]
     packed = F.struct(*[F.col(c) for c in cols])
     return (
         accepted.filter(F.col("order_number").isNotNull())

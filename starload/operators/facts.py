@@ -19,6 +19,9 @@ from starload.functions.columns import (
     any_differs, coalesce_zero_key, coalesce_zero_money, null_safe_key_match, xml_payload)
 
 FACT_VALUES = ["customer_key", "date_key", "datetime_utc", "product_key", "amount"]
+# What a fact takes from a change row: its own values and the version keys of its customer and product.
+ORDER_COLUMNS = ["order_number", "order_datetime_utc", "order_amount", "customer_id", "customer_address_line1",
+                 "customer_postal_code", "product_id", "product_price"]
 
 
 def _lookup_member(rows: DataFrame, dim: DataFrame, row_keys: list[str], dim_keys: list[str],

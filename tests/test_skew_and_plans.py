@@ -106,3 +106,8 @@ def test_the_backlog_works_out_order_states_once(spark):
     backlog = H.backlog_by_batch(states, spark.createDataFrame([(2,), (3,)], "batch_id long"))
     assert "order_number" not in executed(backlog)
     assert [(r.batch_id, r.parked_orders, r.repaired) for r in backlog.orderBy("batch_id").collect()] == [(2, 1, 0), (3, 0, 1)]
+
+
+def test_net_changes_carry_only_the_columns_asked_for(spark, tiny_dir):
+    net = B.net_change_set(tables.order_changes(spark, tiny_dir), FT.ORDER_COLUMNS)
+    assert net.columns == ["batch_id", *FT.ORDER_COLUMNS] and "product_description" not in executed(net)
