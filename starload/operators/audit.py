@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload import model
-from starload.functions.columns import payload_tag, payload_value, wall_clock
+from starload.functions.columns import payload_tag, payload_value, wall_clock, xml_payload
 from starload.operators.keys import rank_rows
 
 # Order of the load steps inside one batch.
@@ -35,14 +35,16 @@ def stamp_audit(changes: DataFrame, seq_base: int, load_time: dt.datetime,
         changes = changes.withColumn("_order", F.lit(None).cast("bigint"))
     step = F.coalesce(*[F.when(F.col("table_name") == t, F.lit(s)) for t, s in STEP_ORDER.items()],
                       F.lit(9))
-    ordered = changes.withColumn("_step", step)
+    # The payload of an order is written after the rows were moved: it only repeats the order number.
+    ordered = changes.withColumn("_step", step).withColumn("row_data", F.when(F.col("_order").isNull(), F.col("row_data")))
     order = [F.col("batch_id").asc_nulls_first(), F.col("_step").asc(),
              F.coalesce(F.col("row_key"), F.col("_order")).asc_nulls_first()]
     keyed, added = rank_rows(ordered, order, "audit_seq", seq_base, partitions)
     stamped = keyed.select(
         "audit_seq",
         wall_clock(load_time).alias("audit_time"),
-        "change_type", "table_name", "row_key", "row_data", "batch_id")
+        "change_type", "table_name", "row_key",
+        F.coalesce("row_data", xml_payload(model.ORDER_TAG, "_order")).alias("row_data"), "batch_id")
     return stamped, seq_base + added
 
 

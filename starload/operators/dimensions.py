@@ -49,8 +49,8 @@ def _match_value(spec: DimensionSpec, c: str, value: Column) -> Column:
     return fold_text(value) if spec.ignore_case and _is_text(spec, c) else value
 
 
-def collapse(feed: DataFrame, spec: DimensionSpec, by_batch: bool = False) -> DataFrame:
-    """One row per version key (per batch when ``by_batch``).
+def collapse(feed: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """One row per version key.
 
     Rows without a business key are left out of the dimension (their facts
     still load). Each Type 1 column takes its own minimum non-NULL value in
@@ -61,14 +61,13 @@ def collapse(feed: DataFrame, spec: DimensionSpec, by_batch: bool = False) -> Da
     """
     s = spec.source
     rows = feed.filter(F.col(s[spec.business_key]).isNotNull())
-    lead = ["batch_id"] if by_batch else []
     t1 = [F.min(s[c]).alias(c) for c in spec.type1]
     if not spec.ignore_case:
         keys = [F.col(s[c]).alias(c) for c in spec.version_key]
-        return rows.groupBy(*lead, *keys).agg(*t1, F.count(F.lit(1)).alias("rows"))
+        return rows.groupBy(*keys).agg(*t1, F.count(F.lit(1)).alias("rows"))
     folded = [_match_value(spec, c, F.col(s[c])).alias(f"_fold_{c}") for c in spec.version_key]
     raw = [F.min(s[c]).alias(c) for c in spec.version_key]
-    return (rows.groupBy(*lead, *folded).agg(*raw, *t1, F.count(F.lit(1)).alias("rows"))
+    return (rows.groupBy(*folded).agg(*raw, *t1, F.count(F.lit(1)).alias("rows"))
             .drop(*[f"_fold_{c}" for c in spec.version_key]))
 
 
@@ -155,6 +154,26 @@ def fill_late_attributes(classified: DataFrame, spec: DimensionSpec) -> DataFram
             .filter(F.size("filled") > 0))
 
 
+def _version_rows(dim: DataFrame, feed: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Stored rows (without ``batch_id``), and one row per batch and version that it carries (without ``_key``).
+
+    All rows of a version lie in one partition, after a single shuffle. Before it, every task merges what it
+    has of a version, so one that many orders carry sends few rows.
+    """
+    version_key, type1, s = list(spec.version_key), list(spec.type1), spec.source
+    none, is_stored = F.lit(None).cast("bigint"), F.col("batch_id").isNull()
+    stored = dim.select(*version_key, *type1, F.col(spec.key).alias("_key"), none.alias("batch_id"))
+    sent = feed.filter(F.col(s[spec.business_key]).isNotNull()).select(
+        *[F.col(s[c]).alias(c) for c in version_key + type1], none.alias("_key"), "batch_id")
+    row = F.struct("batch_id", "_key", *type1)
+    versions = stored.unionByName(sent).groupBy(*version_key).agg(
+        F.collect_list(F.when(is_stored, row)).alias("_stored"), F.collect_set(F.when(~is_stored, row)).alias("_sent"))
+    rows = versions.select(*version_key, F.posexplode(F.concat("_stored", "_sent")).alias("_at", "_row")).select(
+        *version_key, "_at", "_row.*")
+    return rows.groupBy(*version_key, "batch_id", F.when(is_stored, F.col("_at")).alias("_at")).agg(
+        F.min("_key").alias("_key"), *[F.min(c).alias(c) for c in type1]).drop("_at")
+
+
 def evolve_dimension(dim: DataFrame, feed: DataFrame, spec: DimensionSpec, key_base: int,
                      partitions: int | None = None) -> DimensionChange:
     """Apply many batches of the change feed to a dimension, in batch order.
@@ -170,56 +189,47 @@ def evolve_dimension(dim: DataFrame, feed: DataFrame, spec: DimensionSpec, key_b
     """
     if spec.ignore_case:
         raise ValueError("evolve_dimension compares version keys exactly")
-    src = collapse(feed, spec, by_batch=True)
-    cols = list(spec.version_key) + list(spec.type1)
-    stored = dim.select(F.col(spec.key).alias("_key"), *cols,
-                        F.lit(None).cast("bigint").alias("batch_id"))
-    incoming = src.select(F.lit(None).cast("bigint").alias("_key"), *cols, "batch_id")
-    version = Window.partitionBy(*spec.version_key)
+    version_key, type1 = list(spec.version_key), list(spec.type1)
+    is_stored = F.col("batch_id").isNull()
+    rows = _version_rows(dim, feed, spec)
+    version = Window.partitionBy(*version_key)
     copies = F.greatest(F.count("_key").over(version), F.lit(1)).cast("int")
     place = F.row_number().over(version.orderBy(F.col("_key").asc_nulls_last()))
-    rows = (stored.unionByName(incoming).select("*", copies.alias("_copies"), place.alias("_place"))
-            .withColumn("_copy", F.explode(F.when(F.col("batch_id").isNull(), F.array("_place"))
+    rows = (rows.select("*", copies.alias("_copies"), place.alias("_place"))
+            .withColumn("_copy", F.explode(F.when(is_stored, F.array("_place"))
                                            .otherwise(F.sequence(F.lit(1), F.col("_copies"))))))
-    w = Window.partitionBy(*spec.version_key, "_copy").orderBy(F.col("batch_id").asc_nulls_first())
-    compare = list(spec.compare_columns)
+    w = Window.partitionBy(*version_key, "_copy").orderBy(F.col("batch_id").asc_nulls_first())
     prev_exists = F.lag(F.lit(1)).over(w).isNotNull()
-    changed = any_differs([(F.col(c), F.lag(c).over(w)) for c in compare])
-    is_written = F.col("batch_id").isNull() | F.col("action").isNotNull()
-    written = F.last(F.when(is_written, F.struct(*spec.type1)), ignorenulls=True).over(w)
+    changed = any_differs([(F.col(c), F.lag(c).over(w)) for c in spec.compare_columns])
+    is_written = is_stored | F.col("action").isNotNull()
+    written = F.last(F.when(is_written, F.struct(*type1)), ignorenulls=True).over(w)
     chain = (
         rows.select(
-            *cols, "_key", "batch_id", "_copy",
+            *version_key, *type1, "batch_id", "_copy",
             F.max("_key").over(w).alias("_stored_key"),
+            F.first("batch_id").over(w).isNotNull().alias("_is_new"),
             F.lead(F.lit(1)).over(w).isNull().alias("_is_last"),
-            F.when(F.col("batch_id").isNull(), F.lit(None).cast("string"))
+            F.when(is_stored, F.lit(None).cast("string"))
             .when(~prev_exists, "insert")
             .when(changed, "update").alias("action"),
         )
         .withColumn("_written", written)
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    new_versions = chain.filter((F.col("action") == "insert") & F.col("_stored_key").isNull()) \
-        .select(*spec.version_key, "batch_id")
-    order = [F.col("batch_id").asc_nulls_first()] + \
-        [F.col(c).asc_nulls_first() for c in spec.version_key]
-    keyed, added = rank_rows(new_versions, order, "_new_key", key_base, partitions)
-    keyed = keyed.select(*[F.col(c).alias(f"_n_{c}") for c in spec.version_key], "_new_key")
-    needs_key = chain.filter(F.col("_stored_key").isNull())
-    has_key = chain.filter(F.col("_stored_key").isNotNull()) \
-        .withColumn("_new_key", F.lit(None).cast("bigint"))
-    resolved = needs_key.join(
-        keyed,
-        null_safe_key_match([needs_key[c] for c in spec.version_key],
-                            [keyed[f"_n_{c}"] for c in spec.version_key]),
-        "left",
-    ).drop(*[f"_n_{c}" for c in spec.version_key]).unionByName(has_key)
-    key = F.coalesce(F.col("_stored_key"), F.col("_new_key"))
-    final = resolved.filter(F.col("_is_last")).select(
-        *[key.alias(c) if c == spec.key else F.col("_written")[c].alias(c) if c in spec.type1 else F.col(c)
-          for c in spec.columns])
-    changes = _audit_rows(resolved.filter(F.col("action").isin("insert", "update")), spec,
-                          key, F.col("action"), F.col("batch_id"))
+    # A new version is ranked as one row that holds all it needs afterwards, so its key is never joined back.
+    new_versions = chain.filter("_is_new").groupBy(*version_key).agg(
+        F.min("batch_id").alias("_first"), F.max_by("_written", "batch_id").alias("_written"),
+        F.collect_list(F.when(F.col("action").isNotNull(), F.struct("batch_id", "action"))).alias("_actions"))
+    order = [F.col("_first").asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in version_key]
+    added_rows, added = rank_rows(new_versions, order, "_stored_key", key_base, partitions)
+    known = chain.filter(~F.col("_is_new"))
+    columns = [F.col("_stored_key").alias(c) if c == spec.key else F.col("_written")[c].alias(c) if c in type1 else F.col(c)
+               for c in spec.columns]
+    final = known.filter("_is_last").select(*columns).unionByName(added_rows.select(*columns))
+    done = [spec.business_key, "_stored_key", "batch_id", "action"]
+    actions = known.filter(F.col("action").isNotNull()).select(*done).unionByName(
+        added_rows.select(spec.business_key, "_stored_key", F.inline("_actions")))
+    changes = _audit_rows(actions, spec, F.col("_stored_key"), F.col("action"), F.col("batch_id"))
     return DimensionChange(dimension=final, changes=changes, plan=chain, key_max=key_base + added)
 
 

@@ -56,13 +56,13 @@ def date_keys(dim_date: DataFrame) -> DataFrame:
 def resolve_keys(staged: DataFrame, customers: DataFrame, dates: DataFrame, products: DataFrame) -> DataFrame:
     """Swap natural keys for surrogate keys, defaulting to the unknown member.
 
-    ``staged`` carries the change columns plus ``staged_time`` and
-    ``order_date``. The result keeps ``batch_id`` (when present) and
+    ``staged`` carries the change columns plus ``staged_time``, whose date is
+    looked up last, so that no shuffle carries it. The result keeps ``batch_id`` (when present) and
     ``order_number`` and adds the five fact values.
     """
     keep = [c for c in ["batch_id"] if c in staged.columns] + [
         "order_number", "customer_id", "customer_address_line1", "customer_postal_code",
-        "product_id", "product_price", "staged_time", "order_date", "order_amount"]
+        "product_id", "product_price", "staged_time", "order_amount"]
     rows = staged.select(*keep)
     rows = _lookup_member(rows, customers,
                           ["customer_id", "customer_address_line1", "customer_postal_code"],
@@ -71,7 +71,7 @@ def resolve_keys(staged: DataFrame, customers: DataFrame, dates: DataFrame, prod
     rows = _lookup_member(rows, products, ["product_id", "product_price"],
                           ["product_id", "price"], "product_key")
     rows = rows.join(F.broadcast(date_keys(dates)),
-                     rows["order_date"] == F.col("date"), "left").drop("date")
+                     F.to_date("staged_time") == F.col("date"), "left").drop("date")
     lead = [c for c in ["batch_id"] if c in staged.columns]
     return rows.select(
         *lead, "order_number", "customer_key",

@@ -52,6 +52,19 @@ def test_a_version_stored_twice_keeps_both_rows_and_gives_one_key(spark):
     assert sorted((r.order_number, r.customer_key) for r in resolved) == [(1, 2), (2, 2), (3, 2)]
 
 
+def test_a_dimension_takes_many_batches_with_one_shuffle_of_its_versions(spark):
+    stored = spark.createDataFrame([(1, 7, "Ann", "Main St", "York", "111", "NY")], model.DIM_CUSTOMER)
+    rows = feed(spark, [change(b, b, customer_id=c, name=name, address=("Main St", "York", "111", "NY"))
+                        for b, c, name in ((1, 7, "Ann"), (2, 9, "Cy"), (3, 8, "Bea"), (4, 9, "Dee"))])
+    changed = evolve_dimension(stored, rows, model.CUSTOMER, 1)
+    assert {r.customer_key: r.full_name for r in changed.dimension.collect()} == {1: "Ann", 2: "Dee", 3: "Bea"}
+    assert sorted((r.batch_id, r.row_key) for r in changed.changes.collect()) == [(2, 2), (3, 3), (4, 2)]
+    plan = changed.plan._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Initial Plan")[0].count("Exchange hashpartitioning") == 1
+    for df in (changed.dimension, changed.changes):  # keys of new versions are not looked up by their text
+        assert "customer_id" not in "".join(x for x in df._jdf.queryExecution().executedPlan().toString().split("\n") if "Join" in x)
+
+
 def test_columns_that_are_not_compared_change_only_with_those_that_are(spark):
     stored = spark.createDataFrame([(1, 7, "Ann", "Main St", "York", "111", "NY")], model.DIM_CUSTOMER)
 
