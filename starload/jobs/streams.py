@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
-from starload.jobs.common import Run, fact_columns, run_key
+from starload.jobs.common import Run, fact_columns
 from starload.operators import batches as B
 from starload.plans.warehouse import Warehouse
 from starload.session import scratch_path
@@ -14,19 +14,13 @@ from starload.streaming.changes import run_change_stream
 from starload.streaming.split_batches import SplitBatches, run_split_stream
 from starload.streaming.landing import LandingSink, run_landing_stream
 
-_STREAM_RUNS: dict[tuple, Run] = {}
-
 
 def _stream_run(spark: SparkSession, base_dir: str) -> Run:
-    key = run_key(spark, base_dir, "stream")
-    if key not in _STREAM_RUNS:
-        root = scratch_path(spark, "stream")
-        wh = Warehouse.adopt(spark, f"{root}/warehouse", tables.warehouse_paths(base_dir))
-        start = wh.head()
-        run_change_stream(spark, tables.table_glob(base_dir, "order_changes"), wh,
-                          f"{root}/checkpoint")
-        _STREAM_RUNS[key] = Run(wh, start)
-    return _STREAM_RUNS[key]
+    root = scratch_path(spark, "stream")
+    wh = Warehouse.adopt(spark, f"{root}/warehouse", tables.warehouse_paths(base_dir))
+    start = wh.head()
+    run_change_stream(spark, tables.table_glob(base_dir, "order_changes"), wh, f"{root}/checkpoint")
+    return Run(wh, start)
 
 
 def stream_change_batches(spark: SparkSession, base_dir: str) -> DataFrame:
