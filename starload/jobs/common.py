@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starload.operators import batches as B
 from starload.plans.warehouse import Commit, Warehouse
-from starload.session import file_state, scratch_path
+from starload.session import scratch_path
 from starload.sources import tables
 
 
@@ -38,41 +38,20 @@ class Run:
     start: Commit
 
 
-# Finished loads of this Spark application, so the jobs that read different
-# tables of the same run (fact, dimensions, audit) load once. They are kept for
-# their input files as these were; a changed file means a new load.
-_RUNS: dict[tuple, Run] = {}
-
-
-def run_key(spark: SparkSession, base_dir: str, kind: str) -> tuple:
-    inputs = [tables.table_path(base_dir, "order_changes"), *tables.warehouse_paths(base_dir).values()]
-    return (spark.sparkContext.applicationId, kind, *[file_state(spark, path) for path in inputs])
-
-
-def incremental_run(spark: SparkSession, base_dir: str, reuse: bool = True) -> Run:
-    """Apply every accepted batch to the existing warehouse (one run per application)."""
-    key = run_key(spark, base_dir, "incremental")
-    if reuse and key in _RUNS:
-        return _RUNS[key]
+def incremental_run(spark: SparkSession, base_dir: str) -> Run:
+    """Apply every accepted batch to the existing warehouse, in a folder of its own."""
     wh = adopt_existing(spark, base_dir, "incremental")
     start = wh.head()
     wh.load(feed(spark, base_dir))
-    run = Run(wh, start)
-    _RUNS[key] = run
-    return run
+    return Run(wh, start)
 
 
-def initial_run(spark: SparkSession, base_dir: str, reuse: bool = True) -> Run:
-    """Load every accepted batch into an empty warehouse (one run per application)."""
-    key = run_key(spark, base_dir, "initial")
-    if reuse and key in _RUNS:
-        return _RUNS[key]
+def initial_run(spark: SparkSession, base_dir: str) -> Run:
+    """Load every accepted batch into an empty warehouse, in a folder of its own."""
     wh = Warehouse.create(spark, scratch_path(spark, "initial"))
     start = wh.head()
     wh.load(feed(spark, base_dir))
-    run = Run(wh, start)
-    _RUNS[key] = run
-    return run
+    return Run(wh, start)
 
 
 def fact_columns(fact: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 ``load_warehouse_*`` start from an empty warehouse; ``incremental_load_*``
 start from the existing tables. Both apply every accepted batch in batch
-order, write every table and the audit, and commit each load whole; the
-jobs of one family read different tables of the same run.
+order, write every table and the audit, and commit each load whole. Every
+job does its own load, so its cost and result do not depend on earlier jobs.
 """
 
 from __future__ import annotations

@@ -23,7 +23,7 @@ def small_dir(spark):
     return root
 
 
-@pytest.mark.parametrize("job", [streams.stream_change_batches])
+@pytest.mark.parametrize("job", [loads.load_warehouse_fact, loads.incremental_load_fact, streams.stream_change_batches])
 def test_a_job_reads_no_files_of_an_earlier_job(spark, small_dir, job):
     first, second = job(spark, small_dir), job(spark, small_dir)
     assert first.inputFiles() and not set(first.inputFiles()) & set(second.inputFiles())
